@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup is broadcast only when it has at most this many rows; beyond it Spark plans a
+# shuffle join (and adaptive execution may still broadcast it by its measured size).
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
+
+    The count stops early (``limit``), so the check costs at most ``max_rows + 1`` rows.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

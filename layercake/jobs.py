@@ -14,7 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layercake.operators import profile as P
 from layercake.plans import analytics as A
+from layercake.plans import checks as C
 from layercake.plans import gold as G
 from layercake.plans import silver as SV
 from layercake.session import warehouse_root
@@ -157,3 +159,148 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.orphan_facts(star(spark, source_dir))
+
+
+# -- checks on bronze -------------------------------------------------------------------------
+def _bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_table(spark, source_dir, name)
+
+
+def customer_id_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.customer_id_violations(_bronze(spark, source_dir, "crm_cust_info"))
+
+
+def untrimmed_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.untrimmed_customer_names(_bronze(spark, source_dir, "crm_cust_info"))
+
+
+def customer_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.customer_code_domains(_bronze(spark, source_dir, "crm_cust_info"))
+
+
+def product_id_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.product_id_violations(_bronze(spark, source_dir, "crm_prd_info"))
+
+
+def products_without_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.products_without_category(
+        _bronze(spark, source_dir, "crm_prd_info"), _bronze(spark, source_dir, "erp_px_cat_g1v2")
+    )
+
+
+def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.products_never_sold(
+        _bronze(spark, source_dir, "crm_prd_info"), _bronze(spark, source_dir, "crm_sales_details")
+    )
+
+
+def negative_or_null_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.negative_or_null_costs(_bronze(spark, source_dir, "crm_prd_info"))
+
+
+def product_line_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.product_line_domain(_bronze(spark, source_dir, "crm_prd_info"))
+
+
+def product_date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.product_date_order_violations(_bronze(spark, source_dir, "crm_prd_info"))
+
+
+def validity_preview(spark: SparkSession, source_dir: str, keys=None) -> DataFrame:
+    """Rebuilt validity of the chosen raw keys; by default every key with several versions."""
+    products = _bronze(spark, source_dir, "crm_prd_info")
+    return C.validity_preview(products, C.multi_version_keys(products) if keys is None else keys)
+
+
+def untrimmed_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.untrimmed_categories(_bronze(spark, source_dir, "erp_px_cat_g1v2"))
+
+
+def category_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.category_domains(_bronze(spark, source_dir, "erp_px_cat_g1v2"))
+
+
+def untrimmed_sales_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.untrimmed_sales_keys(_bronze(spark, source_dir, "crm_sales_details"))
+
+
+def sales_unknown_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    products = SV.silver_products(_bronze(spark, source_dir, "crm_prd_info"), load_time(spark))
+    return C.sales_unknown_products(_bronze(spark, source_dir, "crm_sales_details"), products)
+
+
+def sales_unknown_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.sales_unknown_customers(
+        _bronze(spark, source_dir, "crm_sales_details"), _bronze(spark, source_dir, "crm_cust_info")
+    )
+
+
+def invalid_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.invalid_sales_dates(_bronze(spark, source_dir, "crm_sales_details"))
+
+
+def sales_date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.sales_date_order_violations(_bronze(spark, source_dir, "crm_sales_details"))
+
+
+def measure_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.measure_violations(_bronze(spark, source_dir, "crm_sales_details"))
+
+
+def measure_repair_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.measure_repair_preview(_bronze(spark, source_dir, "crm_sales_details"))
+
+
+def preview_sales(spark: SparkSession, source_dir: str, where=None) -> DataFrame:
+    return C.preview_sales(_bronze(spark, source_dir, "crm_sales_details"), where)
+
+
+def birthdates_out_of_range(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return C.birthdates_out_of_range(_bronze(spark, source_dir, "erp_cust_az12"), load_time(spark, as_of))
+
+
+def gender_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.gender_mapping_audit(_bronze(spark, source_dir, "erp_cust_az12"))
+
+
+def country_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.country_mapping_audit(_bronze(spark, source_dir, "erp_loc_a101"))
+
+
+def overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.overlong_in_tables(read_bronze(spark, source_dir))
+
+
+def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.profile_tables(read_bronze(spark, source_dir))
+
+
+# -- checks on silver and on the assembled star -----------------------------------------------
+def silver_measure_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    sales = SV.silver_sales(_bronze(spark, source_dir, "crm_sales_details"), load_time(spark))
+    return C.silver_measure_violations(sales)
+
+
+def silver_validity_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    products = SV.silver_products(_bronze(spark, source_dir, "crm_prd_info"), load_time(spark))
+    return C.silver_validity_violations(products)
+
+
+def customer_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver_plans(spark, source_dir, None)
+    return C.customer_join_fanout(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+def product_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver_plans(spark, source_dir, None)
+    return C.product_join_fanout(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
+def duplicate_current_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver_plans(spark, source_dir, None)
+    return C.duplicate_current_products(G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
+
+
+def gender_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver_plans(spark, source_dir, None)
+    return C.gender_source_conflicts(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])

@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layercake.operators import profile as P
 from layercake.plans import analytics as A
+from layercake.plans import audits as AU
 from layercake.plans import checks as C
 from layercake.plans import gold as G
+from layercake.plans import pipeline as PL
 from layercake.plans import silver as SV
+from layercake.sources import landed as L
 from layercake.session import warehouse_root
 from layercake.sources.store import Warehouse, new_load_id
 from layercake.sources.tables import read_bronze, read_table
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
+LANDED_LINES = "file_name string, landed_at timestamp, line_no bigint, line string"
 
 
 def load_time(spark: SparkSession, as_of: dt.datetime | None = None) -> dt.datetime:
@@ -304,3 +308,60 @@ def duplicate_current_products(spark: SparkSession, source_dir: str) -> DataFram
 def gender_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver_plans(spark, source_dir, None)
     return C.gender_source_conflicts(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+# -- loads and pipelines ----------------------------------------------------------------------
+def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.schema(LANDED_LINES).parquet(f"{source_dir.rstrip('/')}/extract_lines.parquet")
+
+
+def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.rejected_lines(L.classify_lines(_landed(spark, source_dir)))
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PL.load_bronze(spark, _landed(spark, source_dir), warehouse(spark))
+
+
+def load_silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return PL.load_silver(spark, warehouse(spark), load_time(spark, as_of), read_bronze(spark, source_dir))
+
+
+def publish_gold(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    wh = warehouse(spark)
+    PL.load_silver(spark, wh, load_time(spark, as_of), read_bronze(spark, source_dir))
+    return PL.publish_gold(spark, wh)
+
+
+def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Publish the star of this load and return its fact as stored."""
+    publish_gold(spark, source_dir, as_of)
+    return warehouse(spark).table("gold", "fact_sales")
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return PL.refresh_warehouse(spark, _landed(spark, source_dir), warehouse(spark), load_time(spark, as_of))
+
+
+def upsert_customers(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Refresh silver customers from this folder's bronze table, then merge its delivery."""
+    wh, when = warehouse(spark), load_time(spark, as_of)
+    bronze = _bronze(spark, source_dir, "crm_cust_info")
+    base_id = new_load_id()
+    base = wh.write("silver", "crm_cust_info", SV.silver_customers(bronze, when), base_id)
+    wh.commit("silver", {"crm_cust_info": (base, spark.read.parquet(base).count())}, base_id)
+    return PL.upsert_customers(spark, wh, bronze, _landed(spark, source_dir), when)
+
+
+# -- audit suites -----------------------------------------------------------------------------
+def audit_bronze(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    bronze, when = read_bronze(spark, source_dir), load_time(spark, as_of)
+    return AU.audit_bronze(bronze, SV.silver_products(bronze["crm_prd_info"], when), when)
+
+
+def audit_silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return AU.audit_silver(_silver_plans(spark, source_dir, as_of), load_time(spark, as_of))
+
+
+def audit_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AU.audit_gold(star(spark, source_dir))

@@ -1,8 +1,8 @@
 """Session settings the jobs rely on.
 
-The jobs never build their own SparkSession; they take the caller's. Two things are read
+The jobs never build their own SparkSession; they take the caller's and read two settings
 from it: the shared checkpoint folder (``spark.checkpoint.dir``), used to cut lineage where a
-plan must be evaluated exactly once, and nothing else is assumed.
+plan must be evaluated exactly once, and the warehouse root where layers are stored.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
-        "(HDFS, object store or a shared mount) before running jobs that number rows"
-    )
+    # Unset: fall back to a folder of the warehouse, which every executor can reach.
+    fallback = warehouse_root(spark) + "/_checkpoints"
+    sc.setCheckpointDir(fallback)
+    return sc.getCheckpointDir() or fallback
 
 
 def warehouse_root(spark: SparkSession) -> str:

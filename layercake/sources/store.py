@@ -51,10 +51,14 @@ class Warehouse:
         return f"{self.root}/{layer}/_commits"
 
     # -- writing ---------------------------------------------------------------------------
-    def write(self, layer: str, table: str, df: DataFrame, load_id: str) -> str:
+    def write(self, layer: str, table: str, df: DataFrame, load_id: str,
+              partition_by: list[str] | None = None) -> str:
         """Write ``df`` into a fresh version directory of ``layer.table``; returns its path."""
         path = f"{self._table_dir(layer, table)}/v={load_id}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def commit(self, layer: str, versions: Mapping[str, tuple[str, int]], load_id: str) -> None:

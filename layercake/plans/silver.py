@@ -154,8 +154,8 @@ SELECT prd_id,
 FROM crm_prd_info
 """
 
-SILVER_SALES_SQL = """
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
+SILVER_SALES_COLUMNS_SQL = """
+sls_ord_num, sls_prd_key, sls_cust_id,
        CASE WHEN sls_order_dt <> 0 AND length(CAST(sls_order_dt AS VARCHAR)) = 8
             THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
        CASE WHEN sls_ship_dt <> 0 AND length(CAST(sls_ship_dt AS VARCHAR)) = 8
@@ -171,9 +171,10 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id,
                  THEN CAST(sls_sales AS BIGINT) // NULLIF(CAST(sls_quantity AS BIGINT), 0)
                  ELSE sls_price END AS INTEGER) AS sls_price,
        TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
-FROM crm_sales_details
 """
 
+SILVER_SALES_SQL = f"SELECT {SILVER_SALES_COLUMNS_SQL} FROM crm_sales_details"
+
 SILVER_DEMOGRAPHICS_SQL = """
 SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END AS cid,
        CASE WHEN bdate <= DATE '2025-01-01' THEN bdate END AS bdate,

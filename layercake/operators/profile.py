@@ -11,44 +11,51 @@ from pyspark.sql import types as T
 
 from layercake.schemas import TEXT_LIMIT
 
-# Relative standard deviation of the distinct-count sketch: 1%, so an estimate beyond 5% of
-# the exact count is a five-sigma event.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (2^14 buckets): relative standard error about 0.8%, so an
+# estimate beyond 5% of the exact count is a six-sigma event. The sketch is one compact
+# binary buffer, cheap to merge across tasks.
+SKETCH_LG_K = 14
 
 
-def column_profile(df: DataFrame, table_name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def column_profile(df: DataFrame, table_name: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """(table_name, column_name, rows, nulls, approx_distinct, max_length) per column.
 
-    Row and NULL counts are exact; distinct values come from a HyperLogLog++ sketch; text
-    length is in Unicode code points (NULL for non-text or all-NULL columns). All columns
-    are measured by a single aggregation with partial aggregation on every task.
+    Row and NULL counts are exact; distinct values come from a HyperLogLog sketch; text
+    length is in Unicode code points (NULL for non-text or all-NULL columns). The table is
+    scanned once: every row is unpivoted into one cell per column (its 64-bit value hash,
+    length and NULL flag) and the cells are aggregated per column name, partially on every
+    task, so only one sketch per column and task crosses the shuffle.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.approx_count_distinct(c, rsd).alias(f"_d{i}"),
-            (F.max(F.length(c)) if isinstance(f.dataType, T.StringType) else F.lit(None).cast("int")).alias(f"_l{i}"),
-        ]
-    one = df.agg(*aggs)
-    per_column = F.array(*[
+    if not fields:
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, column_name string, rows bigint, nulls bigint, approx_distinct bigint, max_length int"
+        )
+    cells = F.array(*[
         F.struct(
             F.lit(f.name).alias("column_name"),
-            (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-            F.col(f"_d{i}").cast("bigint").alias("approx_distinct"),
-            F.col(f"_l{i}").cast("int").alias("max_length"),
+            F.when(F.col(f.name).isNotNull(), F.xxhash64(F.col(f.name))).alias("h"),
+            (F.length(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.lit(None).cast("int")).alias("len"),
         )
-        for i, f in enumerate(fields)
+        for f in fields
     ])
-    return one.select(F.col("_rows").alias("rows"), F.explode(per_column).alias("_c")).select(
+    long = df.select(F.explode(cells).alias("_c")).select("_c.*")
+    per_column = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("h").isNull()).alias("nulls"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_k)).alias("approx_distinct"),
+        F.max("len").alias("max_length"),
+    )
+    # Every column of the table is listed even when the table is empty.
+    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+    # Each row gives one cell per column, so a column's cell count is the table's row count.
+    return names.join(F.broadcast(per_column), "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
-        "_c.column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("_c.nulls").cast("bigint").alias("nulls"),
-        "_c.approx_distinct",
-        "_c.max_length",
+        "column_name",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
+        F.col("max_length").cast("int").alias("max_length"),
     )
 
 

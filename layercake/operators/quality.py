@@ -70,9 +70,12 @@ def unmatched_keys(
 
 def date_order_violations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows where an earlier column is greater than its later one; equal or NULL passes."""
-    flag = F.lit(False)
+    # A comparison with a NULL side is unknown, which a filter drops: no coalesce needed,
+    # and the plain comparisons let Spark push NOT NULL filters into the scan.
+    flag = None
     for earlier, later in pairs:
-        flag = flag | F.coalesce(F.col(earlier) > F.col(later), F.lit(False))
+        cmp = F.col(earlier) > F.col(later)
+        flag = cmp if flag is None else flag | cmp
     return df.where(flag)
 
 

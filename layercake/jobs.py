@@ -44,13 +44,8 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 def _silver_job(spark: SparkSession, source_dir: str, table: str, as_of: dt.datetime | None) -> DataFrame:
     """Cleanse one bronze table, write it as the new silver version, and return what was stored."""
-    wh = warehouse(spark)
-    load_id = new_load_id()
     df = SV.MODELS[table](read_table(spark, source_dir, table), load_time(spark, as_of))
-    path = wh.write("silver", table, df, load_id)
-    stored = spark.read.parquet(path)
-    wh.commit("silver", {table: (path, stored.count())}, load_id)
-    return stored
+    return warehouse(spark).full_refresh("silver", table, df)
 
 
 # -- silver -----------------------------------------------------------------------------------
@@ -347,9 +342,7 @@ def upsert_customers(spark: SparkSession, source_dir: str, as_of: dt.datetime |
     """Refresh silver customers from this folder's bronze table, then merge its delivery."""
     wh, when = warehouse(spark), load_time(spark, as_of)
     bronze = _bronze(spark, source_dir, "crm_cust_info")
-    base_id = new_load_id()
-    base = wh.write("silver", "crm_cust_info", SV.silver_customers(bronze, when), base_id)
-    wh.commit("silver", {"crm_cust_info": (base, spark.read.parquet(base).count())}, base_id)
+    wh.full_refresh("silver", "crm_cust_info", SV.silver_customers(bronze, when))
     return PL.upsert_customers(spark, wh, bronze, _landed(spark, source_dir), when)
 
 

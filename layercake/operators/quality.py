@@ -68,6 +68,36 @@ def unmatched_keys(
     return child.join(keys, child_key == F.col("_parent_key"), "left_anti")
 
 
+def unmatched_keys_null_aware(child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:
+    """Child rows that SQL's ``key NOT IN (parent keys)`` keeps.
+
+    Nothing when any parent key is NULL; every child row (NULL keys included) when the parent
+    is empty; otherwise the anti join without NULL child keys. The parent is summarized to
+    one row (key count, has NULL) that is broadcast, so no parent row list is materialized.
+    """
+    summary = parent.agg(
+        F.count(F.lit(1)).alias("_parent_rows"),
+        F.max(parent_key.isNull().cast("int")).alias("_parent_has_null"),
+    )
+    plain = unmatched_keys(child, child_key, parent, parent_key)
+    judged = plain.crossJoin(F.broadcast(summary))
+    keep = (F.col("_parent_rows") == 0) | (
+        (F.coalesce(F.col("_parent_has_null"), F.lit(0)) == 0) & child_key.isNotNull()
+    )
+    return judged.where(keep).drop("_parent_rows", "_parent_has_null")
+
+
+def join_fanout(base: DataFrame, key: str, name: str = "row_count") -> DataFrame:
+    """Base keys that occur on two or more rows after enrichment (NULL as one key)."""
+    return base.groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) >= 2)
+
+
+def source_conflicts(df: DataFrame, primary: str, fallback: str, resolved: str | None = None) -> DataFrame:
+    """Distinct combinations of two sources' values, with the resolved value if given."""
+    cols = [primary, fallback] + ([resolved] if resolved else [])
+    return df.select(*cols).distinct()
+
+
 def date_order_violations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows where an earlier column is greater than its later one; equal or NULL passes."""
     # A comparison with a NULL side is unknown, which a filter drops: no coalesce needed,

@@ -162,7 +162,4 @@ def upsert_customers(spark: SparkSession, wh: Warehouse, bronze_customers: DataF
     else:
         current = SV.silver_customers(bronze_customers, as_of)
     merged = merge_customers(current, bronze_customers, delivery, as_of)
-    path = wh.write("silver", "crm_cust_info", merged, load_id)
-    stored = spark.read.parquet(path)
-    wh.commit("silver", {"crm_cust_info": (path, stored.count())}, load_id)
-    return stored
+    return wh.full_refresh("silver", "crm_cust_info", merged, load_id)

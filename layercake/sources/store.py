@@ -73,6 +73,15 @@ class Warehouse:
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self._commit_dir(layer)}/{load_id}")
 
+    def full_refresh(self, layer: str, table: str, df: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Replace one table's whole contents: write a new version, make it current, and
+        return the stored rows. A rerun adds no duplicates; a failure changes nothing."""
+        load_id = load_id or new_load_id()
+        path = self.write(layer, table, df, load_id)
+        stored = self.spark.read.parquet(path)
+        self.commit(layer, {table: (path, stored.count())}, load_id)
+        return stored
+
     # -- reading ---------------------------------------------------------------------------
     def versions(self, layer: str) -> dict[str, tuple[str, int]]:
         """``table -> (path, rows)`` of the newest complete commit of the layer."""

@@ -134,3 +134,23 @@ def test_conform_schema_enforces_width(spark):
         cleanse.conform_schema(spark.createDataFrame([(1,)], "t int"), schema)
 
 
+
+
+def test_null_aware_anti_join_follows_not_in(spark):
+    child = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    k = F.col("k")
+
+    def run(parent_rows):
+        parent = spark.createDataFrame([(v,) for v in parent_rows], "k int")
+        out = quality.unmatched_keys_null_aware(child, k, parent, k).collect()
+        return sorted((r.k for r in out), key=lambda v: (v is None, v))
+
+    assert run([1]) == [2]
+    assert run([1, None]) == []
+    assert run([]) == [1, 2, None]
+
+
+def test_join_fanout_and_source_conflicts(spark):
+    df = spark.createDataFrame([(1, "Male", "Female"), (1, "Male", None), (2, "n/a", "Female")], "id int, a string, b string")
+    assert [(r.id, r.row_count) for r in quality.join_fanout(df, "id").collect()] == [(1, 2)]
+    assert quality.source_conflicts(df, "a", "b").count() == 3

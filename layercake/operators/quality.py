@@ -73,18 +73,17 @@ def unmatched_keys_null_aware(child: DataFrame, child_key: Column, parent: DataF
 
     Nothing when any parent key is NULL; every child row (NULL keys included) when the parent
     is empty; otherwise the anti join without NULL child keys. The parent is summarized to
-    one row (key count, has NULL) that is broadcast, so no parent row list is materialized.
+    one row (key count, has NULL) first, read as two values.
     """
     summary = parent.agg(
-        F.count(F.lit(1)).alias("_parent_rows"),
-        F.max(parent_key.isNull().cast("int")).alias("_parent_has_null"),
-    )
-    plain = unmatched_keys(child, child_key, parent, parent_key)
-    judged = plain.crossJoin(F.broadcast(summary))
-    keep = (F.col("_parent_rows") == 0) | (
-        (F.coalesce(F.col("_parent_has_null"), F.lit(0)) == 0) & child_key.isNotNull()
-    )
-    return judged.where(keep).drop("_parent_rows", "_parent_has_null")
+        F.count(F.lit(1)).alias("rows"),
+        F.max(parent_key.isNull().cast("int")).alias("has_null"),
+    ).first()
+    if summary["rows"] == 0:
+        return child
+    if summary["has_null"]:
+        return child.limit(0)
+    return unmatched_keys(child, child_key, parent, parent_key).where(child_key.isNotNull())
 
 
 def join_fanout(base: DataFrame, key: str, name: str = "row_count") -> DataFrame:

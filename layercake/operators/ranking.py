@@ -46,7 +46,9 @@ def rank_desc(
         cuts = broadcast_if_small(cuts)
         tagged = distinct.join(cuts, [F.col(a).eqNullSafe(F.col(a + "c")) for a in gs], "left")
     else:
-        tagged = distinct.crossJoin(F.broadcast(distinct.agg(cut_points)))
+        # One global list of at most ``ranges`` cut points, inlined as a literal array.
+        points = distinct.agg(cut_points).first()["_cuts"] or []
+        tagged = distinct.withColumn("_cuts", F.array(*[F.lit(float(p)) for p in points]).cast("array<double>"))
     v = F.col("_v").cast("double")
     rng = F.when(v.isNull(), F.lit(-1)).otherwise(
         F.size(F.filter(F.coalesce(F.col("_cuts"), F.array()), lambda c: c < v))
@@ -80,11 +82,15 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, name: str = "rank") -> Da
     if k <= 0:
         return df.limit(0).withColumn(name, F.lit(None).cast("int"))
     top = df.where(F.col(value).isNotNull()).orderBy(F.desc(value)).limit(k)
-    threshold = top.agg(F.min(value).alias("_t"), F.count(F.lit(1)).alias("_n"))
-    # If fewer than k non-NULL values exist, NULL-valued rows rank right after them.
-    kept = df.crossJoin(F.broadcast(threshold)).where(
-        (F.col(value) >= F.col("_t")) | (F.col(value).isNull() & (F.col("_n") < k))
-    ).drop("_t", "_n")
+    # Distributed top-k (each task keeps k rows); only the k-th value comes back.
+    summary = top.agg(F.min(value).alias("t"), F.count(F.lit(1)).alias("n")).first()
+    if summary["n"] == 0:
+        kept = df.where(F.col(value).isNull())
+    elif summary["n"] < k:
+        # Fewer than k non-NULL values: every row ranks within k, NULL values last.
+        kept = df
+    else:
+        kept = df.where(F.col(value) >= F.lit(summary["t"]))
     counts = kept.groupBy(value).count()
     w = Window.orderBy(F.desc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, -1)
     # At most k distinct non-NULL values plus NULL: a bounded single-partition window.

@@ -108,11 +108,12 @@ def customer_order_summary(star: Star, as_of: dt.datetime) -> DataFrame:
 def category_share_of_sales(star: Star) -> DataFrame:
     """Each category's sales and its share of all sales (NULL share when the total is 0)."""
     per_category = star.full_view().groupBy("category").agg(_sum0("sales_amount").alias("total_sales"))
-    # The grand total is the sum of the per-category totals: one row, broadcast.
-    grand = per_category.agg(F.sum("total_sales").alias("_grand"))
-    return per_category.crossJoin(F.broadcast(grand)).select(
+    # The grand total is the sum of the per-category totals; the window spans one row per
+    # category, a size bounded by the category lookup.
+    grand = F.sum("total_sales").over(Window.partitionBy())
+    return per_category.select(
         "category", "total_sales",
-        (F.col("total_sales") / F.nullif(F.col("_grand"), F.lit(0))).cast("double").alias("share"),
+        (F.col("total_sales") / F.nullif(grand, F.lit(0))).cast("double").alias("share"),
     )
 
 
@@ -156,9 +157,11 @@ def shipping_lead_times(star: Star) -> DataFrame:
 
 def customers_without_orders(star: Star) -> DataFrame:
     """Dimension customers whose key occurs on no fact row."""
-    return star.dim_customers.join(
-        star.fact_sales.select("customer_key"), "customer_key", "left_anti"
-    ).select("customer_key", "customer_id", "customer_number")
+    # Fact keys are deduplicated map-side first: a dominant customer costs one row per task.
+    buyers = star.fact_sales.select("customer_key").where(F.col("customer_key").isNotNull()).distinct()
+    return star.dim_customers.join(buyers, "customer_key", "left_anti").select(
+        "customer_key", "customer_id", "customer_number"
+    )
 
 
 def customers_by_country_gender(star: Star) -> DataFrame:

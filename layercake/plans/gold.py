@@ -126,10 +126,6 @@ class Star:
     dim_products: DataFrame
     fact_sales: DataFrame
 
-    def customer_view(self) -> DataFrame:
-        """Fact rows with customer attributes (left join by surrogate key)."""
-        return self.fact_sales.join(self.dim_customers.drop("customer_id"), "customer_key", "left")
-
     def full_view(self) -> DataFrame:
         """Fact rows with both dimensions' attributes; unmatched keys give NULL attributes."""
         prod = self.dim_products.select(

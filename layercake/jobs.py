@@ -79,8 +79,17 @@ def _silver_plans(spark: SparkSession, source_dir: str, as_of: dt.datetime | Non
 
 
 def star(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> G.Star:
-    """The star of one load computed from the bronze tables (dimensions evaluated once)."""
-    return G.build_star(_silver_plans(spark, source_dir, as_of))
+    """The star of one load computed from the bronze tables.
+
+    Both dimensions are numbered once and stored, and the fact is built from the stored
+    rows. Stored dimensions carry their real size, so the planner can broadcast a small
+    one instead of shuffling the fact.
+    """
+    silver = _silver_plans(spark, source_dir, as_of)
+    dc = _stored_dimension(spark, "dim_customers", G.dim_customers(
+        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
+    dp = _stored_dimension(spark, "dim_products", G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
+    return G.Star(dc, dp, G.fact_sales(silver["crm_sales_details"], dc, dp))
 
 
 def _stored_dimension(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -147,9 +156,7 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_by_country_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = _silver_plans(spark, source_dir, None)
-    dim = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    return A.customers_by_country_gender(G.Star(dim, None, None))
+    return A.customers_by_country_gender(dim_customers(spark, source_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -164,9 +164,9 @@ def customers_without_orders(star: Star) -> DataFrame:
     )
 
 
-def customers_by_country_gender(star: Star) -> DataFrame:
+def customers_by_country_gender(dim_customers: DataFrame) -> DataFrame:
     """Dimension rows and distinct customer ids by country and resolved gender."""
-    return star.dim_customers.groupBy("country", "gender").agg(
+    return dim_customers.groupBy("country", "gender").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_distinct("customer_id").cast("bigint").alias("distinct_customers"),
     )

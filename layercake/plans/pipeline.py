@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake import schemas as S
+from layercake.operators.joins import spread_small_input
 from layercake.plans import gold as G
 from layercake.plans import silver as SV
 from layercake.sources import landed as L
@@ -22,6 +23,7 @@ from layercake.sources.store import Warehouse, new_load_id
 
 LANDED_STAGE = "landed_lines"
 QUARANTINE = "csv_rejects"
+SHUFFLED_MODELS = ("crm_cust_info", "crm_prd_info")
 
 
 class LoadError(RuntimeError):
@@ -37,7 +39,7 @@ def _stage_landed(wh: Warehouse, lines: DataFrame, load_id: str) -> DataFrame:
 
     Later reads of one table's accepted lines, or of the rejects, prune to their partitions.
     """
-    classified = L.classify_lines(lines).select(
+    classified = L.classify_lines(spread_small_input(lines)).select(
         "file_name", "line_no", "line", "fields", "reason",
         F.coalesce(F.col("table_name"), F.lit("_unknown")).alias("target"),
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
@@ -87,8 +89,10 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
     bronze = bronze if bronze is not None else wh.snapshot("bronze")
     report, versions = [], {}
     for table, model in SV.MODELS.items():
+        # Projection-only models inherit the scan's partitions; windowed ones shuffle anyway.
+        source = bronze[table] if table in SHUFFLED_MODELS else spread_small_input(bronze[table])
         try:
-            path = wh.write("silver", table, model(bronze[table], as_of), load_id)
+            path = wh.write("silver", table, model(source, as_of), load_id)
             rows = spark.read.parquet(path).count()
         except Exception as err:
             raise LoadError("load_silver", table, report, err) from err

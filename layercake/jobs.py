@@ -313,16 +313,16 @@ def gender_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- loads and pipelines ----------------------------------------------------------------------
-def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
+def landed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(LANDED_LINES).parquet(f"{source_dir.rstrip('/')}/extract_lines.parquet")
 
 
 def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.rejected_lines(L.classify_lines(_landed(spark, source_dir)))
+    return L.rejected_lines(L.classify_lines(landed_lines(spark, source_dir)))
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    return PL.load_bronze(spark, _landed(spark, source_dir), warehouse(spark))
+    return PL.load_bronze(spark, landed_lines(spark, source_dir), warehouse(spark))
 
 
 def load_silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -342,7 +342,7 @@ def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.datetime | None =
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return PL.refresh_warehouse(spark, _landed(spark, source_dir), warehouse(spark), load_time(spark, as_of))
+    return PL.refresh_warehouse(spark, landed_lines(spark, source_dir), warehouse(spark), load_time(spark, as_of))
 
 
 def upsert_customers(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -350,7 +350,7 @@ def upsert_customers(spark: SparkSession, source_dir: str, as_of: dt.datetime |
     wh, when = warehouse(spark), load_time(spark, as_of)
     bronze = _bronze(spark, source_dir, "crm_cust_info")
     wh.full_refresh("silver", "crm_cust_info", SV.silver_customers(bronze, when))
-    return PL.upsert_customers(spark, wh, bronze, _landed(spark, source_dir), when)
+    return PL.upsert_customers(spark, wh, bronze, landed_lines(spark, source_dir), when)
 
 
 # -- audit suites -----------------------------------------------------------------------------

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake import schemas as S
+from layercake.operators.cleanse import conform_schema
 from layercake.operators.joins import spread_small_input
+from layercake.plans import audits as AU
 from layercake.plans import gold as G
 from layercake.plans import silver as SV
 from layercake.sources import landed as L
@@ -92,7 +94,8 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
         # Projection-only models inherit the scan's partitions; windowed ones shuffle anyway.
         source = bronze[table] if table in SHUFFLED_MODELS else spread_small_input(bronze[table])
         try:
-            path = wh.write("silver", table, model(source, as_of), load_id)
+            rows = conform_schema(model(source, as_of), S.SILVER[table], limit=None)
+            path = wh.write("silver", table, rows, load_id)
             rows = spark.read.parquet(path).count()
         except Exception as err:
             raise LoadError("load_silver", table, report, err) from err
@@ -167,3 +170,21 @@ def upsert_customers(spark: SparkSession, wh: Warehouse, bronze_customers: DataF
         current = SV.silver_customers(bronze_customers, as_of)
     merged = merge_customers(current, bronze_customers, delivery, as_of)
     return wh.full_refresh("silver", "crm_cust_info", merged, load_id)
+
+
+def audit_layer(spark: SparkSession, wh: Warehouse, layer: str, as_of: dt.datetime) -> DataFrame:
+    """Run one stored layer's audit suite: (table_name, check_name, violations).
+
+    ``bronze`` and ``silver`` audit the current tables of that layer; ``gold`` audits the
+    published star (its rows carry ``table_name`` 'star').
+    """
+    tables = wh.snapshot(layer)
+    if layer == "bronze":
+        bronze = {t: tables[t] for t in S.BRONZE}
+        return AU.audit_bronze(bronze, SV.silver_products(bronze["crm_prd_info"], as_of), as_of)
+    if layer == "silver":
+        return AU.audit_silver({t: tables[t] for t in S.SILVER}, as_of)
+    if layer == "gold":
+        star = G.Star(tables["dim_customers"], tables["dim_products"], tables["fact_sales"])
+        return AU.audit_gold(star).select(F.lit("star").alias("table_name"), "check_name", "violations")
+    raise ValueError(f"unknown layer {layer!r}")

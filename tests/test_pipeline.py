@@ -31,7 +31,7 @@ def _rows(df):
 
 def test_bronze_load_is_repeatable(spark, tiny_dir):
     wh = _warehouse(spark)
-    lines = jobs._landed(spark, tiny_dir)
+    lines = jobs.landed_lines(spark, tiny_dir)
     first = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in PL.load_bronze(spark, lines, wh).collect()}
     tables_1 = {t: _rows(df) for t, df in wh.snapshot("bronze").items() if t in S.BRONZE}
     PL.load_bronze(spark, lines, wh)
@@ -91,7 +91,7 @@ def test_publish_gold_registers_one_load(spark, tiny_dir):
 def test_customer_merge_equals_cleansing_the_union(spark, tiny_dir):
     wh = _warehouse(spark)
     bronze = read_bronze(spark, tiny_dir)["crm_cust_info"]
-    lines = jobs._landed(spark, tiny_dir)
+    lines = jobs.landed_lines(spark, tiny_dir)
     merged = PL.upsert_customers(spark, wh, bronze, lines, AS_OF)
     delivery = L.typed_rows(L.classify_lines(lines), "crm_cust_info")
     expected = SV.silver_customers(bronze.unionByName(delivery), AS_OF)
@@ -99,3 +99,16 @@ def test_customer_merge_equals_cleansing_the_union(spark, tiny_dir):
     again = PL.upsert_customers(spark, wh, bronze, lines, AS_OF)
     assert _rows(again) == _rows(merged)
     assert again.count() == again.select("cst_id").distinct().count()
+
+
+def test_audit_layer_over_stored_tables(spark, tiny_dir):
+    wh = _warehouse(spark)
+    PL.load_bronze(spark, jobs.landed_lines(spark, tiny_dir), wh)
+    PL.load_silver(spark, wh, AS_OF)
+    PL.publish_gold(spark, wh)
+    for layer in ("bronze", "silver", "gold"):
+        report = PL.audit_layer(spark, wh, layer, AS_OF)
+        assert report.columns == ["table_name", "check_name", "violations"]
+        assert report.count() > 0
+    gold = {r.check_name: r.violations for r in PL.audit_layer(spark, wh, "gold", AS_OF).collect()}
+    assert gold["duplicate_customer_key"] == 0 and gold["duplicate_product_key"] == 0

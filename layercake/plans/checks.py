@@ -17,7 +17,7 @@ from layercake import schemas as S
 from layercake.operators import quality as Q
 from layercake.operators.dimensional import derive_validity
 from layercake.plans.gold import STAR_CTES_SQL, assemble_customers, assemble_products
-from layercake.plans.silver import SILVER_CTES_SQL
+from layercake.plans.silver import SILVER_CTES_SQL, VERSION_TIEBREAK
 
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
 
@@ -77,7 +77,7 @@ def validity_preview(products: DataFrame, keys: Sequence[str] | DataFrame) -> Da
         chosen = products.join(keys.select(F.col(keys.columns[0]).alias("prd_key")).distinct(), "prd_key", "left_semi")
     else:
         chosen = products.where(F.col("prd_key").isin(list(keys)))
-    rebuilt = derive_validity(chosen, ["prd_key"], "prd_start_dt", ["prd_id"], "derived_end_dt")
+    rebuilt = derive_validity(chosen, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "derived_end_dt")
     return rebuilt.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "derived_end_dt")
 
 
@@ -230,7 +230,9 @@ SELECT prd_id, prd_key, prd_start_dt, prd_end_dt FROM crm_prd_info WHERE prd_end
 # validity_preview over every raw key that has more than one version.
 VALIDITY_PREVIEW_MULTI_VERSION_SQL = """
 SELECT prd_id, prd_key, prd_start_dt, prd_end_dt,
-       CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST)
+       CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key
+            ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_nm ASC NULLS FIRST,
+                     prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST)
             - INTERVAL 1 DAY AS DATE) AS derived_end_dt
 FROM crm_prd_info
 WHERE prd_key IN (SELECT prd_key FROM crm_prd_info WHERE prd_key IS NOT NULL GROUP BY prd_key HAVING count(*) > 1)

@@ -94,9 +94,8 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
         # Projection-only models inherit the scan's partitions; windowed ones shuffle anyway.
         source = bronze[table] if table in SHUFFLED_MODELS else spread_small_input(bronze[table])
         try:
-            rows = conform_schema(model(source, as_of), S.SILVER[table], limit=None)
-            path = wh.write("silver", table, rows, load_id)
-            rows = spark.read.parquet(path).count()
+            conformed = conform_schema(model(source, as_of), S.SILVER[table], limit=None)
+            path, rows = wh.write_counted("silver", table, conformed, load_id)
         except Exception as err:
             raise LoadError("load_silver", table, report, err) from err
         versions[table] = (path, rows)
@@ -112,16 +111,18 @@ def publish_gold(spark: SparkSession, wh: Warehouse, silver: dict[str, DataFrame
     load_id = load_id or new_load_id()
     silver = silver if silver is not None else wh.snapshot("silver")
     dc = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    dc_path = wh.write("gold", "dim_customers", dc, load_id)
     dp = G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    dp_path = wh.write("gold", "dim_products", dp, load_id)
-    stored_dc, stored_dp = spark.read.parquet(dc_path), spark.read.parquet(dp_path)
-    fact_path = wh.write("gold", "fact_sales", G.fact_sales(silver["crm_sales_details"], stored_dc, stored_dp), load_id)
-    paths = {"dim_customers": dc_path, "dim_products": dp_path, "fact_sales": fact_path}
-    versions = {name: (path, spark.read.parquet(path).count()) for name, path in paths.items()}
+    versions = {
+        "dim_customers": wh.write_counted("gold", "dim_customers", dc, load_id),
+        "dim_products": wh.write_counted("gold", "dim_products", dp, load_id),
+    }
+    stored_dc = spark.read.parquet(versions["dim_customers"][0])
+    stored_dp = spark.read.parquet(versions["dim_products"][0])
+    fact = G.fact_sales(silver["crm_sales_details"], stored_dc, stored_dp)
+    versions["fact_sales"] = wh.write_counted("gold", "fact_sales", fact, load_id)
     wh.commit("gold", versions, load_id)
     wh.publish_views("gold")
-    return spark.createDataFrame([(n, versions[n][1]) for n in paths], "relation string, rows bigint")
+    return spark.createDataFrame([(n, rows) for n, (_, rows) in versions.items()], "relation string, rows bigint")
 
 
 def refresh_warehouse(spark: SparkSession, lines: DataFrame, wh: Warehouse, as_of: dt.datetime) -> DataFrame:

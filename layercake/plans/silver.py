@@ -17,6 +17,9 @@ from layercake import schemas as S
 from layercake.operators.dimensional import derive_validity, latest_per_key
 
 CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+# Versions of one raw key sharing a start date are ordered by id, then by the remaining raw
+# columns, so the version that becomes current does not depend on partitioning.
+VERSION_TIEBREAK = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
 
 
 def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -42,7 +45,7 @@ def silver_products(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     The validity window runs on the whole raw key *before* it is split, so two category
     prefixes of one product number stay separate histories.
     """
-    dated = derive_validity(raw, ["prd_key"], "prd_start_dt", ["prd_id"], "_end")
+    dated = derive_validity(raw, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "_end")
     return dated.select(
         F.col("prd_id").cast("bigint"),
         fx.category_id("prd_key").alias("cat_id"),
@@ -149,7 +152,9 @@ SELECT prd_id,
             WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
        prd_start_dt,
        CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key
-            ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST) - INTERVAL 1 DAY AS DATE) AS prd_end_dt,
+            ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_nm ASC NULLS FIRST,
+                     prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST)
+            - INTERVAL 1 DAY AS DATE) AS prd_end_dt,
        TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
 FROM crm_prd_info
 """

@@ -18,7 +18,8 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +62,13 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def write_counted(self, layer: str, table: str, df: DataFrame, load_id: str) -> tuple[str, int]:
+        """Like :meth:`write`, also returning the number of rows written, counted by the
+        write job itself (an observed metric), not by a second pass."""
+        seen = Observation(f"{layer}.{table}.{load_id}")
+        path = self.write(layer, table, df.observe(seen, F.count(F.lit(1)).alias("rows")), load_id)
+        return path, int(seen.get["rows"])
+
     def commit(self, layer: str, versions: Mapping[str, tuple[str, int]], load_id: str) -> None:
         """Make the given ``table -> (path, rows)`` versions current, all at once.
 
@@ -77,10 +85,9 @@ class Warehouse:
         """Replace one table's whole contents: write a new version, make it current, and
         return the stored rows. A rerun adds no duplicates; a failure changes nothing."""
         load_id = load_id or new_load_id()
-        path = self.write(layer, table, df, load_id)
-        stored = self.spark.read.parquet(path)
-        self.commit(layer, {table: (path, stored.count())}, load_id)
-        return stored
+        path, rows = self.write_counted(layer, table, df, load_id)
+        self.commit(layer, {table: (path, rows)}, load_id)
+        return self.spark.read.parquet(path)
 
     # -- reading ---------------------------------------------------------------------------
     def versions(self, layer: str) -> dict[str, tuple[str, int]]:

@@ -204,7 +204,7 @@ def orphan_facts(star: Star) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the bronze tables as views; the star is built by the
+# Expected-result SQL (DuckDB dialect) over the bronze tables as views; the star is built by the
 # common table expressions of ``STAR_CTES_SQL``.
 def _star_sql(body: str) -> str:
     return f"WITH {STAR_CTES_SQL} {body}"

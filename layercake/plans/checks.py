@@ -184,7 +184,7 @@ def gender_source_conflicts(customers: DataFrame, demographics: DataFrame, locat
     return joined.select("crm_gender", "erp_gender", "gender").distinct()
 
 
-# Reference SQL (DuckDB dialect) over the bronze tables as views.
+# Expected-result SQL (DuckDB dialect) over the bronze tables as views.
 CUSTOMER_ID_VIOLATIONS_SQL = """
 SELECT cst_id, count(*)::BIGINT AS row_count FROM crm_cust_info GROUP BY cst_id
 HAVING count(*) > 1 OR cst_id IS NULL

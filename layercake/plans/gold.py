@@ -150,7 +150,7 @@ def build_star_from_bronze(bronze: dict[str, DataFrame], as_of: dt.datetime) ->
     return build_star(build_silver(bronze, as_of))
 
 
-# Reference SQL (DuckDB dialect) for the star, over the bronze tables as views.
+# Expected-result SQL (DuckDB dialect) for the star, over the bronze tables as views.
 STAR_CTES_SQL = SILVER_CTES_SQL + """,
 assembled_customers AS (
   SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,

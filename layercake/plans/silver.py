@@ -122,7 +122,7 @@ def build_silver(bronze: dict[str, DataFrame], as_of: dt.datetime) -> dict[str,
     return {name: model(bronze[name], as_of) for name, model in MODELS.items()}
 
 
-# Reference SQL (DuckDB dialect) stating what each silver model returns, over the bronze
+# Expected-result SQL (DuckDB dialect) stating what each silver model returns, over the bronze
 # tables as views of the same names, for a load time of 2025-01-01 00:00:00.
 SILVER_CUSTOMERS_SQL = """
 SELECT cst_id, cst_key,

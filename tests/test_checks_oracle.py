@@ -1,4 +1,4 @@
-"""The quality checks agree with their reference SQL, on the regular and the odd tables."""
+"""The quality checks agree with their expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -45,6 +45,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_expected_sql(spark, job, sql, folder):
     path = os.path.join(data_dir(), folder)
     assert_same_rows(job(spark, path), sql, path)

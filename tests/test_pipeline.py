@@ -43,7 +43,7 @@ def test_bronze_load_is_repeatable(spark, tiny_dir):
     assert quarantine.count() == sum(r for _, r in first.values())
 
 
-def test_silver_load_matches_models_and_reference(spark, tiny_dir):
+def test_silver_load_matches_models_and_expected_sql(spark, tiny_dir):
     wh = _warehouse(spark)
     report = PL.load_silver(spark, wh, AS_OF, read_bronze(spark, tiny_dir))
     counts = {r.table_name: r.rows_written for r in report.collect()}

@@ -1,4 +1,4 @@
-"""The silver models, the star and its analytics agree with their reference SQL."""
+"""The silver models, the star and its analytics agree with their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -36,5 +36,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tiny_dir, job, sql):
+def test_matches_expected_sql(spark, tiny_dir, job, sql):
     assert_same_rows(job(spark, tiny_dir), sql, tiny_dir)

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against exact or brute-force results."""
+"""Queries without expected-result SQL, checked against exact or brute-force results."""
 
 from __future__ import annotations
 

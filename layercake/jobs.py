@@ -337,8 +337,10 @@ def publish_gold(spark: SparkSession, source_dir: str, as_of: dt.datetime | None
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Publish the star of this load and return its fact as stored."""
-    publish_gold(spark, source_dir, as_of)
-    return warehouse(spark).table("gold", "fact_sales")
+    wh = warehouse(spark)
+    PL.load_silver(spark, wh, load_time(spark, as_of), read_bronze(spark, source_dir))
+    versions = PL.publish_star(spark, wh)
+    return spark.read.parquet(versions["fact_sales"][0])
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -108,6 +108,13 @@ def publish_gold(spark: SparkSession, wh: Warehouse, silver: dict[str, DataFrame
                  load_id: str | None = None) -> DataFrame:
     """Build both dimensions, store them, build the fact from the stored rows, and make the
     three current together; then register them as SQL views. Returns (relation, rows)."""
+    versions = publish_star(spark, wh, silver, load_id)
+    return spark.createDataFrame([(n, rows) for n, (_, rows) in versions.items()], "relation string, rows bigint")
+
+
+def publish_star(spark: SparkSession, wh: Warehouse, silver: dict[str, DataFrame] | None = None,
+                 load_id: str | None = None) -> dict[str, tuple[str, int]]:
+    """The work of :func:`publish_gold`; returns ``relation -> (path, rows)`` of this load."""
     load_id = load_id or new_load_id()
     silver = silver if silver is not None else wh.snapshot("silver")
     dc = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
@@ -122,7 +129,7 @@ def publish_gold(spark: SparkSession, wh: Warehouse, silver: dict[str, DataFrame
     versions["fact_sales"] = wh.write_counted("gold", "fact_sales", fact, load_id)
     wh.commit("gold", versions, load_id)
     wh.publish_views("gold")
-    return spark.createDataFrame([(n, rows) for n, (_, rows) in versions.items()], "relation string, rows bigint")
+    return versions
 
 
 def refresh_warehouse(spark: SparkSession, lines: DataFrame, wh: Warehouse, as_of: dt.datetime) -> DataFrame:

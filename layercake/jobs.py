@@ -163,6 +163,15 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     return A.approx_order_value_quantiles(star(spark, source_dir))
 
 
+def gross_margin_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = _silver_plans(spark, source_dir, None)
+    dc = _stored_dimension(spark, "dim_customers", G.dim_customers(
+        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
+    dp = _stored_dimension(spark, "dim_products", G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
+    star_ = G.Star(dc, dp, G.fact_sales(silver["crm_sales_details"], dc, dp))
+    return A.gross_margin_by_category_year(star_, silver["crm_prd_info"])
+
+
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.orphan_facts(star(spark, source_dir))
 

@@ -204,6 +204,55 @@ def orphan_facts(star: Star) -> DataFrame:
     )
 
 
+def versions_as_of(pairs: DataFrame, versions: DataFrame) -> DataFrame:
+    """The product version valid on each (product_number, order_date) pair.
+
+    A version of a product number (compared with trailing spaces removed, case ignored) is
+    valid from its start date through its end date, or open-ended when the end is NULL. When
+    several versions qualify (one product number under two category prefixes), the latest
+    start wins, then the highest id, then the highest cost. The join runs on distinct pairs, a set bounded by
+    products times days, and each pair keeps one version, so nothing fans out.
+    """
+    v = versions.select(
+        fx.match_key("prd_key").alias("_pn"), "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt"
+    )
+    p = pairs.select(fx.match_key("product_number").alias("_pn"), "product_number", "order_date").distinct()
+    matched = p.join(v, "_pn").where(
+        (F.col("prd_start_dt") <= F.col("order_date"))
+        & (F.col("prd_end_dt").isNull() | (F.col("order_date") <= F.col("prd_end_dt")))
+    )
+    # A window per pair spans the few versions of one product number.
+    w = Window.partitionBy("product_number", "order_date").orderBy(
+        F.desc_nulls_last("prd_start_dt"), F.desc_nulls_last("prd_id"), F.desc_nulls_last("prd_cost")
+    )
+    return matched.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
+        "product_number", "order_date", F.col("prd_id").alias("version_id"), F.col("prd_cost").alias("unit_cost")
+    )
+
+
+def gross_margin_by_category_year(star: Star, product_versions: DataFrame) -> DataFrame:
+    """Revenue, cost of goods and gross margin by product category and order year.
+
+    Each line is costed at the unit cost of the product version valid on its order date
+    (``versions_as_of``); lines without such a version count as uncosted and add no cost.
+    Lines with a NULL order date are left out.
+    """
+    lines = star.fact_sales.where(F.col("order_date").isNotNull()).join(
+        star.dim_products.select("product_key", "product_number", "category"), "product_key", "left"
+    )
+    costs = versions_as_of(lines.where(F.col("product_number").isNotNull()), product_versions)
+    costed = lines.join(costs, ["product_number", "order_date"], "left")
+    line_cost = F.col("quantity").cast("bigint") * F.col("unit_cost")
+    return costed.groupBy("category", F.year("order_date").alias("order_year")).agg(
+        _sum0("sales_amount").alias("revenue"),
+        F.coalesce(F.sum(line_cost), F.lit(0)).cast("bigint").alias("cost_of_goods"),
+        F.count_if(F.col("unit_cost").isNull()).alias("uncosted_lines"),
+    ).select(
+        "category", "order_year", "revenue", "cost_of_goods",
+        (F.col("revenue") - F.col("cost_of_goods")).alias("gross_margin"), "uncosted_lines",
+    )
+
+
 # Expected-result SQL (DuckDB dialect) over the bronze tables as views; the star is built by the
 # common table expressions of ``STAR_CTES_SQL``.
 def _star_sql(body: str) -> str:
@@ -314,3 +363,28 @@ LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
 LEFT JOIN dim_products p ON p.product_key = f.product_key
 WHERE c.customer_key IS NULL OR p.product_key IS NULL
 """)
+
+GROSS_MARGIN_BY_CATEGORY_YEAR_SQL = _star_sql("""
+, lines AS (
+  SELECT f.*, p.product_number, p.category FROM fact_sales f
+  LEFT JOIN dim_products p ON p.product_key = f.product_key WHERE f.order_date IS NOT NULL
+), pairs AS (
+  SELECT DISTINCT product_number, order_date FROM lines WHERE product_number IS NOT NULL
+), costs AS (
+  SELECT product_number, order_date, prd_cost AS unit_cost FROM (
+    SELECT pairs.product_number, pairs.order_date, v.prd_cost,
+           row_number() OVER (PARTITION BY pairs.product_number, pairs.order_date
+                              ORDER BY v.prd_start_dt DESC NULLS LAST, v.prd_id DESC NULLS LAST,
+                                       v.prd_cost DESC NULLS LAST) AS rn
+    FROM pairs JOIN silver_products v ON upper(rtrim(v.prd_key, ' ')) = upper(rtrim(pairs.product_number, ' '))
+    WHERE v.prd_start_dt <= pairs.order_date AND (v.prd_end_dt IS NULL OR pairs.order_date <= v.prd_end_dt)
+  ) WHERE rn = 1
+)
+SELECT category, year(l.order_date)::INTEGER AS order_year,
+       coalesce(sum(sales_amount), 0)::BIGINT AS revenue,
+       coalesce(sum(CAST(quantity AS BIGINT) * unit_cost), 0)::BIGINT AS cost_of_goods,
+       (coalesce(sum(sales_amount), 0) - coalesce(sum(CAST(quantity AS BIGINT) * unit_cost), 0))::BIGINT AS gross_margin,
+       count(*) FILTER (WHERE unit_cost IS NULL)::BIGINT AS uncosted_lines
+FROM lines l LEFT JOIN costs c ON c.product_number = l.product_number AND c.order_date = l.order_date
+GROUP BY category, year(l.order_date)
+""")

@@ -32,6 +32,7 @@ CASES = [
     (jobs.customers_without_orders, A.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (jobs.customers_by_country_gender, A.CUSTOMERS_BY_COUNTRY_GENDER_SQL),
     (jobs.orphan_facts, A.ORPHAN_FACTS_SQL),
+    (jobs.gross_margin_by_category_year, A.GROSS_MARGIN_BY_CATEGORY_YEAR_SQL),
 ]
 
 

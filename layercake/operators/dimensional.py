@@ -52,7 +52,11 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], name: str) -> Dat
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    ordered = df.orderBy(*[F.asc_nulls_first(c) for c in order])
+    # A per-row tiebreaker after the order lets the range partitioner split a large group of
+    # identical rows across partitions; their keys are interchangeable.
+    ordered = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(
+        *[F.asc_nulls_first(c) for c in order], "_tie"
+    ).drop("_tie")
     fixed = ordered.checkpoint(eager=True)
     # One row per partition: how many rows each holds (bounded by the partition count).
     sizes = (

@@ -32,3 +32,10 @@ def test_check_prunes_columns_and_pushes_filters(spark, tiny_dir):
     assert "ReadSchema: struct<prd_id:bigint,prd_key:string,prd_cost:int>" in plan
     plan = plan_text(jobs.product_date_order_violations(spark, tiny_dir))
     assert "PushedFilters: [IsNotNull(prd_start_dt), IsNotNull(prd_end_dt)]" in plan
+
+
+def test_newest_record_is_limited_before_the_shuffle(spark, tiny_dir):
+    customers = read_bronze(spark, tiny_dir, ["crm_cust_info"])["crm_cust_info"]
+    plan = plan_text(SV.silver_customers(customers, AS_OF))
+    assert "WindowGroupLimit" in plan
+    assert plan.index("WindowGroupLimit") < plan.rindex("Exchange") or plan.count("WindowGroupLimit") >= 2

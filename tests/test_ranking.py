@@ -54,3 +54,18 @@ def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame(rows, "i int, v bigint")
     got = sorted((r.i, r.rank) for r in top_k_with_ties(df, "v", 4).collect())
     assert got == [(0, 1), (1, 2), (2, 2), (3, 4), (4, 4), (5, 4)]
+
+
+def test_identical_rows_spread_over_partitions(spark):
+    # Made-up data: a third of the rows are copies of one row.
+    rows = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(6)
+    # Keep the sort's partitions as planned; at this size adaptive execution would merge them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed = assign_surrogate_keys(df, ["a", "b"], "k")
+        assert sorted(r.k for r in keyed.select("k").collect()) == list(range(1, 9001))
+        per_partition = keyed.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in per_partition) < 3000

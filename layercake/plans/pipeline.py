@@ -21,6 +21,7 @@ from layercake.plans import audits as AU
 from layercake.plans import gold as G
 from layercake.plans import silver as SV
 from layercake.sources import landed as L
+from layercake.sources.csv import read_extract
 from layercake.sources.store import Warehouse, new_load_id
 
 LANDED_STAGE = "landed_lines"
@@ -81,6 +82,57 @@ def load_bronze(spark: SparkSession, lines: DataFrame, wh: Warehouse, load_id: s
     )
 
 
+def load_bronze_files(spark: SparkSession, files: dict[str, str], wh: Warehouse,
+                      load_id: str | None = None) -> DataFrame:
+    """Load extract files on storage into the bronze tables (full refresh) and the quarantine.
+
+    ``files`` maps each bronze table to a path (file, folder or glob) of its extracts, as
+    :func:`extract_files` finds them. Returns (table_name, rows_loaded, rows_rejected); a table
+    without files loads empty. Nothing is committed unless every table loads.
+    """
+    load_id = load_id or new_load_id()
+    report, versions, rejects = [], {}, []
+    for table, schema in S.BRONZE.items():
+        try:
+            if table in files:
+                judged = read_extract(spark, files[table], schema)
+                rows = judged.where(F.col("reason").isNull()).select(
+                    *[L.typed_value(F.col("fields"), i, f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+                )
+                refused = judged.where(F.col("reason").isNotNull()).select(
+                    "file_name", F.lit(None).cast("bigint").alias("line_no"), "line", "reason"
+                )
+            else:
+                rows = spark.createDataFrame([], schema)
+                refused = None
+            path, loaded = wh.write_counted("bronze", table, rows, load_id)
+        except Exception as err:
+            raise LoadError("load_bronze_files", table, report, err) from err
+        rejected = 0
+        if refused is not None:
+            rejected_path, rejected = wh.write_counted("staging", f"rejects_{table}", refused, load_id)
+            rejects.append(spark.read.parquet(rejected_path))
+        versions[table] = (path, loaded)
+        report.append((table, loaded, rejected))
+    quarantine = spark.createDataFrame([], "file_name string, line_no bigint, line string, reason string")
+    for part in rejects:
+        quarantine = quarantine.unionByName(part)
+    versions[QUARANTINE] = wh.write_counted("bronze", QUARANTINE, quarantine, load_id)
+    wh.commit("bronze", versions, load_id)
+    return spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_rejected bigint")
+
+
+def extract_files(folder: str, names: list[str]) -> dict[str, str]:
+    """Bronze table -> file path for extract file names found in ``folder`` (matched by base
+    name without regard to case, as landed files are)."""
+    found = {}
+    for name in names:
+        base = name.rsplit("/", 1)[-1].rsplit(".", 1)[0].lower()
+        if base in S.FILE_TABLES:
+            found[S.FILE_TABLES[base]] = f"{folder.rstrip('/')}/{name}"
+    return found
+
+
 def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
                 bronze: dict[str, DataFrame] | None = None, load_id: str | None = None) -> DataFrame:
     """Refresh the six silver tables from bronze, all stamped with ``as_of``, in one commit.

@@ -112,3 +112,20 @@ def test_audit_layer_over_stored_tables(spark, tiny_dir):
         assert report.count() > 0
     gold = {r.check_name: r.violations for r in PL.audit_layer(spark, wh, "gold", AS_OF).collect()}
     assert gold["duplicate_customer_key"] == 0 and gold["duplicate_product_key"] == 0
+
+
+def test_bronze_load_from_extract_files(spark):
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    # Made-up extract files, one of them with a bad line.
+    with open(os.path.join(folder, "LOC_A101.csv"), "w", newline="") as f:
+        f.write("CID,CNTRY\r\nAW-00011000,Australia\r\nAW-00011001,US\r\n")
+    with open(os.path.join(folder, "cust_az12.csv"), "w", newline="") as f:
+        f.write("CID,BDATE,GEN\r\nNASAW00011000,1971-10-06,Male\r\nAW00011001,1976-13-10,F\r\n")
+    wh = _warehouse(spark)
+    files = PL.extract_files(folder, sorted(os.listdir(folder)))
+    assert set(files) == {"erp_loc_a101", "erp_cust_az12"}
+    report = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in PL.load_bronze_files(spark, files, wh).collect()}
+    assert report["erp_loc_a101"] == (2, 0)
+    assert report["erp_cust_az12"] == (1, 1)
+    assert report["crm_sales_details"] == (0, 0)
+    assert [r.reason for r in wh.table("bronze", PL.QUARANTINE).collect()] == ["bad_value"]

@@ -35,7 +35,7 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         .csv(path)
     )
     text = L.line_text(F.col("line"))
-    kinds = F.array(*[F.lit(L._kind(f.dataType)) for f in schema.fields])
+    kinds = F.array(*[F.lit(L.column_kind(f.dataType)) for f in schema.fields])
     judged = lines.where(text != F.lit("")).select(
         F.col("_metadata.file_path").alias("file_name"), "line", F.split(text, ",", -1).alias("fields")
     )

@@ -17,6 +17,7 @@ from layercake import functions as fx
 from layercake.operators.joins import broadcast_if_small
 from layercake.operators.ranking import rank_desc, top_k_with_ties
 from layercake.plans.gold import STAR_CTES_SQL, Star
+from layercake.session import materialize
 
 
 def _sum0(c: str) -> Column:
@@ -67,7 +68,8 @@ def top_customers_by_revenue(star: Star, k: int = 10) -> DataFrame:
     totals = star.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         _sum0("sales_amount").alias("total_sales")
     ).join(dims.select("customer_key"), "customer_key", "left_semi")
-    top = top_k_with_ties(totals, "total_sales", k, "rank")
+    # Read twice (threshold, then rows above it): aggregate the fact once, keep one row per customer.
+    top = top_k_with_ties(materialize(totals), "total_sales", k, "rank")
     return top.join(dims, "customer_key").select(
         "customer_key", "customer_id", "first_name", "last_name", "country", "total_sales", "rank"
     )
@@ -84,7 +86,9 @@ def product_performance(star: Star) -> DataFrame:
     per_product = totals.join(dims, "product_key").select(
         "product_key", "product_number", "category", "total_sales", "quantity", "orders"
     )
-    return rank_desc(per_product, "total_sales", ["category"], "category_rank")
+    # The ranking reads its input in several branches: aggregate the fact once, keep one row
+    # per product.
+    return rank_desc(materialize(per_product), "total_sales", ["category"], "category_rank")
 
 
 def customer_order_summary(star: Star, as_of: dt.datetime) -> DataFrame:

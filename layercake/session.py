@@ -48,3 +48,10 @@ def warehouse_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/layercake"
+
+
+def materialize(df):
+    """Evaluate ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    checkpoint folder, so plans that read it several times do not recompute its inputs."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

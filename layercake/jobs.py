@@ -172,6 +172,10 @@ def gross_margin_by_category_year(spark: SparkSession, source_dir: str) -> DataF
     return A.gross_margin_by_category_year(star_, silver["crm_prd_info"])
 
 
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.repeat_purchase_rate(star(spark, source_dir))
+
+
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.orphan_facts(star(spark, source_dir))
 

@@ -257,6 +257,29 @@ def gross_margin_by_category_year(star: Star, product_versions: DataFrame) -> Da
     )
 
 
+def repeat_purchase_rate(star: Star, within_days: int = 90) -> DataFrame:
+    """Per month of customers' first order: how many customers ordered again, on a later day,
+    within ``within_days`` days of their first order date.
+
+    Works on distinct (customer, order date) pairs, so a customer contributes at most one row
+    per calendar day however many lines it orders; the window per customer spans those days.
+    Fact rows with a NULL customer key or order date are left out.
+    """
+    days = star.fact_sales.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull()).select(
+        "customer_key", "order_date"
+    ).distinct()
+    w = Window.partitionBy("customer_key").orderBy("order_date")
+    firsts = days.withColumn("_n", F.row_number().over(w)).where("_n <= 2").groupBy("customer_key").agg(
+        F.min("order_date").alias("first_order"),
+        F.max(F.when(F.col("_n") == 2, F.col("order_date"))).alias("second_order"),
+    )
+    repeat = F.col("second_order").isNotNull() & (F.datediff("second_order", "first_order") <= within_days)
+    return firsts.groupBy(fx.month_start("first_order").alias("first_order_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(repeat).alias("repeat_customers"),
+    ).withColumn("repeat_rate", (F.col("repeat_customers") / F.col("customers")).cast("double"))
+
+
 # Expected-result SQL (DuckDB dialect) over the bronze tables as views; the star is built by the
 # common table expressions of ``STAR_CTES_SQL``.
 def _star_sql(body: str) -> str:
@@ -392,3 +415,21 @@ SELECT category, year(l.order_date)::INTEGER AS order_year,
 FROM lines l LEFT JOIN costs c ON c.product_number = l.product_number AND c.order_date = l.order_date
 GROUP BY category, year(l.order_date)
 """)
+
+REPEAT_PURCHASE_RATE_SQL = _star_sql("""
+, days AS (
+  SELECT DISTINCT customer_key, order_date FROM fact_sales
+  WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
+), firsts AS (
+  SELECT customer_key, min(order_date) AS first_order,
+         min(order_date) FILTER (WHERE rn = 2) AS second_order
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY order_date) AS rn FROM days)
+  GROUP BY customer_key
+)
+SELECT date_trunc('month', first_order)::DATE AS first_order_month, count(*)::BIGINT AS customers,
+       count(*) FILTER (WHERE second_order IS NOT NULL AND second_order - first_order <= 90)::BIGINT
+         AS repeat_customers,
+       (count(*) FILTER (WHERE second_order IS NOT NULL AND second_order - first_order <= 90))::DOUBLE
+         / count(*) AS repeat_rate
+FROM firsts GROUP BY 1
+""")

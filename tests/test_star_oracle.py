@@ -33,6 +33,7 @@ CASES = [
     (jobs.customers_by_country_gender, A.CUSTOMERS_BY_COUNTRY_GENDER_SQL),
     (jobs.orphan_facts, A.ORPHAN_FACTS_SQL),
     (jobs.gross_margin_by_category_year, A.GROSS_MARGIN_BY_CATEGORY_YEAR_SQL),
+    (jobs.repeat_purchase_rate, A.REPEAT_PURCHASE_RATE_SQL),
 ]
 
 

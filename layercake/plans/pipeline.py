@@ -82,11 +82,11 @@ def load_bronze(spark: SparkSession, lines: DataFrame, wh: Warehouse, load_id: s
     )
 
 
-def load_bronze_files(spark: SparkSession, files: dict[str, str], wh: Warehouse,
+def load_bronze_files(spark: SparkSession, files: dict[str, str | list[str]], wh: Warehouse,
                       load_id: str | None = None) -> DataFrame:
     """Load extract files on storage into the bronze tables (full refresh) and the quarantine.
 
-    ``files`` maps each bronze table to a path (file, folder or glob) of its extracts, as
+    ``files`` maps each bronze table to the paths (files, folders or globs) of its extracts, as
     :func:`extract_files` finds them. Returns (table_name, rows_loaded, rows_rejected); a table
     without files loads empty. Nothing is committed unless every table loads.
     """

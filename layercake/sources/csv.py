@@ -19,8 +19,9 @@ from layercake.sources import landed as L
 WHOLE_LINE = "\u0001"  # reader separator: never present in an extract, so a line stays whole
 
 
-def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Judged data lines of the extract files at ``path`` for a table of ``schema``.
+def read_extract(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Judged data lines of the extract files at ``path`` (one path or several) for a table
+    of ``schema``.
 
     Output: file_name, line, fields (array of text), reason (NULL when accepted).
     """
@@ -32,7 +33,7 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         .option("escape", "\u0000")
         .option("nullValue", "\u0000\u0000")
         .option("mode", "PERMISSIVE")
-        .csv(path)
+        .csv([path] if isinstance(path, str) else list(path))
     )
     text = L.line_text(F.col("line"))
     kinds = F.array(*[F.lit(L.column_kind(f.dataType)) for f in schema.fields])
@@ -42,7 +43,7 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return judged.withColumn("reason", L.refusal(F.col("fields"), kinds))
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+def ingest_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Typed accepted rows, and refused lines (file_name, line, reason), of the files at ``path``."""
     judged = read_extract(spark, path, schema)
     rows = judged.where(F.col("reason").isNull()).select(

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from layercake.operators import profile as P
+from layercake.operators.joins import spread_small_input
 from layercake.plans import analytics as A
 from layercake.plans import audits as AU
 from layercake.plans import checks as C
@@ -291,7 +292,8 @@ def overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.profile_tables(read_bronze(spark, source_dir))
+    # Every cell is unpivoted: spread single-task scans so all cores share that work.
+    return P.profile_tables({t: spread_small_input(df) for t, df in read_bronze(spark, source_dir).items()})
 
 
 # -- checks on silver and on the assembled star -----------------------------------------------

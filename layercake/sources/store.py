@@ -1,11 +1,11 @@
 """A versioned Parquet table store with an append-only commit log per layer.
 
-Every write goes to a fresh directory, and nothing is ever overwritten or deleted. A layer's
-current state is the newest complete commit record, one small JSON file naming the directory
-of every table in the layer. Replacing several tables together (the gold star) is one commit,
-so a reader that resolves tables through :meth:`Warehouse.snapshot` never sees a mix of loads,
-and a load that stops before its commit leaves the previous tables readable and current.
-A rerun simply writes new directories and a new commit.
+Every write goes to a fresh directory, and nothing is ever overwritten or deleted. A table's
+current version is named by the newest complete commit record that mentions it; a record is
+one small JSON file written after its tables. Replacing several tables together (the gold
+star) is one commit, so a reader that resolves tables through :meth:`Warehouse.snapshot`
+never sees a mix of loads, and a load that stops before its commit leaves the previous
+tables readable and current. A rerun simply writes new directories and a new commit.
 
 Old versions stay on storage; their retention is the storage lifecycle's business.
 """
@@ -20,7 +20,6 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
@@ -72,12 +71,11 @@ class Warehouse:
     def commit(self, layer: str, versions: Mapping[str, tuple[str, int]], load_id: str) -> None:
         """Make the given ``table -> (path, rows)`` versions current, all at once.
 
-        Tables of the layer not named keep their current version.
+        The record names only these tables; the others keep their current version. Nothing
+        is read first, so committers of different tables never undo each other.
         """
-        merged = dict(self.versions(layer))
-        merged.update(versions)
         now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        rows = [(load_id, name, path, int(n), now) for name, (path, n) in sorted(merged.items())]
+        rows = [(load_id, name, path, int(n), now) for name, (path, n) in sorted(versions.items())]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self._commit_dir(layer)}/{load_id}")
 
@@ -91,14 +89,18 @@ class Warehouse:
 
     # -- reading ---------------------------------------------------------------------------
     def versions(self, layer: str) -> dict[str, tuple[str, int]]:
-        """``table -> (path, rows)`` of the newest complete commit of the layer."""
+        """``table -> (path, rows)``: each table's version in the newest commit naming it.
+
+        Tables committed together (a published star) share their newest commit, so they are
+        always read from the same load.
+        """
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commit_dir(layer)}/*")
         except AnalysisException:
             return {}
-        latest = log.agg(F.max("commit_id").alias("m"))
-        current = log.join(latest, log.commit_id == latest.m).select("table_name", "path", "rows")
-        return {r.table_name: (r.path, r.rows) for r in current.collect()}
+        # One row per table of the layer comes back.
+        current = log.groupBy("table_name").agg(F.max_by(F.struct("path", "rows"), "commit_id").alias("v"))
+        return {r.table_name: (r.v.path, r.v.rows) for r in current.collect()}
 
     def snapshot(self, layer: str) -> dict[str, DataFrame]:
         """Every current table of a layer, all from the same commit."""

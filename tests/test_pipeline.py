@@ -129,3 +129,12 @@ def test_bronze_load_from_extract_files(spark):
     assert report["erp_cust_az12"] == (1, 1)
     assert report["crm_sales_details"] == (0, 0)
     assert [r.reason for r in wh.table("bronze", PL.QUARANTINE).collect()] == ["bad_value"]
+
+
+def test_commits_of_different_tables_keep_each_other(spark):
+    wh = _warehouse(spark)
+    one = spark.createDataFrame([(1,)], "x int")
+    wh.full_refresh("gold", "a", one)
+    wh.full_refresh("gold", "b", one.union(one))
+    wh.full_refresh("gold", "a", one.union(one).union(one))
+    assert {t: n for t, (_, n) in wh.versions("gold").items()} == {"a": 3, "b": 2}

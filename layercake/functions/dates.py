@@ -42,8 +42,11 @@ def as_of_date(as_of: dt.datetime | dt.date) -> Column:
 
 
 def load_stamp(as_of: dt.datetime) -> Column:
-    """The load time as a zone-less timestamp literal (one per run)."""
-    return F.lit(as_of).cast("timestamp_ntz")
+    """The load time as a zone-less timestamp literal (one per run).
+
+    Built from its text, so the session's time zone cannot shift it.
+    """
+    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def null_future_dates(c: str | Column, as_of: dt.datetime | dt.date) -> Column:

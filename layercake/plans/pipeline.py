@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake import schemas as S
+from layercake.functions.dates import load_stamp
 from layercake.operators.cleanse import conform_schema
 from layercake.operators.joins import spread_small_input
 from layercake.plans import audits as AU
@@ -213,9 +214,7 @@ def merge_customers(current: DataFrame, bronze_customers: DataFrame, delivery: D
     touched = delivery.where(F.col("cst_id").isNotNull()).select("cst_id").distinct()
     candidates = bronze_customers.join(touched, "cst_id", "left_semi").unionByName(delivery)
     refreshed = SV.silver_customers(candidates, as_of)
-    kept = current.join(touched, "cst_id", "left_anti").withColumn(
-        "dwh_create_date", F.lit(as_of).cast("timestamp_ntz")
-    )
+    kept = current.join(touched, "cst_id", "left_anti").withColumn("dwh_create_date", load_stamp(as_of))
     return kept.unionByName(refreshed)
 
 

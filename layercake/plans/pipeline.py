@@ -247,3 +247,45 @@ def audit_layer(spark: SparkSession, wh: Warehouse, layer: str, as_of: dt.dateti
         star = G.Star(tables["dim_customers"], tables["dim_products"], tables["fact_sales"])
         return AU.audit_gold(star).select(F.lit("star").alias("table_name"), "check_name", "violations")
     raise ValueError(f"unknown layer {layer!r}")
+
+
+# Expected-result SQL (DuckDB dialect) over the bronze tables as views, for a load time of
+# 2025-01-01 00:00:00.
+_SILVER_COUNTS_SQL = """
+SELECT 'crm_cust_info' AS table_name, count(DISTINCT cst_id)::BIGINT AS rows_written FROM crm_cust_info
+UNION ALL SELECT 'crm_prd_info', count(*)::BIGINT FROM crm_prd_info
+UNION ALL SELECT 'crm_sales_details', count(*)::BIGINT FROM crm_sales_details
+UNION ALL SELECT 'erp_cust_az12', count(*)::BIGINT FROM erp_cust_az12
+UNION ALL SELECT 'erp_loc_a101', count(*)::BIGINT FROM erp_loc_a101
+UNION ALL SELECT 'erp_px_cat_g1v2', count(*)::BIGINT FROM erp_px_cat_g1v2
+"""
+
+LOAD_SILVER_SQL = _SILVER_COUNTS_SQL
+
+_GOLD_COUNTS_SQL = """
+SELECT 'dim_customers' AS relation, count(*)::BIGINT AS rows FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*)::BIGINT FROM dim_products
+UNION ALL SELECT 'fact_sales', count(*)::BIGINT FROM fact_sales
+"""
+
+PUBLISH_GOLD_SQL = f"WITH {G.STAR_CTES_SQL} {_GOLD_COUNTS_SQL}"
+
+REFRESH_WAREHOUSE_SQL = f"""
+WITH {L.DELIVERY_BRONZE_CTES_SQL},
+{G.STAR_CTES_SQL}
+SELECT 'bronze' AS layer, t AS table_name, n AS rows FROM (
+  SELECT 'crm_cust_info' AS t, count(*)::BIGINT AS n FROM crm_cust_info
+  UNION ALL SELECT 'crm_prd_info', count(*)::BIGINT FROM crm_prd_info
+  UNION ALL SELECT 'crm_sales_details', count(*)::BIGINT FROM crm_sales_details
+  UNION ALL SELECT 'erp_cust_az12', count(*)::BIGINT FROM erp_cust_az12
+  UNION ALL SELECT 'erp_loc_a101', count(*)::BIGINT FROM erp_loc_a101
+  UNION ALL SELECT 'erp_px_cat_g1v2', count(*)::BIGINT FROM erp_px_cat_g1v2)
+UNION ALL SELECT 'silver', table_name, rows_written FROM ({_SILVER_COUNTS_SQL})
+UNION ALL SELECT 'gold', relation, rows FROM ({_GOLD_COUNTS_SQL})
+"""
+
+UPSERT_CUSTOMERS_SQL = f"""
+WITH {L.DELIVERY_BRONZE_CTES_SQL.replace("crm_cust_info AS (", "delivered_customers AS (", 1)},
+all_customers AS (SELECT * FROM crm_cust_info UNION ALL SELECT * FROM delivered_customers)
+{SV.SILVER_CUSTOMERS_SQL.replace("FROM crm_cust_info WHERE", "FROM all_customers WHERE")}
+"""

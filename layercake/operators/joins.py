@@ -26,7 +26,9 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     the cleansing and the write that follow use every core. A scan of many files already
     has enough partitions and is returned unchanged, so no shuffle is added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a remote session exposes no partition count: leave the plan as it is
+    return df.repartition(target) if partitions < target else df

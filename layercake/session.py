@@ -24,7 +24,11 @@ RECOMMENDED_CONF = {
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; it must be set by the cluster or caller."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session: the server's own checkpoint folder applies.
+        return spark.conf.get("spark.checkpoint.dir", "")
     current = sc.getCheckpointDir()
     if current:
         return current

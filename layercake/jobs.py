@@ -93,6 +93,16 @@ def star(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None)
     return G.Star(dc, dp, G.fact_sales(silver["crm_sales_details"], dc, dp))
 
 
+def published_star(spark: SparkSession) -> G.Star:
+    """The star last published by ``publish_gold``/``refresh_warehouse`` (one load).
+
+    Reports in production read this, so dimensions are numbered once per load rather than
+    once per query: ``A.sales_by_country_category(jobs.published_star(spark))``.
+    """
+    gold = warehouse(spark).snapshot("gold")
+    return G.Star(gold["dim_customers"], gold["dim_products"], gold["fact_sales"])
+
+
 def _stored_dimension(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Store a numbered dimension for reuse within the load and return the stored copy."""
     path = warehouse(spark).write("gold", name, df, new_load_id())

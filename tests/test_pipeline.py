@@ -26,7 +26,7 @@ def _warehouse(spark):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_bronze_load_is_repeatable(spark, tiny_dir):
@@ -138,3 +138,15 @@ def test_commits_of_different_tables_keep_each_other(spark):
     wh.full_refresh("gold", "b", one.union(one))
     wh.full_refresh("gold", "a", one.union(one).union(one))
     assert {t: n for t, (_, n) in wh.versions("gold").items()} == {"a": 3, "b": 2}
+
+
+def test_reports_run_on_the_published_star(spark, tiny_dir):
+    from layercake.plans import analytics as A
+    from layercake.session import warehouse_root
+
+    wh = Warehouse(spark, warehouse_root(spark))
+    PL.load_silver(spark, wh, AS_OF, read_bronze(spark, tiny_dir))
+    PL.publish_gold(spark, wh)
+    published = A.sales_by_country_category(jobs.published_star(spark))
+    rebuilt = jobs.sales_by_country_category(spark, tiny_dir)
+    assert _rows(published) == _rows(rebuilt)

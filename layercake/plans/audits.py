@@ -173,3 +173,94 @@ UNION ALL SELECT 'orphan_product',
        (SELECT count(*) FROM fact_sales f
         WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_key = f.product_key))::BIGINT
 """
+
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))::BIGINT"
+
+
+def _rule(table: str, check: str, condition: str, source: str | None = None) -> str:
+    return (f"SELECT '{table}' AS table_name, '{check}' AS check_name, "
+            f"(count(*) FILTER (WHERE {condition}))::BIGINT AS violations FROM {source or table}")
+
+
+def _counted(table: str, check: str, sql: str) -> str:
+    return f"SELECT '{table}' AS table_name, '{check}' AS check_name, {_count(sql)} AS violations"
+
+
+def _outside_sql(col: str, codes: list[str]) -> str:
+    listed = ", ".join(f"'{c}'" for c in codes)
+    return f"({col} IS NOT NULL AND upper(trim({col}, ' ')) NOT IN ({listed}))"
+
+
+def _invalid_date_sql(col: str) -> str:
+    return (f"coalesce({col} <= 0 OR length(CAST({col} AS VARCHAR)) <> 8 OR {col} > 20500101 "
+            f"OR {col} < 19000101, false)")
+
+
+def _untrimmed(*cols: str) -> str:
+    return "(" + " OR ".join(f"coalesce({c} <> trim({c}, ' '), false)" for c in cols) + ")"
+
+
+_ORDERED_LATE = "(coalesce(sls_order_dt > sls_ship_dt, false) OR coalesce(sls_order_dt > sls_due_dt, false))"
+_BREAKS = """(sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0
+  OR sls_quantity <= 0 OR sls_price <= 0
+  OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * sls_price)"""
+_OUT_OF_RANGE = "bdate < DATE '1924-01-01' OR bdate > DATE '2025-01-01'"
+
+_OVERLONG_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name FROM {table} CROSS JOIN (VALUES {', '.join(f'({i})' for i in range(len(texts)))}) "
+    f"AS cell(i) WHERE " + " OR ".join(f"(i = {i} AND coalesce(length({c}) > {S.TEXT_LIMIT}, false))"
+                                        for i, c in enumerate(texts))
+    for table, texts in (
+        (t, [f.name for f in schema.fields if f.dataType.typeName() == "string"]) for t, schema in S.BRONZE.items()
+    )
+)
+
+# Expected-result SQL (DuckDB dialect) for the two audit suites, over the bronze tables as
+# views and a load time of 2025-01-01.
+AUDIT_BRONZE_SQL = "\nUNION ALL ".join([
+    _rule("crm_cust_info", "untrimmed_names", _untrimmed("cst_firstname", "cst_lastname")),
+    _rule("crm_cust_info", "unknown_marital_status", _outside_sql("cst_marital_status", list(S.MARITAL_STATUS_CODES))),
+    _rule("crm_cust_info", "unknown_gender", _outside_sql("cst_gndr", list(S.CRM_GENDER_CODES))),
+    _counted("crm_cust_info", "id_violations", C.CUSTOMER_ID_VIOLATIONS_SQL),
+    _rule("crm_prd_info", "negative_or_null_cost", "prd_cost IS NULL OR prd_cost < 0"),
+    _rule("crm_prd_info", "end_before_start", "coalesce(prd_end_dt < prd_start_dt, false)"),
+    _rule("crm_prd_info", "unknown_product_line", _outside_sql("prd_line", list(S.PRODUCT_LINE_CODES))),
+    _counted("crm_prd_info", "id_violations", C.PRODUCT_ID_VIOLATIONS_SQL),
+    _counted("crm_prd_info", "without_category", C.PRODUCTS_WITHOUT_CATEGORY_SQL),
+    _counted("crm_prd_info", "never_sold", C.PRODUCTS_NEVER_SOLD_SQL),
+    _rule("crm_sales_details", "untrimmed_keys", _untrimmed("sls_ord_num", "sls_prd_key")),
+    _rule("crm_sales_details", "invalid_dates", " OR ".join(
+        _invalid_date_sql(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"))),
+    _rule("crm_sales_details", "ordered_after_shipped_or_due", _ORDERED_LATE),
+    _rule("crm_sales_details", "breaks_amount_rule", _BREAKS),
+    _counted("crm_sales_details", "unknown_product", C.SALES_UNKNOWN_PRODUCTS_SQL),
+    _counted("crm_sales_details", "unknown_customer", C.SALES_UNKNOWN_CUSTOMERS_SQL),
+    _rule("erp_cust_az12", "birthdate_out_of_range", _OUT_OF_RANGE),
+    _rule("erp_cust_az12", "unknown_gender", _outside_sql("gen", list(S.ERP_GENDER_CODES))),
+    _rule("erp_loc_a101", "blank_country", "cntry IS NULL OR trim(cntry, ' ') = ''"),
+    _rule("erp_px_cat_g1v2", "untrimmed_values", _untrimmed("cat", "subcat", "maintenance")),
+    f"SELECT table_name, 'overlong_values', count(*)::BIGINT FROM ({_OVERLONG_CELLS_SQL}) GROUP BY table_name",
+])
+
+AUDIT_SILVER_SQL = f"WITH {STAR_CTES_SQL} " + "\nUNION ALL ".join([
+    _counted("crm_cust_info", "id_violations",
+             "SELECT cst_id FROM silver_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"),
+    _rule("crm_cust_info", "untrimmed_names", _untrimmed("cst_firstname", "cst_lastname"), "silver_customers"),
+    _rule("crm_prd_info", "negative_or_null_cost", "prd_cost IS NULL OR prd_cost < 0", "silver_products"),
+    _rule("crm_prd_info", "end_before_start", "coalesce(prd_end_dt < prd_start_dt, false)", "silver_products"),
+    _counted("crm_prd_info", "id_violations",
+             "SELECT prd_id FROM silver_products GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL"),
+    _rule("crm_sales_details", "ordered_after_shipped_or_due", _ORDERED_LATE, "silver_sales"),
+    _rule("crm_sales_details", "breaks_amount_rule", _BREAKS, "silver_sales"),
+    _counted("crm_sales_details", "distinct_bad_triples",
+             f"SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales WHERE {_BREAKS}"),
+    _rule("erp_cust_az12", "birthdate_out_of_range", _OUT_OF_RANGE, "silver_demographics"),
+    _rule("erp_loc_a101", "blank_country", "cntry = 'n/a'", "silver_locations"),
+    _counted("crm_cust_info", "join_fanout",
+             "SELECT customer_id FROM assembled_customers GROUP BY customer_id HAVING count(*) >= 2"),
+    _counted("crm_prd_info", "join_fanout",
+             "SELECT product_id FROM assembled_products GROUP BY product_id HAVING count(*) >= 2"),
+])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layercake import schemas as S
 from layercake.schemas import TEXT_LIMIT
 
 # Size of the distinct-count sketch (2^14 buckets): relative standard error about 0.8%, so an
@@ -84,3 +85,13 @@ def overlong_values(df: DataFrame, table_name: str, limit: int = TEXT_LIMIT) ->
 
 def overlong_in_tables(tables: Mapping[str, DataFrame], limit: int = TEXT_LIMIT) -> DataFrame:
     return reduce(DataFrame.unionByName, [overlong_values(df, name, limit) for name, df in tables.items()])
+
+
+# Expected-result SQL (DuckDB dialect) of ``overlong_in_tables`` over the bronze tables as views.
+OVERLONG_VALUES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, {f.name} AS value, "
+    f"CAST(length({f.name}) AS INTEGER) AS length FROM {table} WHERE length({f.name}) > {TEXT_LIMIT}"
+    for table, schema in S.BRONZE.items()
+    for f in schema.fields
+    if isinstance(f.dataType, T.StringType)
+)

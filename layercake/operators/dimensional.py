@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layercake.session import checkpoint_dir
+from layercake.session import checkpoint_dir, materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str, tiebreak: Sequence[str]) -> DataFrame:
@@ -42,6 +42,36 @@ def derive_validity(
     return df.withColumn(end, F.date_sub(F.lead(start).over(w), 1))
 
 
+def derive_validity_split(
+    df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str], end: str
+) -> DataFrame:
+    """:func:`derive_validity` without gathering a whole key into one task.
+
+    Within a key, a row that is not the last of its start date is followed by a row with
+    the same start, so it ends the day before its own start; the last row of a start date
+    ends the day before the key's next distinct start. The last row per (key, start) is
+    found by an aggregate over stable row ids (ordered by ``tiebreak``, NULL first), and the
+    next start by a window over the key's distinct start dates, a set bounded by the
+    calendar; both are joined back by (key, start). Use it when one key may hold a large
+    share of all versions. Rows equal in every ``tiebreak`` column are interchangeable.
+    """
+    rid = "_rid"
+    rows = materialize(df.withColumn(rid, F.monotonically_increasing_id()))
+    group = [*keys, start]
+    g = {c: f"_g_{c}" for c in group}
+    # One row per (key, start): its last row by the version order (partial aggregation).
+    last = rows.groupBy(*[F.col(c).alias(g[c]) for c in group]).agg(
+        F.max_by(F.col(rid), F.struct(*[F.col(c) for c in tiebreak], F.col(rid))).alias("_last")
+    )
+    following = Window.partitionBy(*[g[c] for c in keys]).orderBy(F.asc_nulls_first(g[start]))
+    info = last.withColumn("_next", F.lead(g[start]).over(following))
+    joined = rows.join(info, [rows[c].eqNullSafe(info[g[c]]) for c in group], "left")
+    ended = F.when(F.col(rid) == F.col("_last"), F.date_sub(F.col("_next"), 1)).otherwise(
+        F.date_sub(rows[start], 1)
+    )
+    return joined.select(*[rows[c] for c in df.columns], ended.alias(end))
+
+
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows 1..N without gaps in ascending ``order`` (NULL first); ``name`` is
     prepended as a BIGINT column.

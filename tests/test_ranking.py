@@ -69,3 +69,35 @@ def test_identical_rows_spread_over_partitions(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(r["count"] for r in per_partition) < 3000
+
+
+def test_split_validity_rebuild_matches_window(spark):
+    import datetime as dt
+
+    from layercake.operators.dimensional import derive_validity, derive_validity_split
+
+    rnd = random.Random(11)
+    # Made-up versions: few keys (one dominant), few start dates, NULLs and exact copies.
+    rows = []
+    for i in range(1500):
+        key = rnd.choice(["HOT"] * 6 + ["A", "B", None])
+        start = rnd.choice([None, dt.date(2020, 1, 1), dt.date(2020, 1, 1), dt.date(2021, 6, 1), dt.date(2022, 3, 5)])
+        rows.append((key, start, rnd.choice([None, 1, 2, 3]), rnd.choice(["x", "y", None])))
+    rows += rows[:200]
+    df = spark.createDataFrame(rows, "k string, s date, id int, nm string").repartition(5)
+    expected = derive_validity(df, ["k"], "s", ["id", "nm"], "e")
+    got = derive_validity_split(df, ["k"], "s", ["id", "nm"], "e")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_split_validity_rebuild_on_products(spark, tiny_dir):
+    import os
+
+    from layercake.operators.dimensional import derive_validity, derive_validity_split
+    from layercake.plans.silver import VERSION_TIEBREAK
+
+    for folder in (tiny_dir, os.path.join(os.path.dirname(tiny_dir), "odd")):
+        products = spark.read.parquet(os.path.join(folder, "crm_prd_info.parquet"))
+        a = derive_validity(products, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "e")
+        b = derive_validity_split(products, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "e")
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)

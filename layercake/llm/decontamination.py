@@ -17,7 +17,8 @@ def words(text: Column) -> Column:
 
 def _gram_hashes(tokens: Column, k: int) -> Column:
     """The hash of the k words from each position on."""
-    return F.transform(F.sequence(F.lit(1), F.size(tokens) - (k - 1)), lambda i: F.xxhash64(F.slice(tokens, i, k)))
+    return let(F.transform(tokens, lambda t: F.xxhash64(t)), lambda h: F.transform(
+        F.sequence(F.lit(0), F.size(h) - k), lambda i: F.xxhash64(*[h[i + n] for n in range(k)])))
 
 
 def _anchor_offset(hashes: Column, start: Column, width: int) -> Column:
@@ -75,16 +76,23 @@ def _shared_windows(docs: DataFrame, items: DataFrame, length: int, window: int)
             d["hashes"][i - 1 + _anchor_offset(d["hashes"], i, width)].alias("hash"))))).alias("w")).select("item", "w.*").distinct())
     anchors = store(asked.select("hash").distinct())
 
-    # The groups that documents pick, with the words of every window that can hold the group.
+    # First only which documents pick one of the items' groups at all.
+    long_enough = lambda body: lambda w: F.when(F.size(w) >= length, body(w))
+    smallest = lambda h: F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.size(h) - width), lambda i: F.least(*[h[i + n] for n in range(width)]) if width > 1 else h[i]))
+    picks = docs.select("key", "same", F.explode(let(words(F.col("text")), long_enough(lambda w: let(_gram_hashes(w, k), smallest)))).alias("hash"))
+    suspects = store(picks.join(anchors, "hash", "left_semi").select("key", "same").distinct()).withColumnsRenamed({"key": "k", "same": "s"})
+
+    # Then, in those, where the groups lie, with the words of every window that can hold them.
     def picked(d: Column) -> Column:
         positions = F.array_distinct(F.transform(
             F.sequence(F.lit(1), F.size(d["words"]) - (length - 1)), lambda i: i + _anchor_offset(d["hashes"], i, width)))
         return F.transform(positions, lambda p: let(F.greatest(p - (width - 1), F.lit(1)), lambda first: F.struct(
             p.alias("at"), first.alias("first"), d["hashes"][p - 1].alias("hash"), F.slice(d["words"], first, p - first + length).alias("near"))))
 
-    tokens = docs.select("key", "same", words(F.col("text")).alias("words")).where(F.size("words") >= length)
-    groups = tokens.select("key", "same", F.explode(let(F.col("words"), lambda w: let(
-        F.struct(w.alias("words"), _gram_hashes(w, k).alias("hashes")), picked))).alias("g")).select("key", "same", "g.*")
+    groups = docs.join(suspects, F.col("key").eqNullSafe(F.col("k")) & (F.col("same") == F.col("s")), "left_semi").select(
+        "key", "same", F.explode(let(words(F.col("text")), long_enough(lambda w: let(
+            F.struct(w.alias("words"), _gram_hashes(w, k).alias("hashes")), picked)))).alias("g")).select("key", "same", "g.*")
     candidates = groups.join(anchors, "hash", "left_semi").join(asked, "hash")
     start = F.col("at") - F.col("offset")
     inside = F.when(start >= F.col("first"), F.slice("near", F.greatest(start - F.col("first") + 1, F.lit(1)), length))

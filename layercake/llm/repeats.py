@@ -11,11 +11,11 @@ A *unit* says what the symbols are: words (:class:`Words`) or bytes (:class:`Byt
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,39 +27,62 @@ PART_BYTES = 4_000_000
 CHUNK = 400_000
 
 
+@dataclass
+class Symbols:
+    """Bytes of some texts end to end, where each symbol starts and stops in them, and the number of
+    symbols of each text."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    sizes: np.ndarray
+
+
 class Words:
     """Runs of characters other than ASCII white space."""
 
     run = 4  # symbols in an anchor
+    between = b" "
+
+    @staticmethod
+    def split(texts: pa.Array) -> Symbols:
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        joined = pc.ascii_trim(pc.binary_join(words, pa.scalar(" ", pa.large_string())), " ")
+        filled = pc.greater(pc.binary_length(joined), 0)
+        data = np.frombuffer(b"".join(t + b" " for t in joined.filter(filled).cast(pa.large_binary()).to_pylist()), np.uint8)
+        stops = np.flatnonzero(data == 32)
+        sizes = np.where(filled, pc.count_substring(joined, " ").to_numpy() + 1, 0)
+        return Symbols(data, np.concatenate([[0], stops + 1])[: len(stops)], stops, sizes)
 
     @staticmethod
-    def split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Bytes of all texts, then per symbol where it starts, where it stops and its code, and the
-        number of symbols of each text."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-        flat, owner = pc.list_flatten(split), pc.list_parent_indices(split)
-        filled = pc.not_equal(flat, "")
-        flat, owner = flat.filter(filled).cast(pa.large_binary()), owner.filter(filled).to_numpy()
-        coded = flat.dictionary_encode()
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-        lengths = pc.binary_length(flat).to_numpy()
-        starts = np.cumsum(lengths + 1) - lengths - 1
-        data = b"".join([b" ".join(flat.to_pylist()), b" "])
-        codes = hashes[coded.indices.to_numpy()] if len(flat) else np.zeros(0, np.uint64)
-        return np.frombuffer(data, np.uint8), starts, starts + lengths, codes, np.bincount(owner, minlength=len(texts))
+    def codes(s: Symbols) -> np.ndarray:
+        """A hash of each word: its bytes, and the space behind it, weighted by place."""
+        if not len(s.starts):
+            return np.zeros(0, np.uint64)
+        lengths = s.stops - s.starts + 1
+        place = np.arange(1, lengths.max() + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        place = (place ^ place >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9) | np.uint64(1)
+        weights = place[np.arange(len(s.data)) - np.repeat(s.starts, lengths)]
+        total = np.add.reduceat(weights * (s.data + np.uint64(1)), s.starts)
+        return total ^ total >> np.uint64(31)
 
 
 class Bytes:
     """The bytes of the UTF-8 text."""
 
     run = 16
+    between = b""
 
     @staticmethod
-    def split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def split(texts: pa.Array) -> Symbols:
         texts = pc.fill_null(texts.cast(pa.large_string()), "").cast(pa.large_binary())
         data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
         at = np.arange(len(data) + 1)
-        return data, at[:-1], at[1:], data, pc.binary_length(texts).to_numpy()
+        return Symbols(data, at[:-1], at[1:], pc.binary_length(texts).to_numpy())
+
+    @staticmethod
+    def codes(s: Symbols) -> np.ndarray:
+        return s.data
 
 
 def anchored_pieces(codes: np.ndarray, sizes: np.ndarray, length: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,15 +113,14 @@ def anchored_pieces(codes: np.ndarray, sizes: np.ndarray, length: int, run: int)
     return change, stop, grams[place[change]]
 
 
-def _chunks(texts: pa.Array, unit, length: int) -> Iterator[tuple]:
-    """Texts in chunks: number of the first, the split texts, and their pieces."""
+def _chunks(texts: pa.Array, unit) -> Iterator[tuple[slice, Symbols]]:
+    """The texts in chunks of bounded size, each with its place among them."""
     sizes = pc.fill_null(pc.binary_length(texts.cast(pa.large_string())), 0).to_numpy()
     group = np.cumsum(sizes) // CHUNK
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
-            parts = unit.split(texts[a:b])
-            yield a, parts, anchored_pieces(parts[3], parts[4], length, unit.run)
+            yield slice(a, b), unit.split(texts[a:b])
 
 
 def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray],
@@ -111,39 +133,42 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
     the first occurrence, then of the second and so on, whether the window is to go.
     """
     parts = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART_BYTES
+    uid = F.xxhash64(key, text)
+    # Every step below reads these same rows, so the texts are shuffled once.
     rows = docs.select(
-        F.struct("*").alias("row"), F.col(text).alias("text"), F.xxhash64(key, text).alias("uid"),
-        F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("doc"))
-    rows = rows.withColumn("part", F.pmod("uid", F.lit(parts)).cast("int"))
+        F.pmod(uid, F.lit(parts)).cast("int").alias("part"), F.struct("*").alias("row"), uid.alias("uid"),
+        F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("doc")).groupBy("part")
+
+    def pieces_of(group: pa.Table) -> Iterator[tuple]:
+        for place, s in _chunks(group["row"].combine_chunks().field(text), unit):
+            yield place, s, anchored_pieces(unit.codes(s), s.sizes, length, unit.run)
 
     def count_anchors(group: pa.Table) -> pa.Table:
-        found = [p[2] for _, _, p in _chunks(group["text"].combine_chunks(), unit, length)]
+        found = [anchor for _, _, (_, _, anchor) in pieces_of(group)]
         anchors, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
         return pa.table({"anchor": anchors.view(np.int64), "part": np.full(len(n), group["part"][0].as_py(), np.int32), "n": n})
 
-    texts = rows.select("part", "text", "uid", "doc").groupBy("part")
-    anchors = rows.select("part", "text", "uid", "doc").groupBy("part").applyInArrow(count_anchors, "anchor long, part int, n long")
+    anchors = rows.applyInArrow(count_anchors, "anchor long, part int, n long")
     # An anchor has at most one row for each part.
     shared = anchors.withColumn("total", F.sum("n").over(Window.partitionBy("anchor"))).where("total > 1").select("part", "anchor")
 
     def cut_pieces(group: pa.Table, known: pa.Table) -> pa.Table:
         known, out = np.sort(known["anchor"].to_numpy().view(np.uint64)), []
         uid, doc = (group[c].to_numpy() for c in ("uid", "doc"))
-        for first, (data, starts, stops, _, sizes), (a, b, anchor) in _chunks(group["text"].combine_chunks(), unit, length) if len(known) else ():
-            at = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
-            use = known[at] == anchor
+        for place, s, (a, b, anchor) in pieces_of(group) if len(known) else ():
+            use = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
             a, b, anchor = a[use], b[use], anchor[use]
-            ends = np.cumsum(sizes)
+            ends = np.cumsum(s.sizes)
             owner = np.searchsorted(ends, a, side="right")
-            raw = data.tobytes()
-            pieces = [raw[x:y] for x, y in zip(starts[a].tolist(), stops[b + length - 1].tolist(), strict=True)]
+            raw = s.data.tobytes()
+            pieces = [raw[x:y] for x, y in zip(s.starts[a].tolist(), s.stops[b + length - 1].tolist(), strict=True)]
             out.append(pa.table({
-                "anchor": anchor.view(np.int64), "piece": pa.array(pieces, pa.binary()), "uid": uid[first + owner], "doc": doc[first + owner],
-                "start": (a - (ends - sizes)[owner]).astype(np.int32)}))
+                "anchor": anchor.view(np.int64), "piece": pa.array(pieces, pa.binary()), "uid": uid[place][owner], "doc": doc[place][owner],
+                "start": (a - (ends - s.sizes)[owner]).astype(np.int32)}))
         return pa.concat_tables(out) if out else pieces_schema.empty_table()
 
     pieces_schema = pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), ("uid", pa.int64()), ("doc", pa.int64()), ("start", pa.int32())])
-    pieces = texts.cogroup(shared.groupBy("part")).applyInArrow(cut_pieces, "anchor long, piece binary, uid long, doc long, start int")
+    pieces = rows.cogroup(shared.groupBy("part")).applyInArrow(cut_pieces, "anchor long, piece binary, uid long, doc long, start int")
 
     def judge(group: pa.Table) -> pa.Table:
         coded = group["piece"].combine_chunks().dictionary_encode()
@@ -164,29 +189,37 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
     def assemble(group: pa.Table, spans: pa.Table) -> pa.Table:
         order = np.lexsort([spans["start"].to_numpy(), spans["uid"].to_numpy()])
         owner, begin, end = (spans[c].to_numpy()[order] for c in ("uid", "start", "stop"))
+        uid = group["uid"].to_numpy()
+        own = np.stack([np.searchsorted(owner, uid), np.searchsorted(owner, uid, side="right")], axis=1).tolist()
         counts, removed, kept = [], [], []
-        for uid, text in zip(group["uid"].to_pylist(), group["text"], strict=True):
-            data, starts, stops, _, sizes = unit.split(pa.array([text.as_py()], pa.string()))
-            a, b = np.searchsorted(owner, uid), np.searchsorted(owner, uid, side="right")
-            merged: list[dict] = []
-            for x, y in zip(begin[a:b].tolist(), end[a:b].tolist(), strict=True):
-                if merged and x <= merged[-1]["stop"]:
-                    merged[-1]["stop"] = max(y, merged[-1]["stop"])
-                else:
-                    merged.append({"start": x, "stop": y})
-            n, raw = int(sizes[0]), data.tobytes()
-            edges = [0, *(e for m in merged for e in (m["start"], m["stop"])), n]
-            left = [raw[starts[x] : stops[y - 1]] for x, y in zip(edges[::2], edges[1::2], strict=True) if y > x]
-            counts.append(n), removed.append(merged), kept.append((b" " if unit is Words else b"").join(left))
+        for place, s in _chunks(group["row"].combine_chunks().field(text), unit):
+            raw, at = s.data.tobytes(), 0
+            for n, (a, b) in zip(s.sizes.tolist(), own[place], strict=True):
+                merged = _merged(begin[a:b].tolist(), end[a:b].tolist())
+                edges = [0, *(e for m in merged for e in m), n]
+                left = [raw[s.starts[at + x] : s.stops[at + y - 1]] for x, y in zip(edges[::2], edges[1::2], strict=True) if y > x]
+                counts.append(n), removed.append([{"start": x, "stop": y} for x, y in merged]), kept.append(unit.between.join(left))
+                at += n
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
         return pa.table({"row": group["row"], "n_symbols": pa.array(counts, pa.int64()), "removed": pa.array(removed, spans_type), "kept": pa.array(kept, pa.binary())})
 
     outputs = {"n_symbols": "long", "removed": "array<struct<start:int,stop:int>>", "kept": "binary"}
-    schema = rows.select("row", *[F.lit(None).cast(t).alias(n) for n, t in outputs.items()]).schema
-    done = rows.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(assemble, schema)
+    schema = docs.select(F.struct("*").alias("row"), *[F.lit(None).cast(t).alias(n) for n, t in outputs.items()]).schema
+    done = rows.cogroup(spans.groupBy("part")).applyInArrow(assemble, schema)
     return with_outputs("row", done, list(outputs), docs)
 
 
+def _merged(starts: list[int], stops: list[int]) -> list[list[int]]:
+    """Ranges in order of their starts, with those that overlap or touch joined."""
+    merged: list[list[int]] = []
+    for start, stop in zip(starts, stops, strict=True):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(stop, merged[-1][1])
+        else:
+            merged.append([start, stop])
+    return merged
+
+
 def _window_counts(pieces: pa.Array, unit, length: int) -> np.ndarray:
     symbols = pc.add(pc.count_substring(pieces, b" "), 1) if unit is Words else pc.binary_length(pieces)
     return symbols.to_numpy().astype(np.int64) - length + 1

@@ -39,8 +39,8 @@ def remove_repeated_passages(docs: DataFrame, length: int, text: str = "text", k
     named like an output are replaced.
     """
     def decide(pieces: pa.Array, piece_of: np.ndarray, _: np.ndarray) -> np.ndarray:
-        _, _, _, codes, sizes = Words.split(pieces.cast(pa.binary()).cast(pa.string()))
-        nodes = tree_nodes(codes, length)
+        symbols = Words.split(pieces.cast(pa.string()))
+        nodes, sizes = tree_nodes(Words.codes(symbols), length), symbols.sizes
         windows = sizes - length + 1
         first = np.cumsum(sizes) - sizes
         at = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows - first, windows)

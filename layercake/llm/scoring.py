@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from layercake.llm.common import with_outputs
 
 #: Text bytes that are scored together; the part of the model they need fits one task.
-PART_BYTES = 12_000_000
+PART_BYTES = 16_000_000
 #: Weight, in observations, of the word's overall frequency when it follows a given word.
 PRIOR = 50.0
 START, END = 1, 2
@@ -137,31 +137,32 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
     """
     parts = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART_BYTES
     part = F.pmod(F.xxhash64(key, F.length(text)), F.lit(parts)).cast("int")
-    rows = docs.select(part.alias("part"), F.col(text).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"), F.struct("*").alias("row"))
+    learns = F.coalesce(trains, F.lit(False))
+    # Both steps that need the texts read these same rows, so the texts are shuffled once.
+    rows = docs.select(part.alias("part"), learns.alias("trains"), F.struct("*").alias("row"))
 
     def count_words(batches):
         for batch in batches:
             tokens = tokenize(batch["text"])
-            counted = np.repeat(batch["trains"].to_numpy(zero_copy_only=False), tokens.sizes)
-            n = np.bincount(tokens.ids, counted, len(tokens.words)).astype(np.int64)
+            n = np.bincount(tokens.ids, minlength=len(tokens.words))
             yield pa.RecordBatch.from_arrays([pa.array(tokens.words[n > 0].view(np.int64)), pa.array(n[n > 0])], ["word", "n"])
 
-    words = rows.where("trains").select("text", "trains").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = docs.where(learns).select(F.col(text).alias("text")).mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     total = Frequencies(*(int(v or 0) for v in words.agg(
         F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()))
 
     def count_grams(group: pa.Table) -> pa.Table:
-        tokens = tokenize(group["text"].combine_chunks())
+        tokens = tokenize(group["row"].combine_chunks().field(text))
         words, _, pairs, pair_counts = _counts(tokens, group["trains"].to_numpy())
         grams = np.concatenate([tokens.words, pairs]).view(np.int64)
         return pa.table({"gram": grams, "part": np.full(len(grams), group["part"][0].as_py(), np.int32), "n": np.concatenate([words, pair_counts])})
 
-    grams = rows.select("part", "text", "trains").groupBy("part").applyInArrow(count_grams, "gram long, part int, n long")
+    grams = rows.groupBy("part").applyInArrow(count_grams, "gram long, part int, n long")
     # A word or pair has at most one row for each part.
     shared = grams.withColumn("total", F.sum("n").over(Window.partitionBy("gram"))).where("total != n").select("part", "gram", "total")
 
     def score(group: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        tokens = tokenize(group["text"].combine_chunks())
+        tokens = tokenize(group["row"].combine_chunks().field(text))
         words, pairs, pair_hashes, pair_counts = _counts(tokens, group["trains"].to_numpy())
         order = np.argsort(elsewhere["gram"].to_numpy().view(np.uint64))
         found = elsewhere["gram"].to_numpy().view(np.uint64)[order], elsewhere["total"].to_numpy()[order]

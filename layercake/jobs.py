@@ -4,8 +4,8 @@
 persist (silver tables, stored dimensions, the published star) write into the versioned
 store under :func:`layercake.session.warehouse_root`; the others return a lazy DataFrame.
 
-The logical load time defaults to ``DEFAULT_AS_OF`` so that reruns are reproducible; set the
-session option ``layercake.as_of`` (ISO timestamp) or pass ``as_of`` to load another day.
+The load time is the moment a job starts. Pass ``as_of``, or set the session option
+``spark.layercake.as_of`` (ISO timestamp), to load as of another time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from layercake.operators import profile as P
-from layercake.operators.joins import spread_small_input
 from layercake.plans import analytics as A
 from layercake.plans import audits as AU
 from layercake.plans import checks as C
@@ -27,16 +26,17 @@ from layercake.session import warehouse_root
 from layercake.sources.store import Warehouse, new_load_id
 from layercake.sources.tables import read_bronze, read_table
 
-DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
+#: Load time of jobs that are given none; None stands for now.
+DEFAULT_AS_OF: dt.datetime | None = None
 LANDED_LINES = "file_name string, landed_at timestamp, line_no bigint, line string"
 
 
 def load_time(spark: SparkSession, as_of: dt.datetime | None = None) -> dt.datetime:
-    """The run's one load time: the argument, else the session option, else the default."""
+    """The run's one load time: the argument, else the session option, else now."""
     if as_of is not None:
         return as_of
-    configured = spark.conf.get("layercake.as_of", None)
-    return dt.datetime.fromisoformat(configured) if configured else DEFAULT_AS_OF
+    configured = spark.conf.get("spark.layercake.as_of", None)
+    return dt.datetime.fromisoformat(configured) if configured else DEFAULT_AS_OF or dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
 def warehouse(spark: SparkSession) -> Warehouse:
@@ -204,6 +204,10 @@ def untrimmed_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.untrimmed_customer_names(_bronze(spark, source_dir, "crm_cust_info"))
 
 
+def untrimmed_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.untrimmed_product_names(_bronze(spark, source_dir, "crm_prd_info"))
+
+
 def customer_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.customer_code_domains(_bronze(spark, source_dir, "crm_cust_info"))
 
@@ -302,8 +306,7 @@ def overlong_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    # Every cell is unpivoted: spread single-task scans so all cores share that work.
-    return P.profile_tables({t: spread_small_input(df) for t, df in read_bronze(spark, source_dir).items()})
+    return P.profile_tables(read_bronze(spark, source_dir))
 
 
 # -- checks on silver and on the assembled star -----------------------------------------------
@@ -373,11 +376,9 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime |
 
 
 def upsert_customers(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Refresh silver customers from this folder's bronze table, then merge its delivery."""
-    wh, when = warehouse(spark), load_time(spark, as_of)
+    """Merge this folder's landed customer records into the stored silver customers."""
     bronze = _bronze(spark, source_dir, "crm_cust_info")
-    wh.full_refresh("silver", "crm_cust_info", SV.silver_customers(bronze, when))
-    return PL.upsert_customers(spark, wh, bronze, landed_lines(spark, source_dir), when)
+    return PL.upsert_customers(spark, warehouse(spark), bronze, landed_lines(spark, source_dir), load_time(spark, as_of))
 
 
 # -- audit suites -----------------------------------------------------------------------------
@@ -387,7 +388,8 @@ def audit_bronze(spark: SparkSession, source_dir: str, as_of: dt.datetime | None
 
 
 def audit_silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return AU.audit_silver(_silver_plans(spark, source_dir, as_of), load_time(spark, as_of))
+    when = load_time(spark, as_of)
+    return AU.audit_silver(_silver_plans(spark, source_dir, when), when)
 
 
 def audit_gold(spark: SparkSession, source_dir: str) -> DataFrame:

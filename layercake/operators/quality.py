@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layercake import functions as fx
-from layercake.operators.joins import broadcast_if_small
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], flag_null: bool = True, name: str = "row_count") -> DataFrame:
@@ -53,18 +52,15 @@ def untrimmed_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def unmatched_keys(
-    child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column, small_parent: bool = False
+    child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column
 ) -> DataFrame:
     """Child rows whose key matches no parent key (a plain anti join).
 
     A NULL child key matches nothing and is reported; NULL parent keys hide nothing. Parent
     keys are deduplicated map-side first, so a key repeated on many parent rows (a product
-    sold everywhere) costs one row per task in the shuffle. With ``small_parent`` the
-    distinct keys are broadcast once their count is checked.
+    sold everywhere) costs one row per task in the shuffle.
     """
     keys = parent.select(parent_key.alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    if small_parent:
-        keys = broadcast_if_small(keys)
     return child.join(keys, child_key == F.col("_parent_key"), "left_anti")
 
 

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layercake.operators.joins import broadcast_if_small
 
 RANGES_PER_GROUP = 64
 
@@ -43,7 +42,6 @@ def rank_desc(
     # equal values always land in the same range.
     if gs:
         cuts = distinct.groupBy(*gs).agg(cut_points).select(*[F.col(a).alias(a + "c") for a in gs], "_cuts")
-        cuts = broadcast_if_small(cuts)
         tagged = distinct.join(cuts, [F.col(a).eqNullSafe(F.col(a + "c")) for a in gs], "left")
     else:
         # One global list of at most ``ranges`` cut points, inlined as a literal array.
@@ -64,7 +62,6 @@ def rank_desc(
     # Within a range, distinct values in descending order: rows with greater values precede.
     before = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("_v")).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.select(*keys, "_v", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_local"))
-    offsets = broadcast_if_small(offsets)
     ranked = local.join(offsets, [F.col(k).eqNullSafe(F.col(k + "o")) for k in keys], "left").select(
         *[F.col(a).alias(a + "r") for a in gs], F.col("_v").alias("_vr"),
         (F.coalesce(F.col("_above"), F.lit(0)) + F.col("_local") + 1).cast("int").alias(name),

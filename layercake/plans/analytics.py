@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake import functions as fx
-from layercake.operators.joins import broadcast_if_small
 from layercake.operators.ranking import rank_desc, top_k_with_ties
 from layercake.plans.gold import STAR_CTES_SQL, Star
 from layercake.session import materialize
@@ -138,7 +137,7 @@ def yearly_product_growth(star: Star) -> DataFrame:
 
 def sales_by_product_line_year(star: Star) -> DataFrame:
     """Sales, units and lines by product line and order year (orphans as a NULL line)."""
-    products = broadcast_if_small(star.dim_products.select("product_key", "product_line"))
+    products = star.dim_products.select("product_key", "product_line")
     dated = star.fact_sales.where(F.col("order_date").isNotNull()).join(products, "product_key", "left")
     return dated.groupBy("product_line", F.year("order_date").cast("int").alias("order_year")).agg(
         _sum0("sales_amount").alias("total_sales"),
@@ -209,28 +208,29 @@ def orphan_facts(star: Star) -> DataFrame:
 
 
 def versions_as_of(pairs: DataFrame, versions: DataFrame) -> DataFrame:
-    """The product version valid on each (product_number, order_date) pair.
+    """The product version valid on each (category_id, product_number, order_date).
 
-    A version of a product number (compared with trailing spaces removed, case ignored) is
-    valid from its start date through its end date, or open-ended when the end is NULL. When
-    several versions qualify (one product number under two category prefixes), the latest
-    start wins, then the highest id, then the highest cost. The join runs on distinct pairs, a set bounded by
-    products times days, and each pair keeps one version, so nothing fans out.
+    Versions are matched by category and product number together (trailing spaces removed, case
+    ignored), so a number under two categories keeps two histories. A version is valid from its
+    start date through its end date, or open-ended when the end is NULL. When several qualify, the
+    latest start wins, then the highest id, then the highest cost. The join runs on distinct
+    products and days, and each keeps one version, so nothing fans out.
     """
+    asked = ["category_id", "product_number", "order_date"]
     v = versions.select(
-        fx.match_key("prd_key").alias("_pn"), "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt"
+        fx.match_key("cat_id").alias("_cat"), fx.match_key("prd_key").alias("_pn"), "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt"
     )
-    p = pairs.select(fx.match_key("product_number").alias("_pn"), "product_number", "order_date").distinct()
-    matched = p.join(v, "_pn").where(
+    p = pairs.select(fx.match_key("category_id").alias("_cat"), fx.match_key("product_number").alias("_pn"), *asked).distinct()
+    matched = p.join(v, ["_cat", "_pn"]).where(
         (F.col("prd_start_dt") <= F.col("order_date"))
         & (F.col("prd_end_dt").isNull() | (F.col("order_date") <= F.col("prd_end_dt")))
     )
-    # A window per pair spans the few versions of one product number.
-    w = Window.partitionBy("product_number", "order_date").orderBy(
+    # A window per product and day spans the few versions of one product.
+    w = Window.partitionBy(*asked).orderBy(
         F.desc_nulls_last("prd_start_dt"), F.desc_nulls_last("prd_id"), F.desc_nulls_last("prd_cost")
     )
     return matched.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        "product_number", "order_date", F.col("prd_id").alias("version_id"), F.col("prd_cost").alias("unit_cost")
+        *asked, F.col("prd_id").alias("version_id"), F.col("prd_cost").alias("unit_cost")
     )
 
 
@@ -242,10 +242,10 @@ def gross_margin_by_category_year(star: Star, product_versions: DataFrame) -> Da
     Lines with a NULL order date are left out.
     """
     lines = star.fact_sales.where(F.col("order_date").isNotNull()).join(
-        star.dim_products.select("product_key", "product_number", "category"), "product_key", "left"
+        star.dim_products.select("product_key", "category_id", "product_number", "category"), "product_key", "left"
     )
     costs = versions_as_of(lines.where(F.col("product_number").isNotNull()), product_versions)
-    costed = lines.join(costs, ["product_number", "order_date"], "left")
+    costed = lines.join(costs, ["category_id", "product_number", "order_date"], "left")
     line_cost = F.col("quantity").cast("bigint") * F.col("unit_cost")
     return costed.groupBy("category", F.year("order_date").alias("order_year")).agg(
         _sum0("sales_amount").alias("revenue"),
@@ -393,17 +393,18 @@ WHERE c.customer_key IS NULL OR p.product_key IS NULL
 
 GROSS_MARGIN_BY_CATEGORY_YEAR_SQL = _star_sql("""
 , lines AS (
-  SELECT f.*, p.product_number, p.category FROM fact_sales f
+  SELECT f.*, p.category_id, p.product_number, p.category FROM fact_sales f
   LEFT JOIN dim_products p ON p.product_key = f.product_key WHERE f.order_date IS NOT NULL
 ), pairs AS (
-  SELECT DISTINCT product_number, order_date FROM lines WHERE product_number IS NOT NULL
+  SELECT DISTINCT category_id, product_number, order_date FROM lines WHERE product_number IS NOT NULL
 ), costs AS (
-  SELECT product_number, order_date, prd_cost AS unit_cost FROM (
-    SELECT pairs.product_number, pairs.order_date, v.prd_cost,
-           row_number() OVER (PARTITION BY pairs.product_number, pairs.order_date
+  SELECT category_id, product_number, order_date, prd_cost AS unit_cost FROM (
+    SELECT pairs.category_id, pairs.product_number, pairs.order_date, v.prd_cost,
+           row_number() OVER (PARTITION BY pairs.category_id, pairs.product_number, pairs.order_date
                               ORDER BY v.prd_start_dt DESC NULLS LAST, v.prd_id DESC NULLS LAST,
                                        v.prd_cost DESC NULLS LAST) AS rn
     FROM pairs JOIN silver_products v ON upper(rtrim(v.prd_key, ' ')) = upper(rtrim(pairs.product_number, ' '))
+     AND upper(rtrim(v.cat_id, ' ')) = upper(rtrim(pairs.category_id, ' '))
     WHERE v.prd_start_dt <= pairs.order_date AND (v.prd_end_dt IS NULL OR pairs.order_date <= v.prd_end_dt)
   ) WHERE rn = 1
 )
@@ -412,7 +413,7 @@ SELECT category, year(l.order_date)::INTEGER AS order_year,
        coalesce(sum(CAST(quantity AS BIGINT) * unit_cost), 0)::BIGINT AS cost_of_goods,
        (coalesce(sum(sales_amount), 0) - coalesce(sum(CAST(quantity AS BIGINT) * unit_cost), 0))::BIGINT AS gross_margin,
        count(*) FILTER (WHERE unit_cost IS NULL)::BIGINT AS uncosted_lines
-FROM lines l LEFT JOIN costs c ON c.product_number = l.product_number AND c.order_date = l.order_date
+FROM lines l LEFT JOIN costs c ON c.category_id = l.category_id AND c.product_number = l.product_number AND c.order_date = l.order_date
 GROUP BY category, year(l.order_date)
 """)
 

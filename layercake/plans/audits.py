@@ -64,6 +64,7 @@ def audit_bronze(bronze: dict[str, DataFrame], silver_products: DataFrame, as_of
         row_rules(prd, "crm_prd_info", {
             "negative_or_null_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "end_before_start": F.coalesce(F.col("prd_end_dt") < F.col("prd_start_dt"), F.lit(False)),
+            "untrimmed_names": fx.is_untrimmed("prd_nm"),
             "unknown_product_line": _outside("prd_line", list(S.PRODUCT_LINE_CODES)),
         }),
         counted(C.product_id_violations(prd), "crm_prd_info", "id_violations"),
@@ -90,9 +91,7 @@ def audit_bronze(bronze: dict[str, DataFrame], silver_products: DataFrame, as_of
             "untrimmed_values": fx.is_untrimmed("cat") | fx.is_untrimmed("subcat") | fx.is_untrimmed("maintenance"),
         }),
     ]
-    overlong = overlong_in_tables(bronze).groupBy("table_name").count()
-    parts.append(overlong.select("table_name", F.lit("overlong_values").alias("check_name"),
-                                 F.col("count").cast("bigint").alias("violations")))
+    parts += [counted(overlong_in_tables({name: df}), name, "overlong_values") for name, df in bronze.items()]
     return _union(parts)
 
 
@@ -108,6 +107,7 @@ def audit_silver(silver: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
         row_rules(prd, "crm_prd_info", {
             "negative_or_null_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "end_before_start": F.coalesce(F.col("prd_end_dt") < F.col("prd_start_dt"), F.lit(False)),
+            "untrimmed_names": fx.is_untrimmed("prd_nm"),
         }),
         counted(C.product_id_violations(prd), "crm_prd_info", "id_violations"),
         row_rules(sales, "crm_sales_details", {
@@ -242,10 +242,12 @@ AUDIT_BRONZE_SQL = "\nUNION ALL ".join([
     _rule("erp_cust_az12", "unknown_gender", _outside_sql("gen", list(S.ERP_GENDER_CODES))),
     _rule("erp_loc_a101", "blank_country", "cntry IS NULL OR trim(cntry, ' ') = ''"),
     _rule("erp_px_cat_g1v2", "untrimmed_values", _untrimmed("cat", "subcat", "maintenance")),
-    f"SELECT table_name, 'overlong_values', count(*)::BIGINT FROM ({_OVERLONG_CELLS_SQL}) GROUP BY table_name",
+    *[_counted(t, "overlong_values", f"SELECT * FROM ({_OVERLONG_CELLS_SQL}) WHERE table_name = '{t}'") for t in S.BRONZE],
+    _rule("crm_prd_info", "untrimmed_names", _untrimmed("prd_nm")),
 ])
 
 AUDIT_SILVER_SQL = f"WITH {STAR_CTES_SQL} " + "\nUNION ALL ".join([
+    _rule("crm_prd_info", "untrimmed_names", _untrimmed("prd_nm"), "silver_products"),
     _counted("crm_cust_info", "id_violations",
              "SELECT cst_id FROM silver_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"),
     _rule("crm_cust_info", "untrimmed_names", _untrimmed("cst_firstname", "cst_lastname"), "silver_customers"),

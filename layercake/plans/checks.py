@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from layercake import functions as fx
 from layercake import schemas as S
 from layercake.operators import quality as Q
-from layercake.operators.dimensional import derive_validity
+from layercake.operators.dimensional import derive_validity_split
 from layercake.plans.gold import STAR_CTES_SQL, assemble_customers, assemble_products
 from layercake.plans.silver import SILVER_CTES_SQL, VERSION_TIEBREAK
 
@@ -33,6 +33,10 @@ def untrimmed_customer_names(customers: DataFrame) -> DataFrame:
     )
 
 
+def untrimmed_product_names(products: DataFrame) -> DataFrame:
+    return Q.untrimmed_rows(products, ["prd_nm"]).select("prd_id", "prd_key", "prd_nm")
+
+
 def customer_code_domains(customers: DataFrame) -> DataFrame:
     return Q.value_domains(customers, ["cst_marital_status", "cst_gndr"])
 
@@ -44,7 +48,7 @@ def product_id_violations(products: DataFrame) -> DataFrame:
 
 def products_without_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     with_cat = products.select("prd_id", "prd_key", fx.category_id("prd_key").alias("cat_id"))
-    return Q.unmatched_keys(with_cat, fx.match_key("cat_id"), categories, fx.match_key("id"), small_parent=True)
+    return Q.unmatched_keys(with_cat, fx.match_key("cat_id"), categories, fx.match_key("id"))
 
 
 def products_never_sold(products: DataFrame, sales: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def validity_preview(products: DataFrame, keys: Sequence[str] | DataFrame) -> Da
         chosen = products.join(keys.select(F.col(keys.columns[0]).alias("prd_key")).distinct(), "prd_key", "left_semi")
     else:
         chosen = products.where(F.col("prd_key").isin(list(keys)))
-    rebuilt = derive_validity(chosen, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "derived_end_dt")
+    rebuilt = derive_validity_split(chosen, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "derived_end_dt")
     return rebuilt.select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "derived_end_dt")
 
 
@@ -195,6 +199,10 @@ SELECT cst_id, cst_key, cst_firstname, cst_lastname FROM crm_cust_info
 WHERE cst_firstname <> trim(cst_firstname, ' ') OR cst_lastname <> trim(cst_lastname, ' ')
 """
 
+UNTRIMMED_PRODUCT_NAMES_SQL = """
+SELECT prd_id, prd_key, prd_nm FROM crm_prd_info WHERE prd_nm <> trim(prd_nm, ' ')
+"""
+
 CUSTOMER_CODE_DOMAINS_SQL = """
 SELECT DISTINCT 'cst_marital_status' AS column_name, cst_marital_status AS value FROM crm_cust_info
 UNION SELECT DISTINCT 'cst_gndr', cst_gndr FROM crm_cust_info

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from layercake import functions as fx
 from layercake.operators.dimensional import assign_surrogate_keys, enrich, lookup_surrogate_keys
-from layercake.operators.joins import broadcast_if_small
 from layercake.plans.silver import SILVER_CTES_SQL, build_silver
 
 CUSTOMER_COLUMNS = [
@@ -61,14 +60,9 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def assemble_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions left-joined to every category row of the same id
-    (trailing spaces removed, case ignored), before numbering.
-
-    The category lookup is broadcast once its row count is checked to be small.
-    """
+    (trailing spaces removed, case ignored), before numbering."""
     current = products.where(F.col("prd_end_dt").isNull())
-    cats = broadcast_if_small(
-        categories.select(fx.match_key("id").alias("_cat_key"), "cat", "subcat", "maintenance")
-    )
+    cats = categories.select(fx.match_key("id").alias("_cat_key"), "cat", "subcat", "maintenance")
     joined = current.join(cats, fx.match_key("cat_id") == F.col("_cat_key"), "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),

@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 from layercake import schemas as S
 from layercake.functions.dates import load_stamp
 from layercake.operators.cleanse import conform_schema
-from layercake.operators.joins import spread_small_input
 from layercake.plans import audits as AU
 from layercake.plans import gold as G
 from layercake.plans import silver as SV
 from layercake.sources import landed as L
-from layercake.sources.csv import read_extract
+from layercake.sources.csv import extract_lines
 from layercake.sources.store import Warehouse, new_load_id
 
 LANDED_STAGE = "landed_lines"
 QUARANTINE = "csv_rejects"
-SHUFFLED_MODELS = ("crm_cust_info", "crm_prd_info")
+CUSTOMER_HISTORY = "customer_deliveries"
 
 
 class LoadError(RuntimeError):
@@ -43,7 +42,7 @@ def _stage_landed(wh: Warehouse, lines: DataFrame, load_id: str) -> DataFrame:
 
     Later reads of one table's accepted lines, or of the rejects, prune to their partitions.
     """
-    classified = L.classify_lines(spread_small_input(lines)).select(
+    classified = L.classify_lines(lines).select(
         "file_name", "line_no", "line", "fields", "reason",
         F.coalesce(F.col("table_name"), F.lit("_unknown")).alias("target"),
         F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
@@ -83,55 +82,12 @@ def load_bronze(spark: SparkSession, lines: DataFrame, wh: Warehouse, load_id: s
     )
 
 
-def load_bronze_files(spark: SparkSession, files: dict[str, str | list[str]], wh: Warehouse,
-                      load_id: str | None = None) -> DataFrame:
-    """Load extract files on storage into the bronze tables (full refresh) and the quarantine.
+def load_bronze_files(spark: SparkSession, paths: str | list[str], wh: Warehouse, load_id: str | None = None) -> DataFrame:
+    """:func:`load_bronze` for extract files on storage: files, folders or globs.
 
-    ``files`` maps each bronze table to the paths (files, folders or globs) of its extracts, as
-    :func:`extract_files` finds them. Returns (table_name, rows_loaded, rows_rejected); a table
-    without files loads empty. Nothing is committed unless every table loads.
+    The base name of each file picks its table, and a table may come in any number of files.
     """
-    load_id = load_id or new_load_id()
-    report, versions, rejects = [], {}, []
-    for table, schema in S.BRONZE.items():
-        try:
-            if table in files:
-                judged = read_extract(spark, files[table], schema)
-                rows = judged.where(F.col("reason").isNull()).select(
-                    *[L.typed_value(F.col("fields"), i, f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-                )
-                refused = judged.where(F.col("reason").isNotNull()).select(
-                    "file_name", F.lit(None).cast("bigint").alias("line_no"), "line", "reason"
-                )
-            else:
-                rows = spark.createDataFrame([], schema)
-                refused = None
-            path, loaded = wh.write_counted("bronze", table, rows, load_id)
-        except Exception as err:
-            raise LoadError("load_bronze_files", table, report, err) from err
-        rejected = 0
-        if refused is not None:
-            rejected_path, rejected = wh.write_counted("staging", f"rejects_{table}", refused, load_id)
-            rejects.append(spark.read.parquet(rejected_path))
-        versions[table] = (path, loaded)
-        report.append((table, loaded, rejected))
-    quarantine = spark.createDataFrame([], "file_name string, line_no bigint, line string, reason string")
-    for part in rejects:
-        quarantine = quarantine.unionByName(part)
-    versions[QUARANTINE] = wh.write_counted("bronze", QUARANTINE, quarantine, load_id)
-    wh.commit("bronze", versions, load_id)
-    return spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_rejected bigint")
-
-
-def extract_files(folder: str, names: list[str]) -> dict[str, str]:
-    """Bronze table -> file path for extract file names found in ``folder`` (matched by base
-    name without regard to case, as landed files are)."""
-    found = {}
-    for name in names:
-        base = name.rsplit("/", 1)[-1].rsplit(".", 1)[0].lower()
-        if base in S.FILE_TABLES:
-            found[S.FILE_TABLES[base]] = f"{folder.rstrip('/')}/{name}"
-    return found
+    return load_bronze(spark, extract_lines(spark, paths), wh, load_id)
 
 
 def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
@@ -144,10 +100,8 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
     bronze = bronze if bronze is not None else wh.snapshot("bronze")
     report, versions = [], {}
     for table, model in SV.MODELS.items():
-        # Projection-only models inherit the scan's partitions; windowed ones shuffle anyway.
-        source = bronze[table] if table in SHUFFLED_MODELS else spread_small_input(bronze[table])
         try:
-            conformed = conform_schema(model(source, as_of), S.SILVER[table], limit=None)
+            conformed = conform_schema(model(bronze[table], as_of), S.SILVER[table], limit=None)
             path, rows = wh.write_counted("silver", table, conformed, load_id)
         except Exception as err:
             raise LoadError("load_silver", table, report, err) from err
@@ -203,16 +157,16 @@ def refresh_warehouse(spark: SparkSession, lines: DataFrame, wh: Warehouse, as_o
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")
 
 
-def merge_customers(current: DataFrame, bronze_customers: DataFrame, delivery: DataFrame,
+def merge_customers(current: DataFrame, bronze_customers: DataFrame, delivered: DataFrame,
                     as_of: dt.datetime) -> DataFrame:
-    """The silver customer table after a delivery of raw customer records.
+    """The silver customer table after deliveries of raw customer records.
 
-    Customers named in the delivery are recomputed from all their raw records (bronze and
-    delivered) with the silver rules; every other customer keeps its current row. The whole
-    table is stamped with ``as_of``. Applying the same delivery twice gives the same table.
+    ``delivered`` holds the records of all deliveries so far. Customers named there are recomputed
+    from all their raw records (bronze and delivered) with the silver rules; every other customer
+    keeps its current row. The whole table is stamped with ``as_of``.
     """
-    touched = delivery.where(F.col("cst_id").isNotNull()).select("cst_id").distinct()
-    candidates = bronze_customers.join(touched, "cst_id", "left_semi").unionByName(delivery)
+    touched = delivered.where(F.col("cst_id").isNotNull()).select("cst_id").distinct()
+    candidates = bronze_customers.join(touched, "cst_id", "left_semi").unionByName(delivered)
     refreshed = SV.silver_customers(candidates, as_of)
     kept = current.join(touched, "cst_id", "left_anti").withColumn("dwh_create_date", load_stamp(as_of))
     return kept.unionByName(refreshed)
@@ -220,15 +174,22 @@ def merge_customers(current: DataFrame, bronze_customers: DataFrame, delivery: D
 
 def upsert_customers(spark: SparkSession, wh: Warehouse, bronze_customers: DataFrame, lines: DataFrame,
                      as_of: dt.datetime) -> DataFrame:
-    """Merge the accepted customer lines of a landed delivery into the stored silver table."""
+    """Merge the accepted customer lines of a landed delivery into the stored silver table.
+
+    The delivery is first added to the stored history of deliveries. The merge reads the whole
+    history, so deliveries may come in any order and more than once, and one whose merge was
+    stopped takes effect with the next.
+    """
     load_id = new_load_id()
     delivery = L.typed_rows(L.classify_lines(lines), "crm_cust_info")
+    wh.full_refresh(CUSTOMER_HISTORY, load_id, delivery, load_id)
+    history = [path for path, _ in wh.versions(CUSTOMER_HISTORY).values()]
+    delivered = spark.read.schema(S.BRONZE["crm_cust_info"]).parquet(*history)
     if wh.exists("silver", "crm_cust_info"):
         current = wh.table("silver", "crm_cust_info")
     else:
         current = SV.silver_customers(bronze_customers, as_of)
-    merged = merge_customers(current, bronze_customers, delivery, as_of)
-    return wh.full_refresh("silver", "crm_cust_info", merged, load_id)
+    return wh.full_refresh("silver", "crm_cust_info", merge_customers(current, bronze_customers, delivered, as_of), load_id)
 
 
 def audit_layer(spark: SparkSession, wh: Warehouse, layer: str, as_of: dt.datetime) -> DataFrame:

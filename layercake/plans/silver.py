@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from layercake import functions as fx
 from layercake import schemas as S
-from layercake.operators.dimensional import derive_validity, derive_validity_split, latest_per_key
+from layercake.operators.dimensional import derive_validity_split, latest_per_key
 
 CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
 # Versions of one raw key sharing a start date are ordered by id, then by the remaining raw
@@ -39,15 +39,13 @@ def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def silver_products(raw: DataFrame, as_of: dt.datetime, split_keys: bool = False) -> DataFrame:
+def silver_products(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every product version, end date rebuilt from the next version of the same raw key.
 
     The validity window runs on the whole raw key *before* it is split, so two category
-    prefixes of one product number stay separate histories. ``split_keys`` rebuilds the
-    dates without gathering a whole key into one task (for keys with very many versions).
+    prefixes of one product number stay separate histories.
     """
-    rebuild = derive_validity_split if split_keys else derive_validity
-    dated = rebuild(raw, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "_end")
+    dated = derive_validity_split(raw, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "_end")
     return dated.select(
         F.col("prd_id").cast("bigint"),
         fx.category_id("prd_key").alias("cat_id"),

@@ -45,10 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the warehouse layers.
 
-    ``layercake.warehouse.root`` if the session sets it, else a ``layercake`` folder under the
+    ``spark.layercake.warehouse.root`` if the session sets it, else a ``layercake`` folder under the
     session's ``spark.sql.warehouse.dir`` (the cluster's shared warehouse location).
     """
-    root = spark.conf.get("layercake.warehouse.root", None)
+    root = spark.conf.get("spark.layercake.warehouse.root", None)
     if root:
         return root.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/layercake"

@@ -1,53 +1,26 @@
-"""Loading comma-separated extract files straight from storage.
+"""Reading extract files from storage as numbered lines.
 
-The files follow the same rules as landed lines (see :mod:`layercake.sources.landed`): a
-header line, fields bound by position, quotes kept as data, an empty field as NULL, and a
-line accepted only when every field converts to its declared type. Spark's CSV reader
-splits the files in parallel, skips each file's header line and blank lines, and hands every
-other line over whole (its separator is a control character that extracts do not contain),
-so the typing rules, not the reader, decide what is refused.
+The lines have the form of a landed delivery (``file_name, landed_at, line_no, line``), so files
+and landed lines go through one set of rules in :mod:`layercake.sources.landed`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from layercake.sources import landed as L
 
-WHOLE_LINE = "\u0001"  # reader separator: never present in an extract, so a line stays whole
+def extract_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of the files at ``paths`` (files, folders or globs) with its 1-based number.
 
-
-def read_extract(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    """Judged data lines of the extract files at ``path`` (one path or several) for a table
-    of ``schema``.
-
-    Output: file_name, line, fields (array of text), reason (NULL when accepted).
+    Lines end at a line feed only; a lone carriage return is data. Large files are read in
+    splits: a line's number is its place in the split plus the lines of the file's earlier splits.
     """
-    lines = (
-        spark.read.schema("line string")
-        .option("header", "true")
-        .option("sep", WHOLE_LINE)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", "\u0000\u0000")
-        .option("mode", "PERMISSIVE")
-        .csv([path] if isinstance(path, str) else list(path))
-    )
-    text = L.line_text(F.col("line"))
-    kinds = F.array(*[F.lit(L.column_kind(f.dataType)) for f in schema.fields])
-    judged = lines.where(text != F.lit("")).select(
-        F.col("_metadata.file_path").alias("file_name"), "line", F.split(text, ",", -1).alias("fields")
-    )
-    return judged.withColumn("reason", L.refusal(F.col("fields"), kinds))
-
-
-def ingest_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Typed accepted rows, and refused lines (file_name, line, reason), of the files at ``path``."""
-    judged = read_extract(spark, path, schema)
-    rows = judged.where(F.col("reason").isNull()).select(
-        *[L.typed_value(F.col("fields"), i, f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    )
-    refused = judged.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
-    return rows, refused
+    text = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = text.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines")).select(
+        "file_name", "split", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return text.join(splits, ["file_name", "split"]).select(
+        "file_name", "landed_at", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")

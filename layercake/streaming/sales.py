@@ -2,7 +2,7 @@
 
 Landed files (rows of ``file_name, landed_at, line_no, line``, one Parquet file per landed
 extract) arrive in a landing folder. The file stream source takes them in arrival order,
-one file per trigger, and each line is judged and cleansed with exactly the batch rules:
+and each line is judged and cleansed with exactly the batch rules:
 the bronze load's acceptance test and the silver sales projection. Two file sinks with
 their own checkpoints write the cleansed lines and the refused ones; the sinks' commit logs
 make every line land exactly once, also when a query is stopped and started again.
@@ -29,14 +29,13 @@ LANDED_SCHEMA = "file_name string, landed_at timestamp, line_no bigint, line str
 SALES_TABLE = "crm_sales_details"
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed lines as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_dir)
-    )
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines as a stream, oldest files first; a batch takes all that has landed unless
+    ``files_per_trigger`` limits it."""
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def judged_sales_lines(lines: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("layercake.warehouse.root", os.path.join(scratch, "lake"))
+        .config("spark.layercake.warehouse.root", os.path.join(scratch, "lake"))
+        .config("spark.layercake.as_of", "2025-01-01T00:00:00")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -114,21 +114,27 @@ def test_audit_layer_over_stored_tables(spark, tiny_dir):
     assert gold["duplicate_customer_key"] == 0 and gold["duplicate_product_key"] == 0
 
 
-def test_bronze_load_from_extract_files(spark):
-    folder = tempfile.mkdtemp(prefix="extracts-")
-    # Made-up extract files, one of them with a bad line.
-    with open(os.path.join(folder, "LOC_A101.csv"), "w", newline="") as f:
-        f.write("CID,CNTRY\r\nAW-00011000,Australia\r\nAW-00011001,US\r\n")
-    with open(os.path.join(folder, "cust_az12.csv"), "w", newline="") as f:
-        f.write("CID,BDATE,GEN\r\nNASAW00011000,1971-10-06,Male\r\nAW00011001,1976-13-10,F\r\n")
-    wh = _warehouse(spark)
-    files = PL.extract_files(folder, sorted(os.listdir(folder)))
-    assert set(files) == {"erp_loc_a101", "erp_cust_az12"}
-    report = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in PL.load_bronze_files(spark, files, wh).collect()}
-    assert report["erp_loc_a101"] == (2, 0)
-    assert report["erp_cust_az12"] == (1, 1)
-    assert report["crm_sales_details"] == (0, 0)
-    assert [r.reason for r in wh.table("bronze", PL.QUARANTINE).collect()] == ["bad_value"]
+def test_customer_deliveries_are_remembered(spark):
+    """Two made-up deliveries, in either order and repeated, equal one cleansing of all records."""
+    from layercake import schemas as S
+    from layercake.plans import silver as SV
+
+    row = lambda i, name, day: (i, f"K{i}", name, "L", "M", "F", dt.date(2024, 1, day))
+    bronze = spark.createDataFrame([row(1, "old", 1), row(2, "kept", 1)], S.BRONZE["crm_cust_info"])
+
+    def delivery(*rows):
+        lines = ["header"] + [",".join(map(str, r)) for r in rows]
+        return spark.createDataFrame([("in/cust_info.csv", AS_OF, n, line) for n, line in enumerate(lines, 1)],
+                                     "file_name string, landed_at timestamp, line_no bigint, line string")
+
+    one, two = [row(1, "newest", 9), row(3, "new", 2)], [row(1, "older", 5)]
+    everything = bronze.unionByName(spark.createDataFrame(one + two, S.BRONZE["crm_cust_info"]))
+    expected = _rows(SV.silver_customers(everything, AS_OF))
+    for order in ([one, two], [two, one], [one, two, one]):
+        wh = _warehouse(spark)
+        for rows in order:
+            merged = PL.upsert_customers(spark, wh, bronze, delivery(*rows), AS_OF)
+        assert _rows(merged) == expected
 
 
 def test_commits_of_different_tables_keep_each_other(spark):

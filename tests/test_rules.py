@@ -160,13 +160,13 @@ def test_versions_as_of_picks_the_valid_version(spark):
     from layercake.plans.analytics import versions_as_of
 
     versions = spark.createDataFrame([
-        ("P-1", 1, 10, dt.date(2020, 1, 1), dt.date(2020, 12, 31)),
-        ("P-1", 2, 12, dt.date(2021, 1, 1), None),
-        ("p-1 ", 3, 99, dt.date(2021, 6, 1), None),   # same number, other prefix: later start wins
-    ], "prd_key string, prd_id bigint, prd_cost int, prd_start_dt date, prd_end_dt date")
+        ("A", "P-1", 1, 10, dt.date(2020, 1, 1), dt.date(2020, 12, 31)),
+        ("A", "P-1", 2, 12, dt.date(2021, 1, 1), None),
+        ("B", "p-1 ", 3, 99, dt.date(2020, 6, 1), None),   # same number in another category
+    ], "cat_id string, prd_key string, prd_id bigint, prd_cost int, prd_start_dt date, prd_end_dt date")
     pairs = spark.createDataFrame([
-        ("P-1", dt.date(2019, 5, 1)), ("P-1", dt.date(2020, 5, 1)), ("P-1", dt.date(2021, 3, 1)),
-        ("P-1", dt.date(2021, 7, 1)), ("P-1", dt.date(2021, 7, 1)),
-    ], "product_number string, order_date date")
-    got = {r.order_date: (r.version_id, r.unit_cost) for r in versions_as_of(pairs, versions).collect()}
-    assert got == {dt.date(2020, 5, 1): (1, 10), dt.date(2021, 3, 1): (2, 12), dt.date(2021, 7, 1): (3, 99)}
+        ("A", "P-1", dt.date(2019, 5, 1)), ("A", "P-1", dt.date(2020, 5, 1)), ("A", "P-1", dt.date(2021, 7, 1)),
+        ("B", "P-1", dt.date(2021, 7, 1)), ("B", "P-1", dt.date(2021, 7, 1)),
+    ], "category_id string, product_number string, order_date date")
+    got = {(r.category_id, r.order_date): (r.version_id, r.unit_cost) for r in versions_as_of(pairs, versions).collect()}
+    assert got == {("A", dt.date(2020, 5, 1)): (1, 10), ("A", dt.date(2021, 7, 1)): (2, 12), ("B", dt.date(2021, 7, 1)): (3, 99)}

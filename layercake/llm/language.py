@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 #: Texts are read in segments of this many bytes; both directions start afresh in each.
 SEGMENT = 96
-#: Labelled documents per language that the network learns from.
-SAMPLE_PER_LANGUAGE = 1500
+#: Labelled documents per language that the network learns from. Up to 1,000, Spark cuts the rows
+#: of a language down before it shuffles them.
+SAMPLE_PER_LANGUAGE = 1000
 #: Stands for no byte: it leaves the state of the network as it is.
 PAD = 256
 UNKNOWN = "und"

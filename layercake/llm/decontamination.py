@@ -77,8 +77,8 @@ def _shared_windows(docs: DataFrame, items: DataFrame, length: int, window: int)
     anchors = store(asked.select("hash").distinct())
 
     # First only which documents pick one of the items' groups at all.
-    long_enough = lambda body: lambda w: F.when(F.size(w) >= length, body(w))
-    smallest = lambda h: F.array_distinct(F.transform(
+    long_enough = lambda body: lambda w: F.when(F.size(w) >= length, body(w))
+    smallest = lambda h: F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size(h) - width), lambda i: F.least(*[h[i + n] for n in range(width)]) if width > 1 else h[i]))
     picks = docs.select("key", "same", F.explode(let(words(F.col("text")), long_enough(lambda w: let(_gram_hashes(w, k), smallest)))).alias("hash"))
     suspects = store(picks.join(anchors, "hash", "left_semi").select("key", "same").distinct()).withColumnsRenamed({"key": "k", "same": "s"})

@@ -106,7 +106,7 @@ def train(texts: list[bytes], languages: list[str], hidden: int = 8, rounds: int
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
     members = [[t for t, lang in zip(texts, languages, strict=True) if lang == name and t] for name in names]
-    draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
+    draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     net = Network(names, [draw(3 * hidden, 257) for _ in "fb"], [draw(3 * hidden, hidden) for _ in "fb"],
                   draw(len(names), 2 * hidden), np.zeros((len(names), 1), np.float32))
     for p in (*net.bytes_, *net.state):

@@ -41,8 +41,8 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     pairs = s[:-1] * (int(s.max()) + 1) + s[1:]
     if int(pairs.max()) > 2**62 // ranks:
         pairs = np.unique(pairs, return_inverse=True)[1]
-    after_one = lambda p: s[p] * ranks + rank[p + 1]
-    after_two = lambda p: pairs[p] * ranks + rank[p + 2]
+    after_one = lambda p: s[p] * ranks + rank[p + 1]
+    after_two = lambda p: pairs[p] * ranks + rank[p + 2]
     rest = np.arange(0, n, 3)
     rest = rest[np.argsort(after_one(rest), kind="stable")]
     sample = sample[sample < n]

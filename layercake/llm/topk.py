@@ -64,8 +64,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     vectors, queries = (d.dropna(subset=["id", "vector"]).select("id", "vector") for d in (vectors, queries))
     shard_tiles, query_tiles = (max(1, -(-d.count() // tile)) for d, tile in ((vectors, SHARD_TILE), (queries, QUERY_TILE)))
-    tile = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    tile = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = queries.withColumn("query_tile", tile(query_tiles)).withColumn("shard_tile", every(shard_tiles))
     shards = vectors.withColumn("shard_tile", tile(shard_tiles)).withColumn("query_tile", every(query_tiles))
 

@@ -15,7 +15,7 @@ def corpus(spark):
     repeated ids, and columns whose names the operators also use."""
     rng = random.Random(5)
     vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(300)] + ["Éa", "ß", "A1", "x."]
-    write = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    write = lambda n: " ".join(rng.choices(vocabulary, k=n))
     passages = [write(60) for _ in range(4)]
     texts = [None, "", "   ", "word", "a b", "\n tab\tline \r\n", "!!! ???", "é" * 70, write(6000), "ab" * 200]
     for i in range(70):

@@ -45,7 +45,7 @@ def test_url_filters_without_rules_or_pages(spark):
 
 
 def contamination(text, items, window):
-    word = lambda t: re.findall(decontamination.WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    word = lambda t: re.findall(decontamination.WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = word(text), set(), set()
     for item, passage in items:
         other = word(passage)
@@ -81,7 +81,7 @@ def test_shards_are_contiguous_and_even(spark, corpus, no_rows):
     docs = corpus.withColumn("doc_id", F.when(F.col("doc_id") % 9 > 0, F.col("doc_id"))).withColumn("shard", F.lit("clash"))
     rows = sharding.shard_by_bytes(docs, 4).collect()
     assert len(rows) == corpus.count()
-    size = lambda r: len((r.text or "").encode()) + 1
+    size = lambda r: len((r.text or "").encode()) + 1
     rows.sort(key=lambda r: (r.shard, r.slot))
     ids = [-1 if r.doc_id is None else r.doc_id for r in rows]
     assert ids == sorted(ids)

@@ -25,7 +25,7 @@ def test_scores_equal_a_plain_model(corpus, monkeypatch):
     before = Counter(w for t in learned for w in [("start",), *t[:-1]])
     n, distinct, often = sum(words.values()), len(words), Counter(words.values())
     cut = often[1] / (often[1] + 2 * often[2])
-    share = lambda w: (words[w] - cut if words[w] else cut * distinct) / n
+    share = lambda w: (words[w] - cut if words[w] else cut * distinct) / n
     for r in rows:
         text = tokens(r.text)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(text), sum(words[w] > 0 for w in text), n)

@@ -45,7 +45,7 @@ def test_linked_values_share_an_anchor():
     rng = random.Random(1)
     for distance in (0, 1, 2):
         flips = simhash._flips(1 + (distance + 1) // 2)
-        anchors = lambda v: {v ^ int(f) for f in flips[simhash.syndromes(np.array([v], np.uint64))[0]]}
+        anchors = lambda v: {v ^ int(f) for f in flips[simhash.syndromes(np.array([v], np.uint64))[0]]}
         for _ in range(300):
             a = rng.getrandbits(64)
             b = a

@@ -119,7 +119,7 @@ def test_customer_deliveries_are_remembered(spark):
     from layercake import schemas as S
     from layercake.plans import silver as SV
 
-    row = lambda i, name, day: (i, f"K{i}", name, "L", "M", "F", dt.date(2024, 1, day))
+    row = lambda i, name, day: (i, f"K{i}", name, "L", "M", "F", dt.date(2024, 1, day))
     bronze = spark.createDataFrame([row(1, "old", 1), row(2, "kept", 1)], S.BRONZE["crm_cust_info"])
 
     def delivery(*rows):

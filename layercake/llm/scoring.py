@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layercake.llm.common import with_outputs
@@ -112,13 +112,25 @@ def build_automaton(words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarra
     return BackoffAutomaton(dict(zip(pairs[seen].tolist(), weight.tolist(), strict=True)), failure.tolist(), share.tolist())
 
 
-def _corrected(own: np.ndarray, hashes: np.ndarray, elsewhere: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Counts over the whole corpus: the own ones, but for hashes that other parts have as well."""
-    grams, totals = elsewhere
-    if not len(grams):
-        return own
-    at = np.minimum(np.searchsorted(grams, hashes), len(grams) - 1)
-    return np.where(grams[at] == hashes, totals[at], own)
+def _by_range(hashes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the hashes, the ranges of hashes that they fall into, and where each range begins."""
+    order = np.argsort(hashes)
+    found = (hashes[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    numbers, begins = np.unique(found, return_index=True)
+    return order, numbers.astype(np.int64), begins
+
+
+def _lists(values: np.ndarray, begins: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(begins, len(values)).astype(np.int32), values)
+
+
+def sum_counts(group: pa.Table) -> pa.Table:
+    """The totals over all parts of the grams in one range of hashes, in the order each part sent them."""
+    lists = group["grams"].combine_chunks()
+    grams, at = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
+    totals = np.bincount(at, pc.list_flatten(group["n"].combine_chunks()).to_numpy(), len(grams)).astype(np.int64)[at]
+    sizes = pc.list_value_length(lists).to_numpy()
+    return pa.table({"part": group["part"], "range": group["range"], "totals": _lists(totals, np.cumsum(sizes) - sizes)})
 
 
 def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -128,9 +140,10 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
     the text and its end under a smoothed word-pair model; ``base_score`` uses word frequencies
     alone, each count raised by one half.
 
-    Documents are dealt into parts of ``PART_BYTES``. Counts are summed over the corpus, and
-    each part gets back the totals of those words and pairs it shares with other parts. So a
-    task holds exactly the states and arcs that its documents can reach, however large the model.
+    Documents are dealt into parts of ``PART_BYTES``. Each part counts its words and pairs and sends
+    them, by range of their hashes, to be summed over the corpus. Only the totals come back, in the
+    same order. So a task holds exactly the states and arcs that its documents can reach, however
+    large the model.
 
     NULL and empty texts consist of their end. Without training rows every word is unknown.
     Input columns named like an output are replaced.
@@ -154,20 +167,23 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
     def count_grams(group: pa.Table) -> pa.Table:
         tokens = tokenize(group["row"].combine_chunks().field(text))
         words, _, pairs, pair_counts = _counts(tokens, group["trains"].to_numpy())
-        grams = np.concatenate([tokens.words, pairs]).view(np.int64)
-        return pa.table({"gram": grams, "part": np.full(len(grams), group["part"][0].as_py(), np.int32), "n": np.concatenate([words, pair_counts])})
+        grams, n = np.concatenate([tokens.words, pairs]), np.concatenate([words, pair_counts])
+        order, ranges, begins = _by_range(grams, parts)
+        return pa.table({
+            "range": ranges, "part": np.full(len(ranges), group["part"][0].as_py(), np.int32),
+            "grams": _lists(grams[order].view(np.int64), begins), "n": _lists(n[order], begins)})
 
-    grams = rows.groupBy("part").applyInArrow(count_grams, "gram long, part int, n long")
-    # A word or pair has at most one row for each part.
-    shared = grams.withColumn("total", F.sum("n").over(Window.partitionBy("gram"))).where("total != n").select("part", "gram", "total")
+    counts = rows.groupBy("part").applyInArrow(count_grams, "range long, part int, grams array<long>, n array<long>")
+    totals = counts.groupBy("range").applyInArrow(sum_counts, "part int, range long, totals array<long>")
 
-    def score(group: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    def score(group: pa.Table, totals: pa.Table) -> pa.Table:
         tokens = tokenize(group["row"].combine_chunks().field(text))
         words, pairs, pair_hashes, pair_counts = _counts(tokens, group["trains"].to_numpy())
-        order = np.argsort(elsewhere["gram"].to_numpy().view(np.uint64))
-        found = elsewhere["gram"].to_numpy().view(np.uint64)[order], elsewhere["total"].to_numpy()[order]
-        words = _corrected(words, tokens.words, found)
-        automaton = build_automaton(words, pairs, _corrected(pair_counts, pair_hashes, found), total)
+        overall = np.empty(len(words) + len(pairs), np.int64)
+        order = _by_range(np.concatenate([tokens.words, pair_hashes]), parts)[0]
+        overall[order] = pc.list_flatten(totals.sort_by("range")["totals"].combine_chunks()).to_numpy()
+        words, pair_counts = overall[: len(words)], overall[len(words) :]
+        automaton = build_automaton(words, pairs, pair_counts, total)
         stops = np.cumsum(tokens.sizes)
         starts = stops - tokens.sizes
         base = np.log10((words + 0.5) / (total.tokens + 0.5 * (total.distinct + 1)))
@@ -178,5 +194,5 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
 
     outputs = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
     schema = rows.select("row", *[F.lit(None).cast(t).alias(n) for n, t in outputs.items()]).schema
-    scored = rows.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(score, schema)
+    scored = rows.groupBy("part").cogroup(totals.groupBy("part")).applyInArrow(score, schema)
     return with_outputs("row", scored, list(outputs), docs)

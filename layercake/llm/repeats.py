@@ -93,17 +93,17 @@ def anchored_pieces(codes: np.ndarray, sizes: np.ndarray, length: int, run: int)
         grams ^= grams >> np.uint64(29)
         width *= 2
     grams = (grams * np.uint64(0xBF58476D1CE4E5B9)) ^ (grams >> np.uint64(32))
-    # Smallest hash and its place among 1, 2, 4, ... runs from each position on; the left one if equal.
     window = length - run + 1
     if len(grams) < window:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    least, place, width = grams, np.arange(len(grams), dtype=np.int32), 1
+    # Smallest hash among 1, 2, 4, ... runs from each position on, with its place in the lower half;
+    # the left one if equal.
+    least, width = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64), 1
     while width < window:
         step = min(width, window - width)
-        right = least[step:] < least[:-step]
-        place = np.where(right, place[step:], place[:-step])
         least = np.minimum(least[step:], least[:-step])
         width += step
+    place = least.astype(np.uint32)
     ends = np.cumsum(sizes)
     starts = np.arange(len(least))
     owner = np.repeat(np.arange(len(sizes)), sizes)[: len(least)]
@@ -123,13 +123,14 @@ def _chunks(texts: pa.Array, unit) -> Iterator[tuple[slice, Symbols]]:
             yield slice(a, b), unit.split(texts[a:b])
 
 
-def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray],
+def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], np.ndarray],
                  text: str = "text", key: str = "doc_id") -> DataFrame:
     """Add ``n_symbols``, ``removed`` (merged symbol ranges as ``start``, ``stop``) and ``kept`` (the text's
     bytes without them; words are joined by single spaces) to every document.
 
-    ``decide(pieces, piece_of, docs)`` looks at the pieces of one group: the distinct texts, and for
-    every occurrence its text's number and its document's id. It returns, for all windows of
+    ``decide(pieces, anchors, piece_of, docs)`` looks at the pieces of one group: the distinct texts with
+    their anchors, and for every occurrence its text's number and its document's id. Equal windows
+    lie in texts of one anchor, and no text holds a window twice. It returns, for all windows of
     the first occurrence, then of the second and so on, whether the window is to go.
     """
     parts = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART_BYTES
@@ -173,7 +174,9 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
     def judge(group: pa.Table) -> pa.Table:
         coded = group["piece"].combine_chunks().dictionary_encode()
         windows = _window_counts(coded.dictionary, unit, length)[coded.indices.to_numpy()]
-        gone = decide(coded.dictionary, coded.indices.to_numpy(), group["doc"].to_numpy())
+        piece_of, anchors = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        anchors[piece_of] = group["anchor"].to_numpy()
+        gone = decide(coded.dictionary, anchors, piece_of, group["doc"].to_numpy())
         # Runs of windows to go, each within one piece.
         owner = np.repeat(np.arange(len(windows)), windows)
         nth = np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]

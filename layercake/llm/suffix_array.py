@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from layercake.llm.repeats import Bytes, find_repeats
@@ -12,13 +13,18 @@ from layercake.llm.repeats import Bytes, find_repeats
 def _names(*columns: np.ndarray) -> np.ndarray:
     """Numbers from 1 that order tuples as their values do."""
     names = columns[0]
+    most = int(names.max(initial=0)) + 1
     for column in columns[1:]:
-        names = np.unique(names * (int(column.max(initial=0)) + 1) + column, return_inverse=True)[1]
-    return names + 1
+        radix = int(column.max(initial=0)) + 1
+        if most * radix > 2**62:
+            names = np.unique(names, return_inverse=True)[1]
+            most = int(names.max(initial=0)) + 1
+        names, most = names * radix + column, most * radix
+    return np.unique(names, return_inverse=True)[1] + 1
 
 
-def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``codes`` (numbers from 1) in the order of their suffixes.
+def suffix_array(codes: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Positions of ``codes`` (numbers from 1) in the order of their suffixes; all, or those ``wanted``.
 
     Only the first ``depth`` symbols need to be in order. Positions not divisible by three are a
     difference cover: at most two steps lead from any two positions to two of them. They are
@@ -28,12 +34,13 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     """
     n = len(codes)
     if n < 3:
-        return np.array(sorted(range(n), key=lambda i: codes[i:].tolist()), np.int64)
+        order = np.array(sorted(range(n), key=lambda i: codes[i:].tolist()), np.int64)
+        return order if wanted is None else order[wanted[order]]
     s = np.concatenate([codes, np.zeros(4, np.int64)])
     sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
     names = _names(s[sample], s[sample + 1], s[sample + 2])
     deeper = depth > 3 and names.max() < len(names)
-    sample = sample[suffix_array(names, -(-depth // 3)) if deeper else np.argsort(names, kind="stable")]
+    sample = sample[suffix_array(names, -(-depth // 3)) if deeper else np.argsort(names)]
     rank = np.zeros(n + 4, np.int64)
     rank[sample] = np.arange(1, len(sample) + 1)
 
@@ -43,14 +50,16 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
         pairs = np.unique(pairs, return_inverse=True)[1]
     after_one = lambda p: s[p] * ranks + rank[p + 1]
     after_two = lambda p: pairs[p] * ranks + rank[p + 2]
-    rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(after_one(rest), kind="stable")]
-    sample = sample[sample < n]
+    rest, sample = np.arange(0, n, 3), sample[sample < n]
+    if wanted is not None:
+        rest, sample = rest[wanted[rest]], sample[wanted[sample]]
+    rest = rest[np.argsort(after_one(rest))]
     ones, twos = sample[sample % 3 == 1], sample[sample % 3 == 2]
     smaller = np.searchsorted(after_one(ones), after_one(rest)) + np.searchsorted(after_two(twos), after_two(rest))
     # Suffixes that agree beyond ``depth`` may come in any order; the slots still have to rise.
     slots = np.arange(len(rest)) + np.maximum.accumulate(smaller)
-    merged, free = np.empty(n, np.int64), np.ones(n, bool)
+    merged = np.empty(len(rest) + len(sample), np.int64)
+    free = np.ones(len(merged), bool)
     free[slots] = False
     merged[slots], merged[free] = rest, sample
     return merged
@@ -84,23 +93,28 @@ def remove_repeated_text(docs: DataFrame, length: int, text: str = "text", key:
     NULL and empty texts have no bytes. A NULL id counts as larger than all others; rows that
     repeat an id do not take text from each other. Input columns named like an output are replaced.
     """
-    def decide(pieces: pa.Array, piece_of: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        texts = pieces.to_pylist()
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        sizes = np.array([len(t) for t in texts], np.int64)
+    def decide(pieces: pa.Array, anchors: np.ndarray, piece_of: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        windows = sizes - length + 1
+        starts = np.cumsum(windows) - windows
         holder = np.full(len(sizes), np.iinfo(np.int64).max)
         np.minimum.at(holder, piece_of, ids)
-        order = suffix_array(data.astype(np.int64) + 1, length)
-        new = np.flatnonzero(~_begin_alike(data, order, length))
-        # Suffixes that run out of their piece are no window of any document.
-        nth = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        whole = nth <= np.repeat(sizes - length, sizes)
-        owners = np.where(whole, np.repeat(holder, sizes), np.iinfo(np.int64).max)
-        first = np.empty(len(data), np.int64)
-        first[order] = np.repeat(np.minimum.reduceat(owners[order], new), np.diff([*new, len(data)])) if len(data) else 0
-        first = first[whole]
-        windows = sizes - length + 1
-        starts, own = np.cumsum(windows) - windows, windows[piece_of]
+        first = np.repeat(holder, windows)
+        # A text that is alone at its anchor has only its own copies to be compared with.
+        _, at, texts = np.unique(anchors, return_inverse=True, return_counts=True)
+        several = texts[at] > 1
+        data = np.frombuffer(b"".join(pieces.filter(several).to_pylist()), np.uint8)
+        if len(data):
+            # Suffixes that run out of their piece are no window of any document.
+            some = sizes[several]
+            whole = np.arange(len(data)) - np.repeat(np.cumsum(some) - some, some) <= np.repeat(some - length, some)
+            order = suffix_array(data.astype(np.int64) + 1, length, whole)
+            new = np.flatnonzero(~_begin_alike(data, order, length))
+            owners = np.repeat(holder, np.where(several, windows, 0))
+            order = (np.cumsum(whole) - 1)[order]
+            owners[order] = np.repeat(np.minimum.reduceat(owners[order], new), np.diff([*new, len(order)]))
+            first[np.repeat(several, windows)] = owners
+        own = windows[piece_of]
         at = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own - starts[piece_of], own)
         return first[at] < np.repeat(ids, own)
 

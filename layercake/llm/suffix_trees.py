@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, length: int, text: str = "text", k
     NULL and empty texts have no words. Repeated rows are copies of each other. Input columns
     named like an output are replaced.
     """
-    def decide(pieces: pa.Array, piece_of: np.ndarray, _: np.ndarray) -> np.ndarray:
+    def decide(pieces: pa.Array, _anchors: np.ndarray, piece_of: np.ndarray, _ids: np.ndarray) -> np.ndarray:
         symbols = Words.split(pieces.cast(pa.string()))
         nodes, sizes = tree_nodes(Words.codes(symbols), length), symbols.sizes
         windows = sizes - length + 1

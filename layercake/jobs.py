@@ -19,6 +19,7 @@ from layercake.plans import analytics as A
 from layercake.plans import audits as AU
 from layercake.plans import checks as C
 from layercake.plans import gold as G
+from layercake.plans import insights as I
 from layercake.plans import pipeline as PL
 from layercake.plans import silver as SV
 from layercake.sources import landed as L
@@ -183,6 +184,25 @@ def gross_margin_by_category_year(spark: SparkSession, source_dir: str) -> DataF
     return A.gross_margin_by_category_year(star_, silver["crm_prd_info"])
 
 
+def silver_code_domains(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return I.silver_code_domains(_silver_plans(spark, source_dir, as_of))
+
+
+def product_versions_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    silver = _silver_plans(spark, source_dir, as_of)
+    return I.product_versions_as_of(silver["crm_sales_details"], silver["crm_prd_info"])
+
+
+def reconcile_sales_layers(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    raw = read_table(spark, source_dir, "crm_sales_details")
+    return I.reconcile_sales_layers(raw, SV.silver_sales(raw, load_time(spark, as_of)), star(spark, source_dir, as_of).fact_sales)
+
+
+def customer_age_bands(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    as_of = load_time(spark, as_of)
+    return I.customer_age_bands(star(spark, source_dir, as_of), as_of)
+
+
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.repeat_purchase_rate(star(spark, source_dir))
 

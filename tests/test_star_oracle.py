@@ -9,6 +9,7 @@ import pytest
 from layercake import jobs
 from layercake.plans import analytics as A
 from layercake.plans import gold as G
+from layercake.plans import insights as I
 from layercake.plans import silver as SV
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -36,6 +37,10 @@ CASES = [
     (jobs.customers_by_country_gender, A.CUSTOMERS_BY_COUNTRY_GENDER_SQL),
     (jobs.orphan_facts, A.ORPHAN_FACTS_SQL),
     (jobs.gross_margin_by_category_year, A.GROSS_MARGIN_BY_CATEGORY_YEAR_SQL),
+    (jobs.silver_code_domains, I.SILVER_CODE_DOMAINS_SQL),
+    (jobs.product_versions_as_of, I.PRODUCT_VERSIONS_AS_OF_SQL),
+    (jobs.reconcile_sales_layers, I.RECONCILE_SALES_LAYERS_SQL),
+    (jobs.customer_age_bands, I.CUSTOMER_AGE_BANDS_SQL),
     (jobs.repeat_purchase_rate, A.REPEAT_PURCHASE_RATE_SQL),
 ]
 

@@ -135,7 +135,7 @@ def publish_star(spark: SparkSession, wh: Warehouse, silver: dict[str, DataFrame
     fact = G.fact_sales(silver["crm_sales_details"], stored_dc, stored_dp)
     versions["fact_sales"] = wh.write_counted("gold", "fact_sales", fact, load_id)
     wh.commit("gold", versions, load_id)
-    wh.publish_views("gold")
+    wh.publish_views("gold", list(versions))
     return versions
 
 
@@ -185,11 +185,9 @@ def upsert_customers(spark: SparkSession, wh: Warehouse, bronze_customers: DataF
     wh.full_refresh(CUSTOMER_HISTORY, load_id, delivery, load_id)
     history = [path for path, _ in wh.versions(CUSTOMER_HISTORY).values()]
     delivered = spark.read.schema(S.BRONZE["crm_cust_info"]).parquet(*history)
-    if wh.exists("silver", "crm_cust_info"):
-        current = wh.table("silver", "crm_cust_info")
-    else:
-        current = SV.silver_customers(bronze_customers, as_of)
-    return wh.full_refresh("silver", "crm_cust_info", merge_customers(current, bronze_customers, delivered, as_of), load_id)
+    merged_from, _ = wh.versions("silver").get("crm_cust_info", (None, 0))
+    current = spark.read.parquet(merged_from) if merged_from else SV.silver_customers(bronze_customers, as_of)
+    return wh.full_refresh("silver", "crm_cust_info", merge_customers(current, bronze_customers, delivered, as_of), load_id, merged_from)
 
 
 def audit_layer(spark: SparkSession, wh: Warehouse, layer: str, as_of: dt.datetime) -> DataFrame:

@@ -1,8 +1,8 @@
 """A versioned Parquet table store with an append-only commit log per layer.
 
 Every write goes to a fresh directory, and nothing is ever overwritten or deleted. A table's
-current version is named by the newest complete commit record that mentions it; a record is
-one small JSON file written after its tables. Replacing several tables together (the gold
+current version is named by the newest complete commit record that mentions it, by the time of
+the commit, not of the load's start; a record is one small JSON file written after its tables. Replacing several tables together (the gold
 star) is one commit, so a reader that resolves tables through :meth:`Warehouse.snapshot`
 never sees a mix of loads, and a load that stops before its commit leaves the previous
 tables readable and current. A rerun simply writes new directories and a new commit.
@@ -36,6 +36,10 @@ def new_load_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+class StaleMergeError(RuntimeError):
+    """A merge read a table version that another load has replaced since; run the merge again."""
+
+
 class Warehouse:
     """Layers of versioned tables under one root folder (any Hadoop-compatible path)."""
 
@@ -79,11 +83,18 @@ class Warehouse:
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self._commit_dir(layer)}/{load_id}")
 
-    def full_refresh(self, layer: str, table: str, df: DataFrame, load_id: str | None = None) -> DataFrame:
+    def full_refresh(self, layer: str, table: str, df: DataFrame, load_id: str | None = None,
+                     merged_from: str | None = None) -> DataFrame:
         """Replace one table's whole contents: write a new version, make it current, and
-        return the stored rows. A rerun adds no duplicates; a failure changes nothing."""
+        return the stored rows. A rerun adds no duplicates; a failure changes nothing.
+
+        A merge names the version it read as ``merged_from``. If that is no longer current once
+        the new rows are written, :class:`StaleMergeError` is raised instead of undoing the other load.
+        """
         load_id = load_id or new_load_id()
         path, rows = self.write_counted(layer, table, df, load_id)
+        if merged_from is not None and self.versions(layer)[table][0] != merged_from:
+            raise StaleMergeError(f"{layer}.{table} was replaced during the merge")
         self.commit(layer, {table: (path, rows)}, load_id)
         return self.spark.read.parquet(path)
 
@@ -96,10 +107,12 @@ class Warehouse:
         """
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commit_dir(layer)}/*")
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         # One row per table of the layer comes back.
-        current = log.groupBy("table_name").agg(F.max_by(F.struct("path", "rows"), "commit_id").alias("v"))
+        current = log.groupBy("table_name").agg(F.max_by(F.struct("path", "rows"), F.struct("committed_at", "commit_id")).alias("v"))
         return {r.table_name: (r.v.path, r.v.rows) for r in current.collect()}
 
     def snapshot(self, layer: str) -> dict[str, DataFrame]:
@@ -115,10 +128,18 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return table in self.versions(layer)
 
-    def publish_views(self, layer: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-        """Register the layer's current tables as temporary views for SQL users."""
-        tables = self.snapshot(layer)
-        for name, df in tables.items():
-            if names is None or name in names:
-                df.createOrReplaceTempView(name)
-        return tables
+    def publish_views(self, layer: str, names: list[str]) -> None:
+        """Create lasting SQL views of tables that are always committed together.
+
+        Each view looks up the newest commit naming all of ``names`` when it is read. So one commit
+        switches all views at once, and every session that shares the catalog can read them.
+        """
+        listed = ", ".join(f"'{n}'" for n in names)
+        newest = f"""SELECT max_by(commit_id, struct(committed_at, commit_id)) FROM (
+            SELECT commit_id, max(committed_at) AS committed_at FROM json.`{self._commit_dir(layer)}/*`
+            WHERE table_name IN ({listed}) GROUP BY commit_id HAVING count(*) = {len(names)})"""
+        current = self.versions(layer)
+        for name in names:
+            columns = ", ".join(f"`{c}`" for c in self.spark.read.parquet(current[name][0]).columns)
+            self.spark.sql(f"""CREATE OR REPLACE VIEW `{name}` AS
+                SELECT {columns} FROM parquet.`{self._table_dir(layer, name)}` WHERE v = ({newest})""")

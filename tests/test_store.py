@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from layercake.sources.store import Warehouse, new_load_id
+from layercake.sources.store import StaleMergeError, Warehouse, new_load_id
 
 
 def test_store_versions_and_snapshots(spark):
@@ -32,3 +32,32 @@ def test_failed_write_leaves_current_version(spark):
     with pytest.raises(Exception):
         wh.full_refresh("silver", "t", broken)
     assert wh.table("silver", "t").count() == 4
+
+
+def test_last_commit_wins_and_stale_merges_fail(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="store-"))
+    early = new_load_id()
+    wh.full_refresh("silver", "t", spark.range(2))
+    read = wh.versions("silver")["t"][0]
+    wh.full_refresh("silver", "t", spark.range(5), early)  # started first, finished last
+    assert wh.table("silver", "t").count() == 5
+    with pytest.raises(StaleMergeError):
+        wh.full_refresh("silver", "t", spark.range(3), merged_from=read)
+    assert wh.table("silver", "t").count() == 5
+
+
+def test_one_commit_switches_all_views(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="store-"))
+
+    def load(n):
+        load_id = new_load_id()
+        versions = {name: wh.write_counted("gold", name, spark.range(n), load_id) for name in ("view_a", "view_b")}
+        wh.commit("gold", versions, load_id)
+
+    counts = lambda: [spark.newSession().table(name).count() for name in ("view_a", "view_b")]
+    load(2)
+    wh.publish_views("gold", ["view_a", "view_b"])
+    assert counts() == [2, 2]
+    wh.write("gold", "view_a", spark.range(9), new_load_id())  # never committed
+    load(3)
+    assert counts() == [3, 3]

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layercake.llm.common import with_outputs
+from layercake.llm.counts import COUNTS, counted, in_order_of, sum_over_parts
 
 #: Text bytes handled by one task at a time.
 PART_BYTES = 4_000_000
@@ -147,17 +148,17 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
     def count_anchors(group: pa.Table) -> pa.Table:
         found = [anchor for _, _, (_, _, anchor) in pieces_of(group)]
         anchors, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-        return pa.table({"anchor": anchors.view(np.int64), "part": np.full(len(n), group["part"][0].as_py(), np.int32), "n": n})
+        return counted(anchors, n, group["part"][0].as_py(), parts)
 
-    anchors = rows.applyInArrow(count_anchors, "anchor long, part int, n long")
-    # An anchor has at most one row for each part.
-    shared = anchors.withColumn("total", F.sum("n").over(Window.partitionBy("anchor"))).where("total > 1").select("part", "anchor")
+    totals = sum_over_parts(rows.applyInArrow(count_anchors, COUNTS))
 
-    def cut_pieces(group: pa.Table, known: pa.Table) -> pa.Table:
-        known, out = np.sort(known["anchor"].to_numpy().view(np.uint64)), []
+    def cut_pieces(group: pa.Table, totals: pa.Table) -> pa.Table:
+        found, out = list(pieces_of(group)), []
+        anchors, at = np.unique(np.concatenate([*(anchor for _, _, (_, _, anchor) in found), np.zeros(0, np.uint64)]), return_inverse=True)
+        shared = (in_order_of(anchors, totals) > 1)[at]
         uid, doc = (group[c].to_numpy() for c in ("uid", "doc"))
-        for place, s, (a, b, anchor) in pieces_of(group) if len(known) else ():
-            use = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
+        for place, s, (a, b, anchor) in found:
+            use, shared = shared[: len(a)], shared[len(a) :]
             a, b, anchor = a[use], b[use], anchor[use]
             ends = np.cumsum(s.sizes)
             owner = np.searchsorted(ends, a, side="right")
@@ -169,7 +170,7 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
         return pa.concat_tables(out) if out else pieces_schema.empty_table()
 
     pieces_schema = pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), ("uid", pa.int64()), ("doc", pa.int64()), ("start", pa.int32())])
-    pieces = rows.cogroup(shared.groupBy("part")).applyInArrow(cut_pieces, "anchor long, piece binary, uid long, doc long, start int")
+    pieces = rows.cogroup(totals.groupBy("part")).applyInArrow(cut_pieces, "anchor long, piece binary, uid long, doc long, start int")
 
     def judge(group: pa.Table) -> pa.Table:
         coded = group["piece"].combine_chunks().dictionary_encode()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layercake.llm.common import with_outputs
+from layercake.llm.counts import COUNTS, counted, in_order_of, sum_over_parts
 
 #: Text bytes that are scored together; the part of the model they need fits one task.
 PART_BYTES = 16_000_000
@@ -112,27 +113,6 @@ def build_automaton(words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarra
     return BackoffAutomaton(dict(zip(pairs[seen].tolist(), weight.tolist(), strict=True)), failure.tolist(), share.tolist())
 
 
-def _by_range(hashes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of the hashes, the ranges of hashes that they fall into, and where each range begins."""
-    order = np.argsort(hashes)
-    found = (hashes[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-    numbers, begins = np.unique(found, return_index=True)
-    return order, numbers.astype(np.int64), begins
-
-
-def _lists(values: np.ndarray, begins: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(begins, len(values)).astype(np.int32), values)
-
-
-def sum_counts(group: pa.Table) -> pa.Table:
-    """The totals over all parts of the grams in one range of hashes, in the order each part sent them."""
-    lists = group["grams"].combine_chunks()
-    grams, at = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
-    totals = np.bincount(at, pc.list_flatten(group["n"].combine_chunks()).to_numpy(), len(grams)).astype(np.int64)[at]
-    sizes = pc.list_value_length(lists).to_numpy()
-    return pa.table({"part": group["part"], "range": group["range"], "totals": _lists(totals, np.cumsum(sizes) - sizes)})
-
-
 def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to every document.
 
@@ -168,20 +148,14 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
         tokens = tokenize(group["row"].combine_chunks().field(text))
         words, _, pairs, pair_counts = _counts(tokens, group["trains"].to_numpy())
         grams, n = np.concatenate([tokens.words, pairs]), np.concatenate([words, pair_counts])
-        order, ranges, begins = _by_range(grams, parts)
-        return pa.table({
-            "range": ranges, "part": np.full(len(ranges), group["part"][0].as_py(), np.int32),
-            "grams": _lists(grams[order].view(np.int64), begins), "n": _lists(n[order], begins)})
+        return counted(grams, n, group["part"][0].as_py(), parts)
 
-    counts = rows.groupBy("part").applyInArrow(count_grams, "range long, part int, grams array<long>, n array<long>")
-    totals = counts.groupBy("range").applyInArrow(sum_counts, "part int, range long, totals array<long>")
+    totals = sum_over_parts(rows.groupBy("part").applyInArrow(count_grams, COUNTS))
 
     def score(group: pa.Table, totals: pa.Table) -> pa.Table:
         tokens = tokenize(group["row"].combine_chunks().field(text))
         words, pairs, pair_hashes, pair_counts = _counts(tokens, group["trains"].to_numpy())
-        overall = np.empty(len(words) + len(pairs), np.int64)
-        order = _by_range(np.concatenate([tokens.words, pair_hashes]), parts)[0]
-        overall[order] = pc.list_flatten(totals.sort_by("range")["totals"].combine_chunks()).to_numpy()
+        overall = in_order_of(np.concatenate([tokens.words, pair_hashes]), totals)
         words, pair_counts = overall[: len(words)], overall[len(words) :]
         automaton = build_automaton(words, pairs, pair_counts, total)
         stops = np.cumsum(tokens.sizes)

@@ -13,19 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 COUNTS = "range long, part int, hashes array<long>, n array<long>"
+#: Hashes lose their upper half within a range. Half the size, for uses where a rare mix-up does no harm.
+SHORT_COUNTS = COUNTS.replace("array<long>", "array<int>", 1)
 
 
 def _lists(values: np.ndarray, begins: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(begins, len(values)).astype(np.int32), values)
 
 
-def counted(hashes: np.ndarray, n: np.ndarray, part: int, ranges: int) -> pa.Table:
-    """The distinct hashes (unsigned) of one part with their counts, as rows of ``COUNTS``."""
+def counted(hashes: np.ndarray, n: np.ndarray, part: int, ranges: int, short: bool = False) -> pa.Table:
+    """The distinct hashes (unsigned) of one part with their counts, as rows of ``COUNTS`` or ``SHORT_COUNTS``."""
     order = np.argsort(hashes)
     found, begins = np.unique((hashes[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
     return pa.table({
         "range": found.astype(np.int64), "part": np.full(len(found), part, np.int32),
-        "hashes": _lists(hashes[order].view(np.int64), begins), "n": _lists(n[order], begins)})
+        "hashes": _lists(hashes[order].astype(np.int32 if short else np.int64), begins), "n": _lists(n[order], begins)})
 
 
 def _sum_range(group: pa.Table) -> pa.Table:

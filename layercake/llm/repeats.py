@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layercake.llm.common import with_outputs
-from layercake.llm.counts import COUNTS, counted, in_order_of, sum_over_parts
+from layercake.llm.counts import SHORT_COUNTS, counted, in_order_of, sum_over_parts
 
 #: Text bytes handled by one task at a time.
 PART_BYTES = 4_000_000
@@ -111,7 +111,8 @@ def anchored_pieces(codes: np.ndarray, sizes: np.ndarray, length: int, run: int)
     inside = starts + length <= ends[owner]
     change = np.flatnonzero(inside & np.concatenate([[True], (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])]))
     stop = np.flatnonzero(inside & np.concatenate([(place[1:] != place[:-1]) | (owner[1:] != owner[:-1]) | ~inside[1:], [True]]))
-    return change, stop, grams[place[change]]
+    # Smallest hashes are small; the product spreads them over the whole range again.
+    return change, stop, grams[place[change]] * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _chunks(texts: pa.Array, unit) -> Iterator[tuple[slice, Symbols]]:
@@ -148,15 +149,16 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
     def count_anchors(group: pa.Table) -> pa.Table:
         found = [anchor for _, _, (_, _, anchor) in pieces_of(group)]
         anchors, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-        return counted(anchors, n, group["part"][0].as_py(), parts)
+        return counted(anchors, n, group["part"][0].as_py(), parts, short=True)
 
-    totals = sum_over_parts(rows.applyInArrow(count_anchors, COUNTS))
+    # An anchor that is taken for a shared one only sends a piece too many.
+    totals = sum_over_parts(rows.applyInArrow(count_anchors, SHORT_COUNTS))
 
     def cut_pieces(group: pa.Table, totals: pa.Table) -> pa.Table:
         found, out = list(pieces_of(group)), []
         anchors, at = np.unique(np.concatenate([*(anchor for _, _, (_, _, anchor) in found), np.zeros(0, np.uint64)]), return_inverse=True)
         shared = (in_order_of(anchors, totals) > 1)[at]
-        uid, doc = (group[c].to_numpy() for c in ("uid", "doc"))
+        part, nth, doc = group["part"][0].as_py(), _numbered(group["uid"]), group["doc"].to_numpy()
         for place, s, (a, b, anchor) in found:
             use, shared = shared[: len(a)], shared[len(a) :]
             a, b, anchor = a[use], b[use], anchor[use]
@@ -165,17 +167,18 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
             raw = s.data.tobytes()
             pieces = [raw[x:y] for x, y in zip(s.starts[a].tolist(), s.stops[b + length - 1].tolist(), strict=True)]
             out.append(pa.table({
-                "anchor": anchor.view(np.int64), "piece": pa.array(pieces, pa.binary()), "uid": uid[place][owner], "doc": doc[place][owner],
-                "start": (a - (ends - s.sizes)[owner]).astype(np.int32)}))
+                "anchor": anchor.astype(np.int32), "piece": pa.array(pieces, pa.binary()), "part": np.full(len(a), part, np.int32),
+                "nth": nth[place][owner], "start": (a - (ends - s.sizes)[owner]).astype(np.int32), "doc": doc[place][owner]}))
         return pa.concat_tables(out) if out else pieces_schema.empty_table()
 
-    pieces_schema = pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), ("uid", pa.int64()), ("doc", pa.int64()), ("start", pa.int32())])
-    pieces = rows.cogroup(totals.groupBy("part")).applyInArrow(cut_pieces, "anchor long, piece binary, uid long, doc long, start int")
+    pieces_schema = pa.schema([
+        ("anchor", pa.int32()), ("piece", pa.binary()), ("part", pa.int32()), ("nth", pa.int32()), ("start", pa.int32()), ("doc", pa.int64())])
+    pieces = rows.cogroup(totals.groupBy("part")).applyInArrow(cut_pieces, "anchor int, piece binary, part int, nth int, start int, doc long")
 
     def judge(group: pa.Table) -> pa.Table:
         coded = group["piece"].combine_chunks().dictionary_encode()
         windows = _window_counts(coded.dictionary, unit, length)[coded.indices.to_numpy()]
-        piece_of, anchors = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        piece_of, anchors = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
         anchors[piece_of] = group["anchor"].to_numpy()
         gone = decide(coded.dictionary, anchors, piece_of, group["doc"].to_numpy())
         # Runs of windows to go, each within one piece.
@@ -184,17 +187,17 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
         new = np.concatenate([[True], owner[1:] != owner[:-1]])
         first = np.flatnonzero(gone & (new | ~np.concatenate([[False], gone[:-1]])))
         last = np.flatnonzero(gone & (np.concatenate([new[1:], [True]]) | ~np.concatenate([gone[1:], [False]])))
-        begin, uid = group["start"].to_numpy()[owner[first]], group["uid"].to_numpy()[owner[first]]
-        return pa.table({"uid": uid, "start": (begin + nth[first]).astype(np.int32), "stop": (begin + nth[last] + length).astype(np.int32)})
+        begin, part, text_no = (group[c].to_numpy()[owner[first]] for c in ("start", "part", "nth"))
+        return pa.table({"part": part, "nth": text_no, "start": (begin + nth[first]).astype(np.int32), "stop": (begin + nth[last] + length).astype(np.int32)})
 
     bucket = F.pmod("anchor", F.lit(parts)).alias("bucket")
-    spans = pieces.groupBy(bucket).applyInArrow(judge, "uid long, start int, stop int").withColumn("part", F.pmod("uid", F.lit(parts)).cast("int"))
+    spans = pieces.groupBy(bucket).applyInArrow(judge, "part int, nth int, start int, stop int")
 
     def assemble(group: pa.Table, spans: pa.Table) -> pa.Table:
-        order = np.lexsort([spans["start"].to_numpy(), spans["uid"].to_numpy()])
-        owner, begin, end = (spans[c].to_numpy()[order] for c in ("uid", "start", "stop"))
-        uid = group["uid"].to_numpy()
-        own = np.stack([np.searchsorted(owner, uid), np.searchsorted(owner, uid, side="right")], axis=1).tolist()
+        order = np.lexsort([spans["start"].to_numpy(), spans["nth"].to_numpy()])
+        owner, begin, end = (spans[c].to_numpy()[order] for c in ("nth", "start", "stop"))
+        nth = _numbered(group["uid"])
+        own = np.stack([np.searchsorted(owner, nth), np.searchsorted(owner, nth, side="right")], axis=1).tolist()
         counts, removed, kept = [], [], []
         for place, s in _chunks(group["row"].combine_chunks().field(text), unit):
             raw, at = s.data.tobytes(), 0
@@ -213,6 +216,11 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
     return with_outputs("row", done, list(outputs), docs)
 
 
+def _numbered(uids: pa.ChunkedArray) -> np.ndarray:
+    """Small numbers for the documents of a part, the same in whatever order its rows arrive."""
+    return np.unique(uids.to_numpy(), return_inverse=True)[1].astype(np.int32)
+
+
 def _merged(starts: list[int], stops: list[int]) -> list[list[int]]:
     """Ranges in order of their starts, with those that overlap or touch joined."""
     merged: list[list[int]] = []

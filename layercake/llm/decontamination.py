@@ -50,7 +50,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     for length in sorted(lengths):
         found = _shared_windows(base, items, length, window)
         hits = found if hits is None else hits.unionByName(found)
-    counted = base.select("row", "key", "same", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"))
+    counted = base.select("row", "key", "same", F.coalesce(F.regexp_count(ascii_lower(F.col("text")), F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"))
     if hits is None:
         hits = base.limit(0).select("key", "same", F.lit(0).alias("start"), F.lit(0).alias("stop"), F.lit("").alias("item"))
     spans = hits.groupBy("key", "same").agg(

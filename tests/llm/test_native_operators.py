@@ -60,10 +60,13 @@ def contamination(text, items, window):
 
 def test_decontamination_equals_brute_force(spark, corpus):
     texts = [r.text for r in corpus.orderBy("doc_id").collect()]
+    capitals = corpus.where("doc_id IN (13, 22)").withColumn("text", F.upper("text"))
+    mixed = corpus.where("doc_id IN (13, 22)").withColumn("text", F.translate("text", "aceg", "ACEG"))
+    corpus = corpus.union(capitals.withColumn("doc_id", F.col("doc_id") + 1000)).union(mixed.withColumn("doc_id", F.col("doc_id") + 2000))
     items = [(1, " ".join(texts[13].split()[5:40])), (2, "word"), (10, "A  b"), (3, None), (4, "!"), (5, texts[8][:300]), (5, texts[8][:300]),
              (6, texts[20]), (7, "never seen " * 9), (8, texts[22].upper())]
     found = decontamination.find_contamination(corpus, spark.createDataFrame(items, "item_id long, text string"), 10).collect()
-    assert len(found) == len(texts)
+    assert len(found) == len(texts) + 4
     for r in found:
         n, hit, ids = contamination(r.text, items, 10)
         assert (r.n_words, r["items"]) == (n, ids)

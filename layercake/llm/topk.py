@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layercake.session import materialize
+
 #: Vectors in a tile of queries and in a tile of candidates: one product takes 32 MB.
 QUERY_TILE = 1024
 SHARD_TILE = 4096
@@ -37,16 +39,15 @@ def _best_of_tile(queries: pd.DataFrame, shard: pd.DataFrame, k: int) -> pd.Data
     """The k best candidates of one shard tile for each query of one query tile."""
     width = max(queries["vector"].map(len).max(), shard["vector"].map(len).max())
     shard = shard.sort_values("id")
-    ids, query_ids = shard["id"].to_numpy(), queries["id"].to_numpy()
+    ids = shard["id"].to_numpy()
     scores = _products(_matrix(queries["vector"], width), _matrix(shard["vector"], width))
     out = []
-    for query, row in zip(query_ids, scores, strict=True):
-        # Everything at or above the (k+1)-th score: the query itself may be among them.
-        floor = np.partition(row, -(k + 1))[-(k + 1)] if len(row) > k + 1 else row.min()
-        at = np.flatnonzero(row >= floor)
-        at = at[ids[at] != query]
+    for query, query_id, row in zip(queries["query"], queries["id"], scores, strict=True):
+        at = np.flatnonzero(ids != query_id)
+        if len(at) > k:
+            at = at[row[at] >= np.partition(row[at], -k)[-k]]
         at = at[np.argsort(-row[at], kind="stable")][:k]
-        out.append(pd.DataFrame({"query_id": query, "id": ids[at], "score": row[at]}))
+        out.append(pd.DataFrame({"query": np.full(len(at), query), "query_id": np.full(len(at), query_id), "id": ids[at], "score": row[at]}))
     return pd.concat(out)
 
 
@@ -54,24 +55,25 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for every row of ``queries``.
 
     Both have ``id`` (long) and ``vector`` (array of long). Returns ``query_id``, ``rank`` from 1,
-    ``id`` and ``score``; ties go to the smaller id, a row is never its own result, and fewer
-    than ``k`` others give fewer rows.
+    ``id`` and ``score``; ties go to the smaller id, rows with the query's own id are never results,
+    and fewer than ``k`` others give fewer rows.
 
     Queries and candidates are cut into tiles. Each pair of tiles is one matrix product that
     keeps ``k`` candidates per query; the short lists are then merged per query. Rows with a
-    NULL id or vector take no part, of repeated ids each row counts, and a shorter vector counts
-    as padded with zeros.
+    NULL id or vector take no part, of repeated ids each row counts (as a query, with ``k`` results of
+    its own), and a shorter vector counts as padded with zeros.
     """
     vectors, queries = (d.dropna(subset=["id", "vector"]).select("id", "vector") for d in (vectors, queries))
+    queries = materialize(queries.withColumn("query", F.monotonically_increasing_id()))
     shard_tiles, query_tiles = (max(1, -(-d.count() // tile)) for d, tile in ((vectors, SHARD_TILE), (queries, QUERY_TILE)))
-    tile = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    tile = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = queries.withColumn("query_tile", tile(query_tiles)).withColumn("shard_tile", every(shard_tiles))
-    shards = vectors.withColumn("shard_tile", tile(shard_tiles)).withColumn("query_tile", every(query_tiles))
+    asked = queries.withColumn("query_tile", tile("query", query_tiles)).withColumn("shard_tile", every(shard_tiles))
+    shards = vectors.withColumn("shard_tile", tile("id", shard_tiles)).withColumn("query_tile", every(query_tiles))
 
     pair = ["query_tile", "shard_tile"]
     lists = asked.groupBy(*pair).cogroup(shards.groupBy(*pair)).applyInPandas(
-        lambda q, s: _best_of_tile(q, s, k) if len(q) and len(s) else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64"),
-        "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        lambda q, s: _best_of_tile(q, s, k) if len(q) and len(s) else pd.DataFrame({"query": [], "query_id": [], "id": [], "score": []}, dtype="int64"),
+        "query long, query_id long, id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return lists.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

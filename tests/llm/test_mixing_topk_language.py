@@ -81,6 +81,17 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert topk.top_k(table.limit(0), table, 5).count() == 0
 
 
+def test_top_k_of_repeated_ids(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, [int(x) for x in rng.integers(-9, 9, 3)]) for i in [*range(40), *range(20, 40)]] + [(7, [50 + i, 50, 50]) for i in range(8)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>").repartition(3)
+    expected = []
+    for q, vector in (r for r in rows if r[0] in (7, 30)):
+        scores = sorted((-sum(a * b for a, b in zip(vector, v, strict=True)), i) for i, v in rows if i != q)
+        expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
+    assert sorted(map(tuple, topk.top_k(table, table.where("id IN (7, 30)"), 5).collect())) == sorted(expected)
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     net = language.learn_languages(docs.where("doc_id % 4 > 0"))

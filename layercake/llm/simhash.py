@@ -102,33 +102,36 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int, text: str = "t
     near and is compared only with what meets it there. The space around an anchor bounds that:
     2,081 values for distance 2, however many copies a document has.
 
-    NULL ids take part without naming a component; empty texts share fingerprint 0.
+    Rows with a NULL id link others too, but never name a component: ``component_id`` is NULL only
+    where no id can be reached. Empty texts share fingerprint 0.
     """
     prints = materialize(fingerprints(docs, shingle, text, key))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("node")))
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("least")))
     flips = _flips(1 + (distance + 1) // 2)
 
     def to_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            value, node = (batch[c].to_numpy() for c in ("fingerprint", "node"))
+            value = batch["fingerprint"].to_numpy()
             found = syndromes(value.view(np.uint64))
             for s in np.unique(found):
                 at = np.flatnonzero(found == s)
                 anchors = (value[at].view(np.uint64)[:, None] ^ flips[s]).ravel().view(np.int64)
-                arrays = [anchors, np.repeat(value[at], len(flips[s])), np.repeat(node[at], len(flips[s]))]
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["anchor", "value", "node"])
+                arrays = [anchors, np.repeat(value[at], len(flips[s]))]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["anchor", "value"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            met = [np.array(v.as_py(), np.int64).reshape(-1, 2) for v in batch["met"]]
-            links = {pair for m in met for pair in spanning_links(m[:, 0].copy().view(np.uint64), m[:, 1], distance)}
+            met = [np.array(v.as_py(), np.int64) for v in batch["met"]]
+            links = {pair for m in met for pair in spanning_links(m.view(np.uint64), m, distance)}
             pairs = np.array(sorted(links), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    replicas = nodes.dropna(subset=["node"]).mapInArrow(to_anchors, "anchor long, value long, node long")
-    meetings = replicas.groupBy("anchor").agg(F.collect_list(F.array("value", "node")).alias("met")).where("size(met) > 1")
+    replicas = nodes.select("fingerprint").mapInArrow(to_anchors, "anchor long, value long")
+    meetings = replicas.groupBy("anchor").agg(F.collect_list("value").alias("met")).where("size(met) > 1")
     links = meetings.select("met").mapInArrow(compare, "a long, b long")
-    named = nodes.join(connected_components(links).withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    linked = materialize(nodes.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    reached = materialize(linked.groupBy("component").agg(F.min("least").alias("reached")))
+    named = nodes.join(linked.join(reached, "component").select("fingerprint", "reached"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("reached", "least").alias("component_id"))
     return prints.join(named, "fingerprint").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -41,6 +41,14 @@ def test_near_duplicates_equal_brute_force(corpus, no_rows):
     assert simhash.near_duplicates(no_rows, 3, 2).count() == 0
 
 
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, *_: docs)
+    chain = [(9, 0b0), (None, 0b11), (None, 0b1111), (5, 0b111111), (None, -1), (None, -2), (7, 1 << 40 | 1 << 50 | 1 << 60)]
+    rows = simhash.near_duplicates(spark.createDataFrame(chain, "key long, fingerprint long"), 3, 2, key="key").collect()
+    assert {int(r.fingerprint, 16): r.component_id for r in rows} == {
+        0b0: 5, 0b11: 5, 0b1111: 5, 0b111111: 5, 2**64 - 1: None, 2**64 - 2: None, 1 << 40 | 1 << 50 | 1 << 60: 7}
+
+
 def test_linked_values_share_an_anchor():
     rng = random.Random(1)
     for distance in (0, 1, 2):

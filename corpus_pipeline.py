@@ -26,6 +26,8 @@ def _restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter; they have no language."""
     network = language.learn_languages(docs)
+    if not network.languages:  # no document is labelled, so none can be told a language
+        return docs.where(language.has_letter(F.col("text")))
     docs, names = _neutral(docs)
     found = language.predict_languages(docs, network, names["text"])
     return _restored(found.where(F.col("lang_pred") != language.UNKNOWN), names)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Texts are read in segments of this many bytes; both directions start afresh in each.
@@ -178,16 +178,20 @@ def pooled(net: Network, texts: pa.Array, at_once: int = 1024) -> np.ndarray:
     return sums / np.maximum(sizes, 1)[:, None]
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", seed: int = 0) -> Network:
     """Train on ``SAMPLE_PER_LANGUAGE`` documents of each language, picked by a hash of their ids.
 
-    Rows without a text or language are not used. Of each sampled text, pieces drawn at
+    Rows without a text or language, or labelled ``und``, are not used. Of each sampled text, pieces drawn at
     random teach the network. A table without labelled texts gives a network that knows no language.
     """
     pick = F.xxhash64(F.lit(seed), F.col(key))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), pick.alias("pick")).where("length(text) > 0").dropna(
-        subset=["lang"]).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select(
+    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), pick.alias("pick")).where("length(text) > 0").where(
+        F.col("lang") != UNKNOWN).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select(
         "lang", F.encode("text", "UTF-8").substr(1, 20_000).alias("text"), "rank").collect()
     rows.sort(key=lambda r: (r["lang"], r["rank"]))
     return train([bytes(r["text"]) for r in rows], [r["lang"] for r in rows], seed=seed)
@@ -201,7 +205,7 @@ def predict_languages(docs: DataFrame, net: Network, text: str = "text") -> Data
     columns named like an output are replaced.
     """
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"), has_letter(F.col(text)).alias("letters"))
     names = pa.array([*net.languages, UNKNOWN])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

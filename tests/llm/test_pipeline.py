@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -26,6 +27,13 @@ def test_pipeline_keeps_clean_documents(spark, corpus, folder):
     assert {r.shard for r in rows} == set(range(8))
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_unlabelled_documents_with_letters_stay(spark, corpus, folder, label):
+    docs = corpus.withColumn("lang", F.lit(label).cast("string"))
+    dropped = docs.exceptAll(corpus_pipeline.identify_language(spark, docs, folder))
+    assert {r.text for r in dropped.collect()} == {None, "", "   ", "!!! ???"}
+
+
 def test_stages_return_the_columns_of_documents(spark, corpus, no_rows, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, corpus, folder)

@@ -34,9 +34,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and any without an id."""
-    groups = simhash.near_duplicates(docs, jobs.SIMHASH_SHINGLE, jobs.SIMHASH_DISTANCE)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the smallest id, or any if none has an id.
+
+    Ids can repeat or be missing, so rows are told apart by a stored number.
+    """
+    docs, names = _neutral(docs)
+    docs = store(docs.withColumn("number", F.monotonically_increasing_id()))
+    groups = store(simhash.near_duplicates(docs, jobs.SIMHASH_SHINGLE, jobs.SIMHASH_DISTANCE, names["text"], "number"))
+    order = F.struct(F.col(names["doc_id"]).isNull(), names["doc_id"], "number")
+    first = docs.select("number", order.alias("order")).join(groups, "number").groupBy("component_id").agg(F.min("order").alias("order"))
+    repeats = groups.select("number").join(first.select("order.number"), "number", "left_anti")
+    return _restored(docs.join(repeats, "number", "left_anti"), names)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,14 @@ def test_unlabelled_documents_with_letters_stay(spark, corpus, folder, label):
     assert {r.text for r in dropped.collect()} == {None, "", "   ", "!!! ???"}
 
 
+def test_near_duplicates_are_dropped_by_row(spark, folder):
+    copied, clean, other = ("one two three four five", "six seven eight nine ten", "red green blue black white")
+    rows = [(3, copied), (3, copied), (4, copied), (4, clean), (None, copied), (None, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, copied), (4, clean), (None, other)])
+
+
 def test_stages_return_the_columns_of_documents(spark, corpus, no_rows, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, corpus, folder)

@@ -10,11 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layercake.llm.common import let
+
 #: Texts are read in segments of this many bytes; both directions start afresh in each.
 SEGMENT = 96
 #: Labelled documents per language that the network learns from. Up to 1,000, Spark cuts the rows
 #: of a language down before it shuffles them.
 SAMPLE_PER_LANGUAGE = 1000
+#: Longest text, in bytes, that is learned from as a whole. A longer one gives as many bytes in
+#: ``PIECES`` pieces, one from a random place in each of as many equal parts.
+TEXT_BYTES = 20_000
+PIECES = 20
 #: Stands for no byte: it leaves the state of the network as it is.
 PAD = 256
 UNKNOWN = "und"
@@ -182,17 +188,29 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def _excerpt(text: Column, seed: Column) -> Column:
+    """The bytes of a text, cut down to ``TEXT_BYTES`` by pieces from all over it."""
+    size = TEXT_BYTES // PIECES
+
+    def piece(data: Column, n: int) -> Column:
+        start, stop = (F.floor(F.octet_length(data).cast("long") * i / PIECES) for i in (n, n + 1))
+        return F.substring(data, (start + F.pmod(F.xxhash64(seed, F.lit(n)), stop - start - size + 1) + 1).cast("int"), size)
+
+    return let(F.encode(text, "UTF-8"), lambda data: F.when(F.octet_length(data) <= TEXT_BYTES, data).otherwise(
+        F.concat(*[piece(data, n) for n in range(PIECES)])))
+
+
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", seed: int = 0) -> Network:
     """Train on ``SAMPLE_PER_LANGUAGE`` documents of each language, picked by a hash of their ids.
 
     Rows without a text or language, or labelled ``und``, are not used. Of each sampled text, pieces drawn at
-    random teach the network. A table without labelled texts gives a network that knows no language.
+    random teach the network; texts over ``TEXT_BYTES`` are first cut down to that, evenly over their length. A table without labelled texts gives a network that knows no language.
     """
     pick = F.xxhash64(F.lit(seed), F.col(key))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), pick.alias("pick")).where("length(text) > 0").where(
-        F.col("lang") != UNKNOWN).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select(
-        "lang", F.encode("text", "UTF-8").substr(1, 20_000).alias("text"), "rank").collect()
+        F.col("lang") != UNKNOWN).withColumn("text", _excerpt(F.col("text"), F.col("pick"))).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select(
+        "lang", "text", "rank").collect()
     rows.sort(key=lambda r: (r["lang"], r["rank"]))
     return train([bytes(r["text"]) for r in rows], [r["lang"] for r in rows], seed=seed)
 

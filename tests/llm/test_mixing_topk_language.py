@@ -100,6 +100,13 @@ def test_languages_are_told_apart_on_held_out_documents(spark, small_dir):
     assert share > 0.95 and 0 <= least and most <= 1
 
 
+def test_long_texts_teach_from_all_over(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda texts, languages, seed: texts)
+    letters = "abcdefghijklmnopqrst"
+    docs = spark.createDataFrame([(1, "".join(c * 5000 for c in letters), "en"), (2, "é" * 10_000, "fr")], "doc_id long, text string, lang string")
+    assert language.learn_languages(docs) == ["".join(c * 1000 for c in letters).encode(), ("é" * 10_000).encode()]
+
+
 def test_odd_texts_have_no_language(corpus, no_rows):
     net = language.train([b"the cat and the dog", b"le chat et le chien"] * 5, ["en", "fr"] * 5, rounds=5)
     by_text = {r.text: r.lang_pred for r in language.predict_languages(corpus, net).collect()}

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm import decontamination, language, mixing, scoring, sharding, simhash, suffix_array, suffix_trees, topk, url_filters
+from layercake.llm import (
+    centroids, decontamination, language, lines, manifest, mixing, scoring, sharding, simhash, suffix_array, suffix_trees, topk, url_filters,
+)
 
 #: Rules for page URLs: a rule covers its host, all subdomains and every path below its own.
 URL_RULES = [
@@ -29,6 +31,9 @@ MOST_REPEATS = 2
 SHARDS = 8
 PASSAGE_WORDS = 35
 REPEATED_BYTES = 50
+SHORTEST_LINE = 10
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -113,6 +118,30 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     return _digest(suffix_array.remove_repeated_text(docs, REPEATED_BYTES), "n_bytes")
 
 
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove lines of 10 characters or more that a document with a smaller id already has."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs, SHORTEST_LINE).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prove every document against the corpus's hash tree, with a seventh of them altered by one character count."""
+    docs = table(spark, source_dir, "documents")
+    record = lambda n_chars: manifest.record_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+    altered = F.coalesce(id_fold(F.col("doc_id"), 7) == 0, F.lit(False))
+    records = docs.select("doc_id", "lang", record(F.col("n_chars")).alias("leaf"), F.when(altered, record(F.col("n_chars") + 1)).alias("altered"))
+    return manifest.verify_records(records.withColumn("found", F.coalesce("altered", "leaf")), "leaf", "found").select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the embeddings around 40 centroids, started from vectors that a hash of their id picks."""
+    first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.cluster_vectors(table(spark, source_dir, "embeddings").select("vec_id", "embedding"), CLUSTERS, CLUSTER_ROUNDS, 64, 256, first)
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
 def _digest(cleaned: DataFrame, size: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return cleaned.select(

@@ -1,8 +1,11 @@
 """Runnable jobs: one function per query, each taking ``(spark, source_dir)``.
 
 ``source_dir`` holds the bronze tables as ``<name>.parquet``. Jobs that the warehouse must
-persist (silver tables, stored dimensions, the published star) write into the versioned
-store under :func:`layercake.session.warehouse_root`; the others return a lazy DataFrame.
+persist (silver tables, dimensions, the published star) write into its tables (see
+:mod:`layercake.sources.store`); the others return a lazy DataFrame.
+
+Reports need a star. The dimensions of one set of source files and one load time are numbered and
+stored once, by whichever job needs them first, and every later job uses the stored rows.
 
 The load time is the moment a job starts. Pass ``as_of``, or set the session option
 ``spark.layercake.as_of`` (ISO timestamp), to load as of another time.
@@ -20,12 +23,12 @@ from layercake.plans import audits as AU
 from layercake.plans import checks as C
 from layercake.plans import gold as G
 from layercake.plans import insights as I
+from layercake.plans import marketing as M
 from layercake.plans import pipeline as PL
 from layercake.plans import silver as SV
 from layercake.sources import landed as L
-from layercake.session import warehouse_root
-from layercake.sources.store import Warehouse, new_load_id
-from layercake.sources.tables import read_bronze, read_table
+from layercake.sources.store import Warehouse
+from layercake.sources.tables import read_bronze, read_table, source_id
 
 #: Load time of jobs that are given none; None stands for now.
 DEFAULT_AS_OF: dt.datetime | None = None
@@ -41,7 +44,8 @@ def load_time(spark: SparkSession, as_of: dt.datetime | None = None) -> dt.datet
 
 
 def warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, warehouse_root(spark))
+    """The session's warehouse; ``spark.layercake.warehouse.prefix`` tells several apart."""
+    return Warehouse(spark, spark.conf.get("spark.layercake.warehouse.prefix", ""))
 
 
 def _silver_job(spark: SparkSession, source_dir: str, table: str, as_of: dt.datetime | None) -> DataFrame:
@@ -80,46 +84,43 @@ def _silver_plans(spark: SparkSession, source_dir: str, as_of: dt.datetime | Non
     return SV.build_silver(read_bronze(spark, source_dir), load_time(spark, as_of))
 
 
+def _load_id(spark: SparkSession, source_dir: str, as_of: dt.datetime | None) -> str:
+    """What a load of these files at this load time is called."""
+    return f"{source_id(spark, source_dir)}-{load_time(spark, as_of):%Y%m%d%H%M%S%f}"
+
+
+def _dimensions(spark: SparkSession, source_dir: str, as_of: dt.datetime | None, silver: dict[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    silver = silver or _silver_plans(spark, source_dir, as_of)
+    return PL.stored_dimensions(warehouse(spark), silver, _load_id(spark, source_dir, as_of))
+
+
 def star(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> G.Star:
-    """The star of one load computed from the bronze tables.
+    """The star of one load: the fact computed from the bronze tables and the stored dimensions.
 
-    Both dimensions are numbered once and stored, and the fact is built from the stored
-    rows. Stored dimensions carry their real size, so the planner can broadcast a small
-    one instead of shuffling the fact.
+    Stored dimensions carry their real size, so the planner can broadcast a small one instead of
+    shuffling the fact.
     """
+    as_of = load_time(spark, as_of)
     silver = _silver_plans(spark, source_dir, as_of)
-    dc = _stored_dimension(spark, "dim_customers", G.dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
-    dp = _stored_dimension(spark, "dim_products", G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
-    return G.Star(dc, dp, G.fact_sales(silver["crm_sales_details"], dc, dp))
+    customers, products = _dimensions(spark, source_dir, as_of, silver)
+    return G.Star(customers, products, G.fact_sales(silver["crm_sales_details"], customers, products))
 
 
 def published_star(spark: SparkSession) -> G.Star:
-    """The star last published by ``publish_gold``/``refresh_warehouse`` (one load).
+    """The star last published by ``publish_gold``, ``refresh_warehouse`` or a delivery (one load).
 
-    Reports in production read this, so dimensions are numbered once per load rather than
-    once per query: ``A.sales_by_country_category(jobs.published_star(spark))``.
+    Reports in production read this: ``A.sales_by_country_category(jobs.published_star(spark))``.
     """
     gold = warehouse(spark).snapshot("gold")
     return G.Star(gold["dim_customers"], gold["dim_products"], gold["fact_sales"])
 
 
-def _stored_dimension(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Store a numbered dimension for reuse within the load and return the stored copy."""
-    path = warehouse(spark).write("gold", name, df, new_load_id())
-    return spark.read.parquet(path)
-
-
 def dim_customers(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    silver = _silver_plans(spark, source_dir, as_of)
-    dim = G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    return _stored_dimension(spark, "dim_customers", dim)
+    return _dimensions(spark, source_dir, load_time(spark, as_of))[0]
 
 
 def dim_products(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    silver = _silver_plans(spark, source_dir, as_of)
-    dim = G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    return _stored_dimension(spark, "dim_products", dim)
+    return _dimensions(spark, source_dir, load_time(spark, as_of))[1]
 
 
 # -- analytics over the star ------------------------------------------------------------------
@@ -176,12 +177,17 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def gross_margin_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = _silver_plans(spark, source_dir, None)
-    dc = _stored_dimension(spark, "dim_customers", G.dim_customers(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
-    dp = _stored_dimension(spark, "dim_products", G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
-    star_ = G.Star(dc, dp, G.fact_sales(silver["crm_sales_details"], dc, dp))
-    return A.gross_margin_by_category_year(star_, silver["crm_prd_info"])
+    products = SV.silver_products(read_table(spark, source_dir, "crm_prd_info"), load_time(spark))
+    return A.gross_margin_by_category_year(star(spark, source_dir), products)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.products_bought_together(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    as_of = load_time(spark, as_of)
+    return M.customer_rfm_scores(star(spark, source_dir, as_of), as_of)
 
 
 def silver_code_domains(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -378,27 +384,33 @@ def load_silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None
 
 
 def publish_gold(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    wh = warehouse(spark)
-    PL.load_silver(spark, wh, load_time(spark, as_of), read_bronze(spark, source_dir))
-    return PL.publish_gold(spark, wh)
+    as_of, wh = load_time(spark, as_of), warehouse(spark)
+    PL.load_silver(spark, wh, as_of, read_bronze(spark, source_dir))
+    return PL.publish_gold(spark, wh, load_id=_load_id(spark, source_dir, as_of))
 
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Publish the star of this load and return its fact as stored."""
-    wh = warehouse(spark)
-    PL.load_silver(spark, wh, load_time(spark, as_of), read_bronze(spark, source_dir))
-    versions = PL.publish_star(spark, wh)
-    return spark.read.parquet(versions["fact_sales"][0])
+    publish_gold(spark, source_dir, as_of)
+    return warehouse(spark).table("gold", "fact_sales")
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     return PL.refresh_warehouse(spark, landed_lines(spark, source_dir), warehouse(spark), load_time(spark, as_of))
 
 
+def load_durations(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return PL.load_durations(spark, landed_lines(spark, source_dir), warehouse(spark), load_time(spark, as_of))
+
+
 def upsert_customers(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Merge this folder's landed customer records into the stored silver customers."""
-    bronze = _bronze(spark, source_dir, "crm_cust_info")
-    return PL.upsert_customers(spark, warehouse(spark), bronze, landed_lines(spark, source_dir), load_time(spark, as_of))
+    """Merge this folder's landed customer records into the loaded warehouse."""
+    return PL.upsert_customers(warehouse(spark), landed_lines(spark, source_dir), load_time(spark, as_of))
+
+
+def apply_delivery(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Add this folder's landed delivery to the loaded warehouse and return the published fact."""
+    return PL.apply_delivery(spark, landed_lines(spark, source_dir), warehouse(spark), load_time(spark, as_of))
 
 
 # -- audit suites -----------------------------------------------------------------------------

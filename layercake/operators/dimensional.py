@@ -14,7 +14,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layercake.session import checkpoint_dir, materialize
+from layercake.session import checkpoint_dir
+
+#: Copies of one row that are made at a time.
+COPIES = 10_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str, tiebreak: Sequence[str]) -> DataFrame:
@@ -30,46 +33,48 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str, tiebreak: Se
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def derive_validity(
-    df: DataFrame, keys: Sequence[str | Column], start: str, tiebreak: Sequence[str], end: str
-) -> DataFrame:
+def latest_group_per_key(df: DataFrame, key: Column, newest: Sequence[str]) -> DataFrame:
+    """Keep all rows of a key that share its greatest ``newest`` (several columns in order, NULL lowest).
+
+    Rows with a NULL key all stay. Only one row per key and task is shuffled to find the greatest.
+    """
+    rows = df.withColumn("_key", key).withColumn("_order", F.struct(*newest))
+    greatest = rows.where(F.col("_key").isNotNull()).groupBy(F.col("_key").alias("_of")).agg(F.max("_order").alias("_greatest"))
+    kept = rows.join(greatest, F.col("_key") == F.col("_of"), "left").where(F.col("_key").isNull() | F.col("_order").eqNullSafe(F.col("_greatest")))
+    return kept.select(*df.columns)
+
+
+def derive_validity(df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str], end: str) -> DataFrame:
     """Set ``end`` to the day before the next version's start within each key; the last
     version (or one followed by a NULL start) gets NULL. Versions are ordered by ``start``
-    then ``tiebreak``, NULL first."""
-    w = Window.partitionBy(*keys).orderBy(
-        F.asc_nulls_first(start), *[F.asc_nulls_first(c) for c in tiebreak]
-    )
-    return df.withColumn(end, F.date_sub(F.lead(start).over(w), 1))
-
+    then ``tiebreak``, NULL first. ``tiebreak`` and the keys name all columns that rows may differ in.
 
-def derive_validity_split(
-    df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str], end: str
-) -> DataFrame:
-    """:func:`derive_validity` without gathering a whole key into one task.
-
-    Within a key, a row that is not the last of its start date is followed by a row with
-    the same start, so it ends the day before its own start; the last row of a start date
-    ends the day before the key's next distinct start. The last row per (key, start) is
-    found by an aggregate over stable row ids (ordered by ``tiebreak``, NULL first), and the
-    next start by a window over the key's distinct start dates, a set bounded by the
-    calendar; both are joined back by (key, start). Use it when one key may hold a large
-    share of all versions. Rows equal in every ``tiebreak`` column are interchangeable.
+    No key is gathered in one task. Within a key, a version that is not the last of its start date is
+    followed by one of the same date, so it ends the day before its own start. Only the last of each
+    date needs the next date, which comes from a summary with one row per key and start date.
     """
-    rid = "_rid"
-    rows = materialize(df.withColumn(rid, F.monotonically_increasing_id()))
-    group = [*keys, start]
-    g = {c: f"_g_{c}" for c in group}
-    # One row per (key, start): its last row by the version order (partial aggregation).
-    last = rows.groupBy(*[F.col(c).alias(g[c]) for c in group]).agg(
-        F.max_by(F.col(rid), F.struct(*[F.col(c) for c in tiebreak], F.col(rid))).alias("_last")
-    )
-    following = Window.partitionBy(*[g[c] for c in keys]).orderBy(F.asc_nulls_first(g[start]))
-    info = last.withColumn("_next", F.lead(g[start]).over(following))
-    joined = rows.join(info, [rows[c].eqNullSafe(info[g[c]]) for c in group], "left")
-    ended = F.when(F.col(rid) == F.col("_last"), F.date_sub(F.col("_next"), 1)).otherwise(
-        F.date_sub(rows[start], 1)
-    )
-    return joined.select(*[rows[c] for c in df.columns], ended.alias(end))
+    group, order = [*keys, start], F.struct(*tiebreak)
+    rows = df.withColumn("_order", order)
+    of = {c: f"_of_{i}" for i, c in enumerate(group)}
+    greatest = rows.groupBy(*[F.col(c).alias(of[c]) for c in group]).agg(F.max("_order").alias("_last"))
+    # A key's distinct start dates are bounded by the calendar.
+    following = Window.partitionBy(*[of[c] for c in keys]).orderBy(F.asc_nulls_first(of[start]))
+    dates = greatest.withColumn("_next", F.lead(of[start]).over(following))
+    joined = rows.join(dates, [F.col(c).eqNullSafe(F.col(of[c])) for c in group])
+    before = lambda date: F.date_sub(F.col(date), 1).alias(end)
+    others = [c for c in df.columns if c != end]
+    earlier = joined.where(~F.col("_order").eqNullSafe(F.col("_last"))).select(*others, before(start))
+    # Rows equal to the last version are copies of it: one of them is the last, the others precede it.
+    copies = joined.where(F.col("_order").eqNullSafe(F.col("_last"))).groupBy(*others, "_next").agg(F.count("*").alias("_copies"))
+    last = copies.select(*others, before("_next"))
+    # Many copies are made again in two steps, with a shuffle between, so that no task makes all of them.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = copies.where("_copies > 1").select(
+        *others, "_copies", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 2) / COPIES))).alias("_block")).repartition(tasks, "_block")
+    left = F.least(F.lit(COPIES), F.col("_copies") - 1 - F.col("_block") * COPIES)
+    again = repeated.select(*others, F.explode(F.sequence(F.lit(1).cast("bigint"), left))).select(*others, before(start))
+    columns = df.columns if end in df.columns else [*df.columns, end]
+    return earlier.unionByName(last).unionByName(again).select(*columns)
 
 
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

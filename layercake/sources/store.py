@@ -1,34 +1,27 @@
-"""A versioned Parquet table store with an append-only commit log per layer.
+"""Warehouse tables: plain Spark tables with one partition for each load.
 
-Every write goes to a fresh directory, and nothing is ever overwritten or deleted. A table's
-current version is named by the newest complete commit record that mentions it, by the time of
-the commit, not of the load's start; a record is one small JSON file written after its tables. Replacing several tables together (the gold
-star) is one commit, so a reader that resolves tables through :meth:`Warehouse.snapshot`
-never sees a mix of loads, and a load that stops before its commit leaves the previous
-tables readable and current. A rerun simply writes new directories and a new commit.
+A layer is a database. The rows of a table ``t`` lie in the table ``t_loads``, and the view ``t`` shows its
+current load. Which load that is stands in one place for the whole layer, the one-row view
+``current_loads``. Replacing that view switches any number of tables at once, and until then a load
+that stops or fails leaves every published table as it was.
 
-Old versions stay on storage; their retention is the storage lifecycle's business.
+Each write goes to a folder of its own, which becomes a partition when it is complete. Nothing is
+overwritten. ``ALTER TABLE t_loads DROP PARTITION`` retires loads that are no longer needed.
+One load of a layer runs at a time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("commit_id", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-])
+from layercake.session import warehouse_root
+
+CURRENT = "current_loads"
 
 
 def new_load_id() -> str:
@@ -36,110 +29,79 @@ def new_load_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-class StaleMergeError(RuntimeError):
-    """A merge read a table version that another load has replaced since; run the merge again."""
-
-
 class Warehouse:
-    """Layers of versioned tables under one root folder (any Hadoop-compatible path)."""
+    """The layers ``bronze``, ``silver`` and ``gold`` in the session's catalog.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    ``prefix`` goes before the names of their databases, for warehouses side by side.
+    """
 
-    # -- paths -----------------------------------------------------------------------------
-    def _table_dir(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+    def __init__(self, spark: SparkSession, prefix: str = ""):
+        self.spark, self.prefix = spark, prefix
 
-    def _commit_dir(self, layer: str) -> str:
-        return f"{self.root}/{layer}/_commits"
+    def name(self, layer: str, relation: str) -> str:
+        return f"{self.prefix}{layer}.{relation}"
 
     # -- writing ---------------------------------------------------------------------------
-    def write(self, layer: str, table: str, df: DataFrame, load_id: str,
-              partition_by: list[str] | None = None) -> str:
-        """Write ``df`` into a fresh version directory of ``layer.table``; returns its path."""
-        path = f"{self._table_dir(layer, table)}/v={load_id}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def write_counted(self, layer: str, table: str, df: DataFrame, load_id: str) -> tuple[str, int]:
-        """Like :meth:`write`, also returning the number of rows written, counted by the
-        write job itself (an observed metric), not by a second pass."""
-        seen = Observation(f"{layer}.{table}.{load_id}")
-        path = self.write(layer, table, df.observe(seen, F.count(F.lit(1)).alias("rows")), load_id)
-        return path, int(seen.get["rows"])
-
-    def commit(self, layer: str, versions: Mapping[str, tuple[str, int]], load_id: str) -> None:
-        """Make the given ``table -> (path, rows)`` versions current, all at once.
-
-        The record names only these tables; the others keep their current version. Nothing
-        is read first, so committers of different tables never undo each other.
-        """
-        now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        rows = [(load_id, name, path, int(n), now) for name, (path, n) in sorted(versions.items())]
-        record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-        record.write.mode("errorifexists").json(f"{self._commit_dir(layer)}/{load_id}")
-
-    def full_refresh(self, layer: str, table: str, df: DataFrame, load_id: str | None = None,
-                     merged_from: str | None = None) -> DataFrame:
-        """Replace one table's whole contents: write a new version, make it current, and
-        return the stored rows. A rerun adds no duplicates; a failure changes nothing.
-
-        A merge names the version it read as ``merged_from``. If that is no longer current once
-        the new rows are written, :class:`StaleMergeError` is raised instead of undoing the other load.
+    def write(self, layer: str, table: str, df: DataFrame, load_id: str, run_id: str | None = None) -> int:
+        """Store ``df`` as rows of ``load_id`` and return their number, counted while they are written.
+
+        A later run may add rows to a load under a ``run_id`` of its own; they show at once.
         """
-        load_id = load_id or new_load_id()
-        path, rows = self.write_counted(layer, table, df, load_id)
-        if merged_from is not None and self.versions(layer)[table][0] != merged_from:
-            raise StaleMergeError(f"{layer}.{table} was replaced during the merge")
-        self.commit(layer, {table: (path, rows)}, load_id)
-        return self.spark.read.parquet(path)
+        loads, folder = self.name(layer, f"{table}_loads"), f"{warehouse_root(self.spark)}/{self.prefix}{layer}/{table}"
+        if not self.spark.catalog.tableExists(loads):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer}")
+            self.spark.sql(f"""CREATE TABLE IF NOT EXISTS {loads} ({columns}, load_id string, run_id string)
+                USING parquet PARTITIONED BY (load_id, run_id) LOCATION '{folder}/{new_load_id()}'""")
+        seen, path = Observation(), f"{folder}/{new_load_id()}"
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        self.spark.sql(f"ALTER TABLE {loads} ADD PARTITION (load_id = '{load_id}', run_id = '{run_id or load_id}') LOCATION '{path}'")
+        return int(seen.get["rows"])
+
+    def publish(self, layer: str, loads: Mapping[str, str]) -> None:
+        """Make the loads in ``table -> load_id`` current, all at once; other tables keep theirs."""
+        before = self.current(layer)
+        row = ", ".join(f"'{load}' AS `{table}`" for table, load in sorted({**before, **loads}.items()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, CURRENT)} AS SELECT {row}")
+        for table in loads.keys() - before.keys():
+            columns = ", ".join(f"`{c}`" for c in self._shown(layer, table))
+            self.spark.sql(f"""CREATE OR REPLACE VIEW {self.name(layer, table)} AS SELECT {columns}
+                FROM {self.name(layer, f"{table}_loads")} WHERE load_id = (SELECT `{table}` FROM {self.name(layer, CURRENT)})""")
+
+    def full_refresh(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Replace one table's whole contents and return the stored rows."""
+        load_id = new_load_id()
+        self.write(layer, table, df, load_id)
+        self.publish(layer, {table: load_id})
+        return self.table(layer, table, load_id)
 
     # -- reading ---------------------------------------------------------------------------
-    def versions(self, layer: str) -> dict[str, tuple[str, int]]:
-        """``table -> (path, rows)``: each table's version in the newest commit naming it.
-
-        Tables committed together (a published star) share their newest commit, so they are
-        always read from the same load.
-        """
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self._commit_dir(layer)}/*")
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
-        # One row per table of the layer comes back.
-        current = log.groupBy("table_name").agg(F.max_by(F.struct("path", "rows"), F.struct("committed_at", "commit_id")).alias("v"))
-        return {r.table_name: (r.v.path, r.v.rows) for r in current.collect()}
+    def _shown(self, layer: str, table: str) -> Sequence[str]:
+        """Columns for readers; a leading underscore marks where a row came from."""
+        names = self.spark.table(self.name(layer, f"{table}_loads")).columns
+        return [n for n in names if not n.startswith("_") and n not in ("load_id", "run_id")]
+
+    def current(self, layer: str) -> dict[str, str]:
+        """``table -> load_id`` of everything published in a layer."""
+        view = self.name(layer, CURRENT)
+        return self.spark.table(view).first().asDict() if self.spark.catalog.tableExists(view) else {}
+
+    def holds(self, layer: str, table: str, load_id: str) -> bool:
+        """Whether a complete load of that id is stored, published or not."""
+        loads = self.name(layer, f"{table}_loads")
+        return self.spark.catalog.tableExists(loads) and bool(self.spark.sql(f"SHOW PARTITIONS {loads} PARTITION (load_id = '{load_id}')").take(1))
+
+    def rows(self, layer: str, table: str, load_id: str | None = None) -> DataFrame:
+        """The stored rows of a load (the current one by default) with every column."""
+        load_id = load_id or self.current(layer).get(table)
+        if load_id is None:
+            raise KeyError(f"{self.name(layer, table)} has not been published")
+        return self.spark.table(self.name(layer, f"{table}_loads")).where(F.col("load_id") == load_id)
+
+    def table(self, layer: str, table: str, load_id: str | None = None) -> DataFrame:
+        """A load as readers see it."""
+        return self.rows(layer, table, load_id).select(*self._shown(layer, table))
 
     def snapshot(self, layer: str) -> dict[str, DataFrame]:
-        """Every current table of a layer, all from the same commit."""
-        return {name: self.spark.read.parquet(path) for name, (path, _) in self.versions(layer).items()}
-
-    def table(self, layer: str, table: str) -> DataFrame:
-        versions = self.versions(layer)
-        if table not in versions:
-            raise KeyError(f"{layer}.{table} has not been published under {self.root}")
-        return self.spark.read.parquet(versions[table][0])
-
-    def exists(self, layer: str, table: str) -> bool:
-        return table in self.versions(layer)
-
-    def publish_views(self, layer: str, names: list[str]) -> None:
-        """Create lasting SQL views of tables that are always committed together.
-
-        Each view looks up the newest commit naming all of ``names`` when it is read. So one commit
-        switches all views at once, and every session that shares the catalog can read them.
-        """
-        listed = ", ".join(f"'{n}'" for n in names)
-        newest = f"""SELECT max_by(commit_id, struct(committed_at, commit_id)) FROM (
-            SELECT commit_id, max(committed_at) AS committed_at FROM json.`{self._commit_dir(layer)}/*`
-            WHERE table_name IN ({listed}) GROUP BY commit_id HAVING count(*) = {len(names)})"""
-        current = self.versions(layer)
-        for name in names:
-            columns = ", ".join(f"`{c}`" for c in self.spark.read.parquet(current[name][0]).columns)
-            self.spark.sql(f"""CREATE OR REPLACE VIEW `{name}` AS
-                SELECT {columns} FROM parquet.`{self._table_dir(layer, name)}` WHERE v = ({newest})""")
+        """Every published table of a layer, as they stood together at one moment."""
+        return {table: self.table(layer, table, load_id) for table, load_id in self.current(layer).items()}

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from layercake.plans.silver import silver_sales_columns
 from layercake.sources import landed as L
-from layercake.sources.store import Warehouse, new_load_id
+from layercake.sources.store import Warehouse
 
 LANDED_SCHEMA = "file_name string, landed_at timestamp, line_no bigint, line string"
 SALES_TABLE = "crm_sales_details"
@@ -104,9 +104,7 @@ def start_daily_totals(
     cleansed = cleansed_sales(judged_sales_lines(landed_stream(spark, landing_dir)), as_of)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        load_id = new_load_id()
-        path = warehouse.write("gold", table, batch, load_id)
-        warehouse.commit("gold", {table: (path, spark.read.parquet(path).count())}, load_id)
+        warehouse.full_refresh("gold", table, batch)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (

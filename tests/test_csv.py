@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from layercake.plans import pipeline as PL
 from layercake.sources.csv import extract_lines
@@ -37,7 +38,7 @@ def test_every_file_of_a_table_loads_and_refused_lines_keep_their_place(spark):
     _write(folder, "d2/loc_a101.csv", "CID,CNTRY\r\nAW-00011001,US\r\nAW-1,a\rb\r\n")
     _write(folder, "d2/prd_info.csv", "a,b,c,d,e,f,g\n1,K,\"Frame, red\",12,R,2003-07-01,\n2,K,N,10\r,R,2003-07-01,\n3,K,N,1,R,2003-07-01,2004-02-01\r\r\n")
     _write(folder, "d2/notes.csv", "header\nsomething\n")
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="store-"))
+    wh = Warehouse(spark, f"t{uuid.uuid4().hex}_")
     report = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in PL.load_bronze_files(spark, [f"{folder}/d1", f"{folder}/d2"], wh).collect()}
     assert report["erp_loc_a101"] == (3, 1)
     assert report["crm_prd_info"] == (0, 3)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from layercake.operators import dimensional
 from layercake.operators.dimensional import assign_surrogate_keys
 from layercake.operators.ranking import rank_desc, top_k_with_ties
+from layercake.plans.silver import VERSION_TIEBREAK
 from tests.plans import plan_text
 
 
@@ -71,11 +75,14 @@ def test_identical_rows_spread_over_partitions(spark):
     assert max(r["count"] for r in per_partition) < 3000
 
 
-def test_split_validity_rebuild_matches_window(spark):
-    import datetime as dt
+def _by_window(df, keys, start, tiebreak):
+    """The rule as one window over each whole key."""
+    order = [F.asc_nulls_first(c) for c in (start, *tiebreak)]
+    return df.withColumn("e", F.date_sub(F.lead(start).over(Window.partitionBy(*keys).orderBy(*order)), 1))
 
-    from layercake.operators.dimensional import derive_validity, derive_validity_split
 
+def test_validity_rebuild_matches_window(spark, monkeypatch):
+    monkeypatch.setattr(dimensional, "COPIES", 7)
     rnd = random.Random(11)
     # Made-up versions: few keys (one dominant), few start dates, NULLs and exact copies.
     rows = []
@@ -85,19 +92,13 @@ def test_split_validity_rebuild_matches_window(spark):
         rows.append((key, start, rnd.choice([None, 1, 2, 3]), rnd.choice(["x", "y", None])))
     rows += rows[:200]
     df = spark.createDataFrame(rows, "k string, s date, id int, nm string").repartition(5)
-    expected = derive_validity(df, ["k"], "s", ["id", "nm"], "e")
-    got = derive_validity_split(df, ["k"], "s", ["id", "nm"], "e")
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    got = dimensional.derive_validity(df, ["k"], "s", ["id", "nm"], "e")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, _by_window(df, ["k"], "s", ["id", "nm"]).collect()), key=repr)
 
 
-def test_split_validity_rebuild_on_products(spark, tiny_dir):
-    import os
-
-    from layercake.operators.dimensional import derive_validity, derive_validity_split
-    from layercake.plans.silver import VERSION_TIEBREAK
-
+def test_validity_rebuild_on_products(spark, tiny_dir):
     for folder in (tiny_dir, os.path.join(os.path.dirname(tiny_dir), "odd")):
         products = spark.read.parquet(os.path.join(folder, "crm_prd_info.parquet"))
-        a = derive_validity(products, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "e")
-        b = derive_validity_split(products, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "e")
+        a = _by_window(products, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK)
+        b = dimensional.derive_validity(products, ["prd_key"], "prd_start_dt", VERSION_TIEBREAK, "e")
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)

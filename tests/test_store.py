@@ -1,63 +1,70 @@
-"""The versioned table store: fresh directories, commits, and consistent snapshots."""
+"""Warehouse tables: loads are stored apart, published together, and read as of one moment."""
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from layercake.sources.store import StaleMergeError, Warehouse, new_load_id
+from layercake.sources.store import Warehouse, new_load_id
 
 
-def test_store_versions_and_snapshots(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="store-"))
-    assert wh.versions("gold") == {} and not wh.exists("gold", "t")
+@pytest.fixture
+def wh(spark):
+    return Warehouse(spark, f"t{uuid.uuid4().hex}_")
+
+
+def test_a_load_shows_only_when_published(spark, wh):
+    assert wh.current("gold") == {} and wh.snapshot("gold") == {}
     with pytest.raises(KeyError):
-        wh.table("gold", "t")
+        wh.table("gold", "a")
     load = new_load_id()
-    paths = {name: wh.write_counted("gold", name, spark.range(n), load) for name, n in (("a", 2), ("b", 3))}
-    assert wh.versions("gold") == {}  # written but not yet committed: nothing is current
-    wh.commit("gold", paths, load)
-    snap = wh.snapshot("gold")
-    assert {name: df.count() for name, df in snap.items()} == {"a": 2, "b": 3}
-    assert wh.exists("gold", "a")
+    assert [wh.write("gold", name, spark.range(n), load) for name, n in (("a", 2), ("b", 3))] == [2, 3]
+    assert wh.current("gold") == {} and wh.holds("gold", "a", load) and not wh.holds("gold", "a", "other")
+    wh.publish("gold", {"a": load, "b": load})
+    assert {name: df.count() for name, df in wh.snapshot("gold").items()} == {"a": 2, "b": 3}
 
 
-def test_failed_write_leaves_current_version(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="store-"))
+def test_failed_write_leaves_the_published_load(spark, wh):
     wh.full_refresh("silver", "t", spark.range(4))
-    # Made-up failure while writing the next version.
+    # Made-up failure while writing the next load.
     broken = spark.range(4).withColumn("id", F.raise_error(F.lit("simulated failure")).cast("bigint"))
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="simulated failure"):
         wh.full_refresh("silver", "t", broken)
     assert wh.table("silver", "t").count() == 4
 
 
-def test_last_commit_wins_and_stale_merges_fail(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="store-"))
-    early = new_load_id()
-    wh.full_refresh("silver", "t", spark.range(2))
-    read = wh.versions("silver")["t"][0]
-    wh.full_refresh("silver", "t", spark.range(5), early)  # started first, finished last
-    assert wh.table("silver", "t").count() == 5
-    with pytest.raises(StaleMergeError):
-        wh.full_refresh("silver", "t", spark.range(3), merged_from=read)
-    assert wh.table("silver", "t").count() == 5
-
+def test_tables_published_apart_keep_each_other(spark, wh):
+    wh.full_refresh("gold", "a", spark.range(1))
+    wh.full_refresh("gold", "b", spark.range(2))
+    earlier = wh.snapshot("gold")
+    wh.full_refresh("gold", "a", spark.range(3))
+    assert {t: df.count() for t, df in wh.snapshot("gold").items()} == {"a": 3, "b": 2}
+    assert earlier["a"].count() == 1  # what was read before stays as it was
 
-def test_one_commit_switches_all_views(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="store-"))
 
+def test_views_switch_together_for_every_session(spark, wh):
     def load(n):
         load_id = new_load_id()
-        versions = {name: wh.write_counted("gold", name, spark.range(n), load_id) for name in ("view_a", "view_b")}
-        wh.commit("gold", versions, load_id)
+        for name in ("view_a", "view_b"):
+            wh.write("gold", name, spark.range(n).withColumn("_origin", F.lit("file")), load_id)
+        return load_id
 
-    counts = lambda: [spark.newSession().table(name).count() for name in ("view_a", "view_b")]
-    load(2)
-    wh.publish_views("gold", ["view_a", "view_b"])
+    def counts():
+        return [spark.newSession().table(wh.name("gold", name)).count() for name in ("view_a", "view_b")]
+
+    wh.publish("gold", dict.fromkeys(["view_a", "view_b"], load(2)))
+    assert counts() == [2, 2] and spark.table(wh.name("gold", "view_a")).columns == ["id"]
+    later = load(3)
     assert counts() == [2, 2]
-    wh.write("gold", "view_a", spark.range(9), new_load_id())  # never committed
-    load(3)
+    wh.publish("gold", dict.fromkeys(["view_a", "view_b"], later))
     assert counts() == [3, 3]
+
+
+def test_a_view_reads_only_the_current_load(spark, wh):
+    for n in range(3):
+        wh.full_refresh("gold", "a", spark.range(n + 1))
+    assert len(spark.table(wh.name("gold", "a")).inputFiles()) == len(wh.table("gold", "a").inputFiles())
+    plan = spark.table(wh.name("gold", "a"))._jdf.queryExecution().executedPlan().toString()
+    assert f"= {wh.current('gold')['a']}" in plan  # a constant, so partitions are pruned before the scan

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import uuid
 
 from layercake.sources.store import Warehouse
 from layercake.streaming import sales as ST
@@ -33,7 +34,7 @@ def test_restart_neither_loses_nor_repeats(spark):
                                             "SO4,P-1,oops,20241225,20250101,20250106,5,1,5"])
     for q in ST.start_sales_extract(spark, landing, out, rejects, f"{ckpt}/extract", AS_OF):
         q.awaitTermination()
-    totals_wh = Warehouse(spark, f"{run}/store")
+    totals_wh = Warehouse(spark, f"t{uuid.uuid4().hex}_")
     ST.start_daily_totals(spark, landing, totals_wh, f"{ckpt}/totals", AS_OF).awaitTermination()
     assert spark.read.parquet(out).count() == 3
 

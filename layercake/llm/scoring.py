@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,9 @@ from layercake.llm.common import with_outputs
 from layercake.llm.counts import COUNTS, counted, in_order_of, sum_over_parts
 
 #: Text bytes that are scored together; the part of the model they need fits one task.
-PART_BYTES = 16_000_000
+PART_BYTES = 8_000_000
+#: Parts whose counts would fill one task when they are summed.
+PARTS_PER_RANGE = 4
 #: Weight, in observations, of the word's overall frequency when it follows a given word.
 PRIOR = 50.0
 START, END = 1, 2
@@ -77,7 +78,8 @@ class Frequencies:
     def log_share(self, counts: np.ndarray) -> np.ndarray:
         """log10 probability of words by count. Absolute discounting takes a little from every
         known word and gives it to the unknown word."""
-        discount = self.once / (self.once + 2 * self.twice) if self.once else 0.5
+        # The one more in the divisor keeps the discount below 1, so no known word loses all it has.
+        discount = self.once / (self.once + 2 * self.twice + 1) if self.once else 0.5
         known = np.where(counts > 0, counts - discount, discount * max(1, self.distinct))
         return np.log10(known / max(1, self.tokens))
 
@@ -87,19 +89,28 @@ class BackoffAutomaton:
     """States are the last word read. An arc (state, word) is a pair seen in training; any other
     word takes the state's failure arc to the root, which has an arc for every word."""
 
-    arcs: dict[int, float]
-    failure: list[float]
-    root: list[float]
-
-    def score(self, words: list[int]) -> float:
-        """Sum of the weights on the path of a text, from left to right."""
-        arcs, failure, root, size = self.arcs.get, self.failure, self.root, len(self.root)
-        state, total = 0, 0.0
-        for word in words:
-            weight = arcs(state * size + word)
-            total += failure[state] + root[word] if weight is None else weight
-            state = word
-        return total
+    arcs: np.ndarray  # state * words + word, ascending
+    weights: np.ndarray
+    failure: np.ndarray
+    root: np.ndarray
+
+    def score(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Sum of the weights on the path of each text.
+
+        All texts are read together from left to right, one word a step; those that have ended drop out.
+        """
+        order = np.argsort(-sizes, kind="stable")
+        at, state, total = (np.cumsum(sizes) - sizes)[order], np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
+        reading = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max(initial=0)), side="right")
+        for step, n in enumerate(reading.tolist()):
+            word, before = ids[at[:n] + step], state[:n]
+            arc = before * len(self.root) + word
+            found = np.minimum(np.searchsorted(self.arcs, arc), len(self.arcs) - 1)
+            total[:n] += np.where(self.arcs[found] == arc, self.weights[found], self.failure[before] + self.root[word])
+            state[:n] = word
+        scores = np.empty(len(sizes))
+        scores[order] = total
+        return scores
 
 
 def build_automaton(words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, total: Frequencies) -> BackoffAutomaton:
@@ -109,8 +120,8 @@ def build_automaton(words: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarra
     seen = pair_counts > 0
     first, second = np.divmod(pairs[seen], len(words))
     weight = np.log10((pair_counts[seen] + PRIOR * 10 ** share[second]) / (words[first] + PRIOR))
-    failure = log10(PRIOR) - np.log10(words + PRIOR)
-    return BackoffAutomaton(dict(zip(pairs[seen].tolist(), weight.tolist(), strict=True)), failure.tolist(), share.tolist())
+    # The last arc leads nowhere, so that there is always one to compare with.
+    return BackoffAutomaton(np.append(pairs[seen], -1 + 2**63), np.append(weight, 0.0), np.log10(PRIOR) - np.log10(words + PRIOR), share)
 
 
 def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -125,8 +136,9 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
     same order. So a task holds exactly the states and arcs that its documents can reach, however
     large the model.
 
-    NULL and empty texts consist of their end. Without training rows every word is unknown.
-    Input columns named like an output are replaced.
+    NULL and empty texts consist of their end. Without training rows every word is unknown. Repeated
+    rows count each time, texts may be of any length, an empty table gives an empty table, and input
+    columns named like an output are replaced.
     """
     parts = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART_BYTES
     part = F.pmod(F.xxhash64(key, F.length(text)), F.lit(parts)).cast("int")
@@ -148,7 +160,7 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
         tokens = tokenize(group["row"].combine_chunks().field(text))
         words, _, pairs, pair_counts = _counts(tokens, group["trains"].to_numpy())
         grams, n = np.concatenate([tokens.words, pairs]), np.concatenate([words, pair_counts])
-        return counted(grams, n, group["part"][0].as_py(), parts)
+        return counted(grams, n, group["part"][0].as_py(), 1 + parts // PARTS_PER_RANGE)
 
     totals = sum_over_parts(rows.groupBy("part").applyInArrow(count_grams, COUNTS))
 
@@ -158,13 +170,12 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
         overall = in_order_of(np.concatenate([tokens.words, pair_hashes]), totals)
         words, pair_counts = overall[: len(words)], overall[len(words) :]
         automaton = build_automaton(words, pairs, pair_counts, total)
-        stops = np.cumsum(tokens.sizes)
-        starts = stops - tokens.sizes
+        starts = np.cumsum(tokens.sizes) - tokens.sizes
         base = np.log10((words + 0.5) / (total.tokens + 0.5 * (total.distinct + 1)))
         return pa.table({
             "row": group["row"], "n_tokens": tokens.sizes, "n_known": np.add.reduceat((words > 0)[tokens.ids].astype(np.int64), starts),
             "train_tokens": np.full(len(starts), total.tokens), "base_score": np.add.reduceat(base[tokens.ids], starts),
-            "score": [automaton.score(tokens.ids[a:b].tolist()) for a, b in zip(starts, stops, strict=True)]})
+            "score": automaton.score(tokens.ids, tokens.sizes)})
 
     outputs = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
     schema = rows.select("row", *[F.lit(None).cast(t).alias(n) for n, t in outputs.items()]).schema

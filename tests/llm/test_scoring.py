@@ -24,7 +24,7 @@ def test_scores_equal_a_plain_model(corpus, monkeypatch):
     words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(["start", *t], t, strict=False))
     before = Counter(w for t in learned for w in [("start",), *t[:-1]])
     n, distinct, often = sum(words.values()), len(words), Counter(words.values())
-    cut = often[1] / (often[1] + 2 * often[2])
+    cut = often[1] / (often[1] + 2 * often[2] + 1)
     share = lambda w: (words[w] - cut if words[w] else cut * distinct) / n
     for r in rows:
         text = tokens(r.text)
@@ -45,3 +45,8 @@ def test_nothing_to_learn_from(corpus, no_rows):
     rows = scoring.score_documents(corpus.withColumn("trains", F.lit(None).cast("boolean")), "trains").collect()
     assert {(r.n_known, r.train_tokens) for r in rows} == {(0, 0)}
     assert scoring.score_documents(no_rows.withColumn("trains", F.lit(True)), "trains").count() == 0
+
+
+def test_scores_are_finite_when_no_word_occurs_twice(spark):
+    docs = spark.createDataFrame([(1, "a b c c c", True), (2, "b a", False), (3, "new", False), (4, None, False)], "doc_id long, text string, trains boolean")
+    assert all(-20 < r.score < 0 for r in scoring.score_documents(docs, "trains").collect())

@@ -15,9 +15,9 @@ from layercake.llm.common import with_outputs
 from layercake.llm.counts import COUNTS, counted, in_order_of, sum_over_parts
 
 #: Text bytes that are scored together; the part of the model they need fits one task.
-PART_BYTES = 8_000_000
-#: Parts whose counts would fill one task when they are summed.
-PARTS_PER_RANGE = 4
+PART_BYTES = 12_000_000
+#: Ranges of hashes for each part; the counts of one range are summed by one task.
+RANGES_PER_PART = 2
 #: Weight, in observations, of the word's overall frequency when it follows a given word.
 PRIOR = 50.0
 START, END = 1, 2
@@ -160,7 +160,7 @@ def score_documents(docs: DataFrame, trains: str, text: str = "text", key: str =
         tokens = tokenize(group["row"].combine_chunks().field(text))
         words, _, pairs, pair_counts = _counts(tokens, group["trains"].to_numpy())
         grams, n = np.concatenate([tokens.words, pairs]), np.concatenate([words, pair_counts])
-        return counted(grams, n, group["part"][0].as_py(), 1 + parts // PARTS_PER_RANGE)
+        return counted(grams, n, group["part"][0].as_py(), parts * RANGES_PER_PART)
 
     totals = sum_over_parts(rows.groupBy("part").applyInArrow(count_grams, COUNTS))
 

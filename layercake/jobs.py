@@ -420,8 +420,17 @@ def audit_bronze(spark: SparkSession, source_dir: str, as_of: dt.datetime | None
 
 
 def audit_silver(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    when = load_time(spark, as_of)
-    return AU.audit_silver(_silver_plans(spark, source_dir, when), when)
+    """Load the silver tables and audit them as stored, so that no check cleanses bronze again."""
+    load_silver(spark, source_dir, as_of)
+    return PL.audit_layer(spark, warehouse(spark), "silver", load_time(spark, as_of))
+
+
+def audit_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Load the warehouse and audit all its layers: one sorted report of every check."""
+    as_of = load_time(spark, as_of)
+    PL.start_warehouse(warehouse(spark), read_bronze(spark, source_dir))
+    publish_gold(spark, source_dir, as_of)
+    return PL.audit_warehouse(spark, warehouse(spark), as_of)
 
 
 def audit_gold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ from layercake.session import checkpoint_dir
 
 #: Copies of one row that are made at a time.
 COPIES = 10_000
+#: A key is hot if it holds more than one row in this many.
+HOT_SHARE = 200
+#: Groups over which the rows of a hot key are dealt.
+SPREAD = 64
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str, tiebreak: Sequence[str]) -> DataFrame:
@@ -128,19 +132,36 @@ def enrich(
     return out
 
 
-def lookup_surrogate_keys(
-    fact: DataFrame,
-    dims: Iterable[tuple[DataFrame, Column, str, str]],
-) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[Column]) -> list[list]:
+    """For each key expression, the values that make up more than one row in ``HOT_SHARE``.
+
+    One scan of the key columns finds them all: every task keeps a small list of frequent values, and the
+    lists are merged. At most ``HOT_SHARE`` values of each key come back.
+    """
+    frequent = df.select(*[k.alias(f"k{i}") for i, k in enumerate(keys)]).agg(
+        F.count("*").alias("rows"), *[F.expr(f"approx_top_k(k{i}, {HOT_SHARE}, {10 * HOT_SHARE})").alias(f"top{i}") for i in range(len(keys))]).first()
+    return [[x["item"] for x in frequent[f"top{i}"] or [] if x["item"] is not None and x["count"] * HOT_SHARE > frequent["rows"]] for i in range(len(keys))]
+
+
+def lookup_surrogate_keys(fact: DataFrame, dims: Iterable[tuple[DataFrame, Column, str, str]]) -> DataFrame:
     """Attach dimension surrogate keys to fact rows.
 
     Each entry is ``(dim, fact_key_expr, dim_key_col, surrogate_col)``: the dimension is
     reduced to its natural and surrogate keys before the left join, so only two columns
     travel. Unmatched fact rows stay, with a NULL key.
+
+    A key that a large share of the fact has in common (a reseller, a product sold everywhere) would
+    fill one task of the join. The few such keys are found first. Their fact rows are dealt over
+    ``SPREAD`` groups, each with a copy of the key's dimension rows; all other rows stay in group 0.
+    Rows with a NULL key match nothing and are dealt out as well.
     """
+    dims = list(dims)
     out = fact
-    for i, (dim, fact_key, dim_key_col, surrogate) in enumerate(dims):
-        nat = f"_nat{i}"
-        slim = dim.select(F.col(dim_key_col).alias(nat), F.col(surrogate))
-        out = out.join(slim, fact_key == F.col(nat), "left").drop(nat)
+    for i, ((dim, fact_key, dim_key, surrogate), hot) in enumerate(zip(dims, hot_keys(fact, [d[1] for d in dims]), strict=True)):
+        dealt = F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int")
+        spread = lambda key: key.isin(hot) if hot else F.lit(False)
+        everywhere = F.sequence(F.lit(0), F.when(spread(F.col(dim_key)), SPREAD - 1).otherwise(0))
+        slim = dim.select(F.col(dim_key).alias("_nat"), F.explode(everywhere).alias("_copy"), F.col(surrogate))
+        out = out.withColumn("_key", fact_key).withColumn("_group", F.when(F.col("_key").isNull() | spread(F.col("_key")), dealt).otherwise(0))
+        out = out.join(slim, (F.col("_key") == F.col("_nat")) & (F.col("_group") == F.col("_copy")), "left").drop("_key", "_group", "_nat", "_copy")
     return out

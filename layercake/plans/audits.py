@@ -1,8 +1,9 @@
 """Audit suites: every check of a layer as one job returning violations per table and check.
 
-Row rules of one table are fused into a single aggregate (``count_if`` per rule), so a table
-is scanned once for all of them; key, anti-join and fan-out checks are counted by their own
-aggregates. The result is one small DataFrame: (table_name, check_name, violations).
+All rules that look at one row at a time (row rules, long values, labels) are counted by a single
+aggregate, so a table is scanned once for all of them. Key, anti-join and fan-out checks need
+aggregates of their own. The result is one small DataFrame: (table_name, check_name, violations), sorted
+by table and check, with a row for every check that found nothing as well.
 """
 
 from __future__ import annotations
@@ -12,26 +13,38 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layercake import functions as fx
 from layercake import schemas as S
-from layercake.operators.profile import overlong_in_tables
+from layercake.operators.quality import sorted_report
 from layercake.plans import checks as C
 from layercake.plans.gold import STAR_CTES_SQL, Star
+from layercake.plans.insights import ALLOWED_LABELS
 
 AUDIT_SCHEMA = "table_name string, check_name string, violations bigint"
 
 
 def row_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
-    """Rows breaking each rule, all rules counted in one scan of ``df``."""
-    counts = df.agg(*[F.count_if(rule).alias(f"_r{i}") for i, rule in enumerate(rules.values())])
-    cells = F.array(*[
-        F.struct(F.lit(name).alias("check_name"), F.col(f"_r{i}").cast("bigint").alias("violations"))
-        for i, name in enumerate(rules)
-    ])
-    return counts.select(F.explode(cells).alias("_c")).select(
-        F.lit(table).alias("table_name"), "_c.check_name", "_c.violations"
-    )
+    """Violations of every rule, all counted in one scan of ``df``.
+
+    A rule is a condition that holds for a violating row, or the number of violations in a row.
+    """
+    counts = df.agg(*[F.coalesce(F.sum(rule.cast("bigint")), F.lit(0)).alias(f"_r{i}") for i, rule in enumerate(rules.values())])
+    cells = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(f"_r{i}").alias("violations")) for i, name in enumerate(rules)])
+    return counts.select(F.explode(cells).alias("_c")).select(F.lit(table).alias("table_name"), "_c.check_name", "_c.violations")
+
+
+def overlong_cells(table: str, limit: int = S.TEXT_LIMIT) -> Column:
+    """How many text values of a bronze row are longer than declared."""
+    texts = [f.name for f in S.BRONZE[table].fields if isinstance(f.dataType, T.StringType)]
+    return reduce(Column.__add__, [F.coalesce((F.length(c) > limit).cast("int"), F.lit(0)) for c in texts])
+
+
+def wrong_labels(table: str) -> Column:
+    """How many code columns of a silver row hold something other than an allowed label."""
+    lists = {c: labels for (t, c), labels in ALLOWED_LABELS.items() if t == table and labels}
+    return reduce(Column.__add__, [F.coalesce((~F.col(c).isin(labels)).cast("int"), F.lit(1)) for c, labels in lists.items()])
 
 
 def counted(df: DataFrame, table: str, check: str) -> DataFrame:
@@ -41,8 +54,10 @@ def counted(df: DataFrame, table: str, check: str) -> DataFrame:
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def _report(parts: list[DataFrame]) -> DataFrame:
+    """All checks in one report, in the order of their first columns."""
+    together = reduce(DataFrame.unionByName, parts)
+    return sorted_report(together, [c for c in together.columns if c != "violations"])
 
 
 def _outside(col: str, allowed: list[str]) -> Column:
@@ -54,14 +69,16 @@ def audit_bronze(bronze: dict[str, DataFrame], silver_products: DataFrame, as_of
     """The bronze profiling suite."""
     cust, prd, sales = bronze["crm_cust_info"], bronze["crm_prd_info"], bronze["crm_sales_details"]
     demo, loc, cat = bronze["erp_cust_az12"], bronze["erp_loc_a101"], bronze["erp_px_cat_g1v2"]
-    parts = [
+    return _report([
         row_rules(cust, "crm_cust_info", {
+            "overlong_values": overlong_cells("crm_cust_info"),
             "untrimmed_names": fx.is_untrimmed("cst_firstname") | fx.is_untrimmed("cst_lastname"),
             "unknown_marital_status": _outside("cst_marital_status", list(S.MARITAL_STATUS_CODES)),
             "unknown_gender": _outside("cst_gndr", list(S.CRM_GENDER_CODES)),
         }),
         counted(C.customer_id_violations(cust), "crm_cust_info", "id_violations"),
         row_rules(prd, "crm_prd_info", {
+            "overlong_values": overlong_cells("crm_prd_info"),
             "negative_or_null_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "end_before_start": F.coalesce(F.col("prd_end_dt") < F.col("prd_start_dt"), F.lit(False)),
             "untrimmed_names": fx.is_untrimmed("prd_nm"),
@@ -71,6 +88,7 @@ def audit_bronze(bronze: dict[str, DataFrame], silver_products: DataFrame, as_of
         counted(C.products_without_category(prd, cat), "crm_prd_info", "without_category"),
         counted(C.products_never_sold(prd, sales), "crm_prd_info", "never_sold"),
         row_rules(sales, "crm_sales_details", {
+            "overlong_values": overlong_cells("crm_sales_details"),
             "untrimmed_keys": fx.is_untrimmed("sls_ord_num") | fx.is_untrimmed("sls_prd_key"),
             "invalid_dates": fx.invalid_int_date("sls_order_dt") | fx.invalid_int_date("sls_ship_dt")
             | fx.invalid_int_date("sls_due_dt"),
@@ -81,30 +99,33 @@ def audit_bronze(bronze: dict[str, DataFrame], silver_products: DataFrame, as_of
         counted(C.sales_unknown_products(sales, silver_products), "crm_sales_details", "unknown_product"),
         counted(C.sales_unknown_customers(sales, cust), "crm_sales_details", "unknown_customer"),
         row_rules(demo, "erp_cust_az12", {
+            "overlong_values": overlong_cells("erp_cust_az12"),
             "birthdate_out_of_range": (F.col("bdate") < F.lit(C.OLDEST_BIRTHDATE)) | (F.col("bdate") > fx.as_of_date(as_of)),
             "unknown_gender": _outside("gen", list(S.ERP_GENDER_CODES)),
         }),
         row_rules(loc, "erp_loc_a101", {
+            "overlong_values": overlong_cells("erp_loc_a101"),
             "blank_country": F.col("cntry").isNull() | (fx.trim_spaces("cntry") == ""),
         }),
         row_rules(cat, "erp_px_cat_g1v2", {
+            "overlong_values": overlong_cells("erp_px_cat_g1v2"),
             "untrimmed_values": fx.is_untrimmed("cat") | fx.is_untrimmed("subcat") | fx.is_untrimmed("maintenance"),
         }),
-    ]
-    parts += [counted(overlong_in_tables({name: df}), name, "overlong_values") for name, df in bronze.items()]
-    return _union(parts)
+    ])
 
 
 def audit_silver(silver: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
     """The silver validation suite."""
     cust, prd, sales = silver["crm_cust_info"], silver["crm_prd_info"], silver["crm_sales_details"]
     demo, loc = silver["erp_cust_az12"], silver["erp_loc_a101"]
-    return _union([
+    return _report([
         counted(C.customer_id_violations(cust), "crm_cust_info", "id_violations"),
         row_rules(cust, "crm_cust_info", {
+            "wrong_labels": wrong_labels("crm_cust_info"),
             "untrimmed_names": fx.is_untrimmed("cst_firstname") | fx.is_untrimmed("cst_lastname"),
         }),
         row_rules(prd, "crm_prd_info", {
+            "wrong_labels": wrong_labels("crm_prd_info"),
             "negative_or_null_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "end_before_start": F.coalesce(F.col("prd_end_dt") < F.col("prd_start_dt"), F.lit(False)),
             "untrimmed_names": fx.is_untrimmed("prd_nm"),
@@ -117,6 +138,7 @@ def audit_silver(silver: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
         }),
         counted(C.silver_measure_violations(sales), "crm_sales_details", "distinct_bad_triples"),
         row_rules(demo, "erp_cust_az12", {
+            "wrong_labels": wrong_labels("erp_cust_az12"),
             "birthdate_out_of_range": (F.col("bdate") < F.lit(C.OLDEST_BIRTHDATE)) | (F.col("bdate") > fx.as_of_date(as_of)),
         }),
         row_rules(loc, "erp_loc_a101", {"blank_country": F.col("cntry") == F.lit(S.UNKNOWN)}),
@@ -151,7 +173,7 @@ def audit_gold(star: Star) -> DataFrame:
         F.struct(F.lit("orphan_customer").alias("check_name"), F.col("orphan_customer").alias("violations")),
         F.struct(F.lit("orphan_product").alias("check_name"), F.col("orphan_product").alias("violations")),
     )).alias("_c")).select("_c.check_name", "_c.violations"))
-    return _union(parts)
+    return _report(parts)
 
 
 AUDIT_GOLD_SQL = f"""
@@ -246,7 +268,18 @@ AUDIT_BRONZE_SQL = "\nUNION ALL ".join([
     _rule("crm_prd_info", "untrimmed_names", _untrimmed("prd_nm")),
 ])
 
+
+
+def _wrong_labels_sql(table: str, source: str) -> str:
+    lists = {c: labels for (t, c), labels in ALLOWED_LABELS.items() if t == table and labels}
+    cells = " + ".join("CASE WHEN {} IN ({}) THEN 0 ELSE 1 END".format(c, ", ".join(f"'{x}'" for x in labels)) for c, labels in lists.items())
+    return f"SELECT '{table}' AS table_name, 'wrong_labels' AS check_name, coalesce(sum({cells}), 0)::BIGINT AS violations FROM {source}"
+
+
 AUDIT_SILVER_SQL = f"WITH {STAR_CTES_SQL} " + "\nUNION ALL ".join([
+    _wrong_labels_sql("crm_cust_info", "silver_customers"),
+    _wrong_labels_sql("crm_prd_info", "silver_products"),
+    _wrong_labels_sql("erp_cust_az12", "silver_demographics"),
     _rule("crm_prd_info", "untrimmed_names", _untrimmed("prd_nm"), "silver_products"),
     _counted("crm_cust_info", "id_violations",
              "SELECT cst_id FROM silver_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"),

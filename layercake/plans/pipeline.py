@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from layercake import functions as fx
 from layercake import schemas as S
 from layercake.operators.cleanse import conform_schema
 from layercake.operators.dimensional import latest_group_per_key
+from layercake.operators.quality import sorted_report
 from layercake.plans import audits as AU
 from layercake.plans import gold as G
 from layercake.plans import silver as SV
@@ -308,6 +310,12 @@ def audit_layer(spark: SparkSession, wh: Warehouse, layer: str, as_of: dt.dateti
     raise ValueError(f"unknown layer {layer!r}")
 
 
+def audit_warehouse(spark: SparkSession, wh: Warehouse, as_of: dt.datetime) -> DataFrame:
+    """Every layer's audit suite in one report, sorted by layer, table and check."""
+    layers = [audit_layer(spark, wh, layer, as_of).select(F.lit(layer).alias("layer"), "*") for layer in ("bronze", "silver", "gold")]
+    return sorted_report(reduce(DataFrame.unionByName, layers), ["layer", "table_name", "check_name"])
+
+
 # Expected-result SQL (DuckDB dialect) over the bronze tables as views, for a load time of
 # 2025-01-01 00:00:00.
 _SILVER_COUNTS_SQL = """
@@ -376,3 +384,9 @@ WITH classified AS ({L.CLASSIFIED_LINES_SQL}),
 {G.STAR_CTES_SQL}
 SELECT * FROM fact_sales
 """
+
+AUDIT_WAREHOUSE_SQL = f"""
+SELECT 'bronze' AS layer, * FROM ({AU.AUDIT_BRONZE_SQL})
+UNION ALL SELECT 'silver', * FROM ({AU.AUDIT_SILVER_SQL})
+UNION ALL SELECT 'gold', 'star', * FROM ({AU.AUDIT_GOLD_SQL})
+"""

@@ -55,30 +55,31 @@ def derive_validity(df: DataFrame, keys: Sequence[str], start: str, tiebreak: Se
 
     No key is gathered in one task. Within a key, a version that is not the last of its start date is
     followed by one of the same date, so it ends the day before its own start. Only the last of each
-    date needs the next date, which comes from a summary with one row per key and start date.
+    date needs the next date, which comes from a summary with one row per key and start date. Equal
+    rows are counted first: one of them may be the last, the others precede it.
     """
-    group, order = [*keys, start], F.struct(*tiebreak)
-    rows = df.withColumn("_order", order)
+    others, group = [c for c in df.columns if c != end], [*keys, start]
+    kinds = df.groupBy(*others).agg(F.count("*").alias("_copies")).withColumn("_order", F.struct(*tiebreak))
     of = {c: f"_of_{i}" for i, c in enumerate(group)}
-    greatest = rows.groupBy(*[F.col(c).alias(of[c]) for c in group]).agg(F.max("_order").alias("_last"))
+    greatest = kinds.groupBy(*[F.col(c).alias(of[c]) for c in group]).agg(F.max("_order").alias("_greatest"))
     # A key's distinct start dates are bounded by the calendar.
     following = Window.partitionBy(*[of[c] for c in keys]).orderBy(F.asc_nulls_first(of[start]))
     dates = greatest.withColumn("_next", F.lead(of[start]).over(following))
-    joined = rows.join(dates, [F.col(c).eqNullSafe(F.col(of[c])) for c in group])
-    before = lambda date: F.date_sub(F.col(date), 1).alias(end)
-    others = [c for c in df.columns if c != end]
-    earlier = joined.where(~F.col("_order").eqNullSafe(F.col("_last"))).select(*others, before(start))
-    # Rows equal to the last version are copies of it: one of them is the last, the others precede it.
-    copies = joined.where(F.col("_order").eqNullSafe(F.col("_last"))).groupBy(*others, "_next").agg(F.count("*").alias("_copies"))
-    last = copies.select(*others, before("_next"))
-    # Many copies are made again in two steps, with a shuffle between, so that no task makes all of them.
+    joined = kinds.join(dates, [F.col(c).eqNullSafe(F.col(of[c])) for c in group]).select(
+        *others, "_copies", "_next", F.col("_order").eqNullSafe(F.col("_greatest")).cast("int").alias("_last"))
+
+    def copied(rows: DataFrame) -> DataFrame:
+        ends = [F.array_repeat(F.date_sub(date, 1), n) for date, n in (("_next", F.col("_last")), (start, (F.col("_copies") - F.col("_last")).cast("int")))]
+        columns = df.columns if end in df.columns else [*df.columns, end]
+        return rows.select(*others, F.explode(F.concat(*ends)).alias(end)).select(*columns)
+
+    # A row with very many copies is written out by many tasks, a block of copies each.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = copies.where("_copies > 1").select(
-        *others, "_copies", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 2) / COPIES))).alias("_block")).repartition(tasks, "_block")
-    left = F.least(F.lit(COPIES), F.col("_copies") - 1 - F.col("_block") * COPIES)
-    again = repeated.select(*others, F.explode(F.sequence(F.lit(1).cast("bigint"), left))).select(*others, before(start))
-    columns = df.columns if end in df.columns else [*df.columns, end]
-    return earlier.unionByName(last).unionByName(again).select(*columns)
+    blocks = joined.where(F.col("_copies") > COPIES).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_copies") - 1) / COPIES)))).repartition(tasks, "_block")
+    many = blocks.withColumn("_copies", F.least(F.lit(COPIES), F.col("_copies") - F.col("_block") * COPIES)).withColumn(
+        "_last", F.when(F.col("_block") == 0, F.col("_last")).otherwise(0))
+    return copied(joined.where(F.col("_copies") <= COPIES)).unionByName(copied(many))
 
 
 def assign_surrogate_keys(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -16,6 +16,8 @@ from layercake.llm.counts import COUNTS, counted, in_order_of, sum_over_parts
 
 #: Text bytes that are scored together; the part of the model they need fits one task.
 PART_BYTES = 12_000_000
+#: Text bytes that are split into words at a time, whole texts at least.
+SPLIT_BYTES = 1_000_000
 #: Ranges of hashes for each part; the counts of one range are summed by one task.
 RANGES_PER_PART = 2
 #: Weight, in observations, of the word's overall frequency when it follows a given word.
@@ -38,17 +40,33 @@ class Tokens:
         return before
 
 
-def tokenize(texts: pa.Array) -> Tokens:
-    """Lower-case A-Z, split at ASCII white space and add an end to each text (NULL: only the end)."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words, every token's place among them, and the words of each text."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     flat, owner = pc.list_flatten(split), pc.list_parent_indices(split)
     filled = pc.not_equal(flat, "")
-    coded, owner = flat.filter(filled).dictionary_encode(), owner.filter(filled).to_numpy()
-    hashes = [xxhash.xxh64_intdigest(w) for w in coded.dictionary.cast(pa.large_binary()).to_pylist()]
-    sizes = np.bincount(owner, minlength=len(texts)) + 1
+    coded = flat.filter(filled).dictionary_encode()
+    # Spellings that differ in case get one hash here.
+    spelled = pc.ascii_lower(coded.dictionary).cast(pa.large_binary())
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in spelled.to_pylist()), np.uint64, len(spelled))
+    return hashes, coded.indices.to_numpy(), np.bincount(owner.filter(filled).to_numpy(), minlength=len(texts))
+
+
+def tokenize(texts: pa.Array) -> Tokens:
+    """Lower-case A-Z, split at ASCII white space and add an end to each text (NULL: only the end).
+
+    Texts are split a few at a time, because split words take several times the room of their text.
+    """
+    bytes_before = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // SPLIT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(bytes_before)) + 1).tolist(), len(texts)]
+    found = [_distinct_words(texts[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+    words = np.unique(np.concatenate([hashes for hashes, _, _ in found]))
+    sizes = np.concatenate([n for _, _, n in found]) + 1
     ids = np.ones(sizes.sum(), np.int64)
-    ids[np.arange(len(owner)) + owner] = coded.indices.to_numpy() + 2
-    return Tokens(np.array([START, END, *hashes], np.uint64), ids, sizes)
+    inner = np.ones(len(ids), bool)
+    inner[np.cumsum(sizes) - 1] = False
+    ids[inner] = np.concatenate([np.searchsorted(words, hashes)[at] for hashes, at, _ in found]) + 2
+    return Tokens(np.concatenate([np.array([START, END], np.uint64), words]), ids, sizes)
 
 
 def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:

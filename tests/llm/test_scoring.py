@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from math import isclose, log10
 
+import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 
 from layercake.llm import scoring
@@ -50,3 +52,14 @@ def test_nothing_to_learn_from(corpus, no_rows):
 def test_scores_are_finite_when_no_word_occurs_twice(spark):
     docs = spark.createDataFrame([(1, "a b c c c", True), (2, "b a", False), (3, "new", False), (4, None, False)], "doc_id long, text string, trains boolean")
     assert all(-20 < r.score < 0 for r in scoring.score_documents(docs, "trains").collect())
+
+
+def test_texts_split_a_few_at_a_time_keep_every_token(monkeypatch):
+    texts = [f"One two  tHREE {'word ' * (i % 7)}É{i % 5}\n" if i % 11 else None for i in range(500)] + ["", "  "]
+    expected = [[xxhash.xxh64_intdigest(w) if w else scoring.END for w in tokens(t)] for t in texts]
+    for size in (10, 1000, 10**9):
+        monkeypatch.setattr(scoring, "SPLIT_BYTES", size)
+        found = scoring.tokenize(pa.array(texts))
+        assert found.sizes.tolist() == [len(t) for t in expected]
+        assert found.words[found.ids].tolist() == [w for t in expected for w in t]
+    assert scoring.tokenize(pa.array([], pa.string())).sizes.tolist() == []

@@ -12,40 +12,55 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-COUNTS = "range long, part int, hashes array<long>, n array<long>"
+#: Counts are packed: most are small, and take one or two bytes instead of eight.
+COUNTS = "range long, part int, hashes array<long>, n binary"
 #: Hashes lose their upper half within a range. Half the size, for uses where a rare mix-up does no harm.
-SHORT_COUNTS = COUNTS.replace("array<long>", "array<int>", 1)
+SHORT_COUNTS = "range long, part int, hashes array<int>, n array<long>"
 
 
 def _lists(values: np.ndarray, begins: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(begins, len(values)).astype(np.int32), values)
 
 
+def _packed(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """Blocks of counts as bytes: the width of a number, then the numbers in that width."""
+    blocks = [b.astype(np.min_scalar_type(int(b.max()))) for b in np.split(values, begins[1:])] if len(begins) else []
+    return pa.array([bytes([b.itemsize]) + b.tobytes() for b in blocks], pa.binary())
+
+
+def _unpacked(blocks: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all blocks, one after the other."""
+    if not pa.types.is_binary(blocks.type):
+        return pc.list_flatten(blocks.combine_chunks()).to_numpy()
+    return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(b, f"u{b[0]}", offset=1).astype(np.int64) for b in blocks.to_pylist())])
+
+
 def counted(hashes: np.ndarray, n: np.ndarray, part: int, ranges: int, short: bool = False) -> pa.Table:
     """The distinct hashes (unsigned) of one part with their counts, as rows of ``COUNTS`` or ``SHORT_COUNTS``."""
     order = np.argsort(hashes)
     found, begins = np.unique((hashes[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
     return pa.table({
         "range": found.astype(np.int64), "part": np.full(len(found), part, np.int32),
-        "hashes": _lists(hashes[order].astype(np.int32 if short else np.int64), begins), "n": _lists(n[order], begins)})
+        "hashes": _lists(hashes[order].astype(np.int32 if short else np.int64), begins), "n": (_lists if short else _packed)(n[order], begins)})
 
 
 def _sum_range(group: pa.Table) -> pa.Table:
     lists = group["hashes"].combine_chunks()
     hashes, at = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
-    totals = np.bincount(at, pc.list_flatten(group["n"].combine_chunks()).to_numpy(), len(hashes)).astype(np.int64)[at]
+    totals = np.bincount(at, _unpacked(group["n"]), len(hashes)).astype(np.int64)[at]
     sizes = pc.list_value_length(lists).to_numpy()
-    return pa.table({"part": group["part"], "range": group["range"], "totals": _lists(totals, np.cumsum(sizes) - sizes)})
+    back = _packed if pa.types.is_binary(group["n"].type) else _lists
+    return pa.table({"part": group["part"], "range": group["range"], "totals": back(totals, np.cumsum(sizes) - sizes)})
 
 
 def sum_over_parts(counts: DataFrame) -> DataFrame:
     """For each row of ``COUNTS``: its ``part``, ``range`` and the ``totals`` of its hashes over all parts."""
-    return counts.groupBy("range").applyInArrow(_sum_range, "part int, range long, totals array<long>")
+    return counts.groupBy("range").applyInArrow(_sum_range, f"part int, range long, totals {counts.schema['n'].dataType.simpleString()}")
 
 
 def in_order_of(hashes: np.ndarray, totals: pa.Table) -> np.ndarray:
     """The totals of one part, in the order of the hashes that it gave to :func:`counted`."""
     found = np.empty(len(hashes), np.int64)
     if len(hashes):
-        found[np.argsort(hashes)] = pc.list_flatten(totals.sort_by("range")["totals"].combine_chunks()).to_numpy()
+        found[np.argsort(hashes)] = _unpacked(totals.sort_by("range")["totals"])
     return found

@@ -18,7 +18,8 @@ COUNTS = "range long, part int, hashes array<long>, n binary"
 SHORT_COUNTS = "range long, part int, hashes array<int>, n array<long>"
 
 
-def _lists(values: np.ndarray, begins: np.ndarray) -> pa.ListArray:
+def lists(values: np.ndarray, begins: np.ndarray) -> pa.ListArray:
+    """Consecutive values cut into lists that start at ``begins``."""
     return pa.ListArray.from_arrays(np.append(begins, len(values)).astype(np.int32), values)
 
 
@@ -41,15 +42,15 @@ def counted(hashes: np.ndarray, n: np.ndarray, part: int, ranges: int, short: bo
     found, begins = np.unique((hashes[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
     return pa.table({
         "range": found.astype(np.int64), "part": np.full(len(found), part, np.int32),
-        "hashes": _lists(hashes[order].astype(np.int32 if short else np.int64), begins), "n": (_lists if short else _packed)(n[order], begins)})
+        "hashes": lists(hashes[order].astype(np.int32 if short else np.int64), begins), "n": (lists if short else _packed)(n[order], begins)})
 
 
 def _sum_range(group: pa.Table) -> pa.Table:
-    lists = group["hashes"].combine_chunks()
-    hashes, at = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
+    sent = group["hashes"].combine_chunks()
+    hashes, at = np.unique(pc.list_flatten(sent).to_numpy(), return_inverse=True)
     totals = np.bincount(at, _unpacked(group["n"]), len(hashes)).astype(np.int64)[at]
-    sizes = pc.list_value_length(lists).to_numpy()
-    back = _packed if pa.types.is_binary(group["n"].type) else _lists
+    sizes = pc.list_value_length(sent).to_numpy()
+    back = _packed if pa.types.is_binary(group["n"].type) else lists
     return pa.table({"part": group["part"], "range": group["range"], "totals": back(totals, np.cumsum(sizes) - sizes)})
 
 

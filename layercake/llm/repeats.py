@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layercake.llm.common import with_outputs
-from layercake.llm.counts import SHORT_COUNTS, counted, in_order_of, sum_over_parts
+from layercake.llm.counts import SHORT_COUNTS, counted, in_order_of, lists, sum_over_parts
 
 #: Text bytes handled by one task at a time.
 PART_BYTES = 4_000_000
+#: Pieces travel in blocks, one for each pair of part and bucket of anchors. A part sends each distinct piece
+#: once (``anchors``, ``sizes`` and the compressed ``texts``); the other lists hold its occurrences.
+BLOCKS = ("bucket int, part int, anchors array<int>, sizes array<int>, texts binary, "
+          "piece array<int>, nth array<int>, start array<int>, doc array<long>")
 #: Symbols whose anchors are looked for at a time, whole texts at least.
 CHUNK = 400_000
 
@@ -158,7 +162,7 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
         found, out = list(pieces_of(group)), []
         anchors, at = np.unique(np.concatenate([*(anchor for _, _, (_, _, anchor) in found), np.zeros(0, np.uint64)]), return_inverse=True)
         shared = (in_order_of(anchors, totals) > 1)[at]
-        part, nth, doc = group["part"][0].as_py(), _numbered(group["uid"]), group["doc"].to_numpy()
+        nth, doc = _numbered(group["uid"]), group["doc"].to_numpy()
         for place, s, (a, b, anchor) in found:
             use, shared = shared[: len(a)], shared[len(a) :]
             a, b, anchor = a[use], b[use], anchor[use]
@@ -167,35 +171,35 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
             raw = s.data.tobytes()
             pieces = [raw[x:y] for x, y in zip(s.starts[a].tolist(), s.stops[b + length - 1].tolist(), strict=True)]
             out.append(pa.table({
-                "anchor": anchor.astype(np.int32), "piece": pa.array(pieces, pa.binary()), "part": np.full(len(a), part, np.int32),
+                "anchor": anchor.astype(np.int32), "piece": pa.array(pieces, pa.binary()),
                 "nth": nth[place][owner], "start": (a - (ends - s.sizes)[owner]).astype(np.int32), "doc": doc[place][owner]}))
-        return pa.concat_tables(out) if out else pieces_schema.empty_table()
+        return _pack(pa.concat_tables(out), group["part"][0].as_py(), parts) if out else _no_blocks()
 
-    pieces_schema = pa.schema([
-        ("anchor", pa.int32()), ("piece", pa.binary()), ("part", pa.int32()), ("nth", pa.int32()), ("start", pa.int32()), ("doc", pa.int64())])
-    pieces = rows.cogroup(totals.groupBy("part")).applyInArrow(cut_pieces, "anchor int, piece binary, part int, nth int, start int, doc long")
+    blocks = rows.cogroup(totals.groupBy("part")).applyInArrow(cut_pieces, BLOCKS)
 
     def judge(group: pa.Table) -> pa.Table:
-        coded = group["piece"].combine_chunks().dictionary_encode()
-        windows = _window_counts(coded.dictionary, unit, length)[coded.indices.to_numpy()]
-        piece_of, anchors = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
-        anchors[piece_of] = group["anchor"].to_numpy()
-        gone = decide(coded.dictionary, anchors, piece_of, group["doc"].to_numpy())
+        pieces, anchors, seen = _unpack(group)
+        piece_of = seen["piece"].to_numpy()
+        windows = _window_counts(pieces, unit, length)[piece_of]
+        gone = decide(pieces, anchors, piece_of, seen["doc"].to_numpy())
         # Runs of windows to go, each within one piece.
         owner = np.repeat(np.arange(len(windows)), windows)
         nth = np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner]
         new = np.concatenate([[True], owner[1:] != owner[:-1]])
         first = np.flatnonzero(gone & (new | ~np.concatenate([[False], gone[:-1]])))
         last = np.flatnonzero(gone & (np.concatenate([new[1:], [True]]) | ~np.concatenate([gone[1:], [False]])))
-        begin, part, text_no = (group[c].to_numpy()[owner[first]] for c in ("start", "part", "nth"))
-        return pa.table({"part": part, "nth": text_no, "start": (begin + nth[first]).astype(np.int32), "stop": (begin + nth[last] + length).astype(np.int32)})
+        begin, part, text_no = (seen[c].to_numpy()[owner[first]] for c in ("start", "part", "nth"))
+        order = np.argsort(part, kind="stable")
+        found, begins = np.unique(part[order], return_index=True)
+        runs = {"nth": text_no, "start": (begin + nth[first]).astype(np.int32), "stop": (begin + nth[last] + length).astype(np.int32)}
+        return pa.table({"part": found, **{c: lists(v[order], begins) for c, v in runs.items()}})
 
-    bucket = F.pmod("anchor", F.lit(parts)).alias("bucket")
-    spans = pieces.groupBy(bucket).applyInArrow(judge, "part int, nth int, start int, stop int")
+    spans = blocks.groupBy("bucket").applyInArrow(judge, "part int, nth array<int>, start array<int>, stop array<int>")
 
     def assemble(group: pa.Table, spans: pa.Table) -> pa.Table:
-        order = np.lexsort([spans["start"].to_numpy(), spans["nth"].to_numpy()])
-        owner, begin, end = (spans[c].to_numpy()[order] for c in ("nth", "start", "stop"))
+        owner, begin, end = (_flat(spans[c]) for c in ("nth", "start", "stop"))
+        order = np.lexsort([begin, owner])
+        owner, begin, end = owner[order], begin[order], end[order]
         nth = _numbered(group["uid"])
         own = np.stack([np.searchsorted(owner, nth), np.searchsorted(owner, nth, side="right")], axis=1).tolist()
         counts, removed, kept = [], [], []
@@ -216,6 +220,57 @@ def find_repeats(docs: DataFrame, length: int, unit, decide: Callable[[pa.Array,
     return with_outputs("row", done, list(outputs), docs)
 
 
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column.combine_chunks()).to_numpy()
+
+
+def _pack(found: pa.Table, part: int, buckets: int) -> pa.Table:
+    """The pieces of one part as rows of ``BLOCKS``, one for each bucket of anchors that it has."""
+    coded = found["piece"].combine_chunks().dictionary_encode()
+    which = coded.indices.to_numpy()
+    anchors = np.empty(len(coded.dictionary), np.int32)
+    anchors[which] = found["anchor"].to_numpy()
+    order = np.lexsort([anchors, anchors % buckets])  # pieces of one anchor are alike and compress well together
+    texts, anchors = coded.dictionary.take(pa.array(order)), anchors[order]
+    filled, begins = np.unique(anchors % buckets, return_index=True)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    by = np.argsort(place[which], kind="stable")
+    which = place[which][by]
+    first = np.searchsorted(which, begins)
+    sizes = pc.binary_length(texts).to_numpy()
+    cuts = np.concatenate([[0], np.cumsum(sizes)])[np.append(begins, len(order))].tolist()
+    data = b"".join(texts.to_pylist())
+    own = which - np.repeat(begins, np.diff(np.append(first, len(which))))
+    return pa.table({
+        "bucket": filled.astype(np.int32), "part": np.full(len(filled), part, np.int32), "anchors": lists(anchors, begins), "sizes": lists(sizes, begins),
+        "texts": pa.array([pa.compress(data[a:b], "zstd", asbytes=True) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
+        "piece": lists(own.astype(np.int32), first), **{c: lists(found[c].to_numpy()[by], first) for c in ("nth", "start", "doc")}})
+
+
+def _no_blocks() -> pa.Table:
+    none = pa.table({"anchor": pa.array([], pa.int32()), "piece": pa.array([], pa.binary()), "nth": pa.array([], pa.int32()),
+                     "start": pa.array([], pa.int32()), "doc": pa.array([], pa.int64())})
+    return _pack(none, 0, 1)
+
+
+def _unpack(blocks: pa.Table) -> tuple[pa.Array, np.ndarray, pa.Table]:
+    """The distinct pieces of all blocks, their anchors, and every occurrence with its piece's number."""
+    sent = pc.list_value_length(blocks["sizes"]).to_numpy()
+    sizes = _flat(blocks["sizes"])
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = ends[np.concatenate([[0], np.cumsum(sent)])]
+    data = b"".join(pa.decompress(t, int(n), "zstd", asbytes=True) for t, n in zip(blocks["texts"].to_pylist(), np.diff(bounds), strict=True))
+    coded = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+    number = coded.indices.to_numpy()
+    anchors = np.empty(len(coded.dictionary), np.int32)
+    anchors[number] = _flat(blocks["anchors"])
+    held = pc.list_value_length(blocks["piece"]).to_numpy()
+    return coded.dictionary, anchors, pa.table({
+        "piece": number[_flat(blocks["piece"]) + np.repeat(np.cumsum(sent) - sent, held)],
+        "part": np.repeat(blocks["part"].to_numpy(), held), **{c: _flat(blocks[c]) for c in ("nth", "start", "doc")}})
+
+
 def _numbered(uids: pa.ChunkedArray) -> np.ndarray:
     """Small numbers for the documents of a part, the same in whatever order its rows arrive."""
     return np.unique(uids.to_numpy(), return_inverse=True)[1].astype(np.int32)

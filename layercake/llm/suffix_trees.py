@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, length: int, text: str = "text", k
     named like an output are replaced.
     """
     def decide(pieces: pa.Array, _anchors: np.ndarray, piece_of: np.ndarray, _ids: np.ndarray) -> np.ndarray:
-        symbols = Words.split(pieces.cast(pa.string()))
+        symbols = Words.split(pieces.cast(pa.large_string()))
         nodes, sizes = tree_nodes(Words.codes(symbols), length), symbols.sizes
         windows = sizes - length + 1
         first = np.cumsum(sizes) - sizes

@@ -14,10 +14,9 @@ from layercake.llm.common import let
 
 #: Texts are read in segments of this many bytes; both directions start afresh in each.
 SEGMENT = 96
-#: Labelled documents per language that the network learns from. Up to 1,000, Spark cuts the rows
-#: of a language down before it shuffles them.
+#: Labelled documents per language that the network learns from, unless told otherwise.
 SAMPLE_PER_LANGUAGE = 1000
-#: Longest text, in bytes, that is learned from as a whole. A longer one gives as many bytes in
+#: Longest text, in bytes, that is learned from as a whole, unless told otherwise. A longer one gives as many bytes in
 #: ``PIECES`` pieces, one from a random place in each of as many equal parts.
 TEXT_BYTES = 20_000
 PIECES = 20
@@ -188,29 +187,44 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def _excerpt(text: Column, seed: Column) -> Column:
-    """The bytes of a text, cut down to ``TEXT_BYTES`` by pieces from all over it."""
-    size = TEXT_BYTES // PIECES
+def _excerpt(text: Column, seed: Column, longest: int) -> Column:
+    """The bytes of a text, cut down to ``longest`` by pieces from all over it."""
+    size = longest // PIECES
 
     def piece(data: Column, n: int) -> Column:
         start, stop = (F.floor(F.octet_length(data).cast("long") * i / PIECES) for i in (n, n + 1))
         return F.substring(data, (start + F.pmod(F.xxhash64(seed, F.lit(n)), stop - start - size + 1) + 1).cast("int"), size)
 
-    return let(F.encode(text, "UTF-8"), lambda data: F.when(F.octet_length(data) <= TEXT_BYTES, data).otherwise(
+    return let(F.encode(text, "UTF-8"), lambda data: F.when(F.octet_length(data) <= longest, data).otherwise(
         F.concat(*[piece(data, n) for n in range(PIECES)])))
 
 
-def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", seed: int = 0) -> Network:
-    """Train on ``SAMPLE_PER_LANGUAGE`` documents of each language, picked by a hash of their ids.
+def sample_languages(docs: DataFrame, per_language: int, longest: int, text: str = "text", lang: str = "lang", key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """``lang``, ``text`` (bytes) and ``rank`` of at most ``per_language`` documents of each language.
 
-    Rows without a text or language, or labelled ``und``, are not used. Of each sampled text, pieces drawn at
-    random teach the network; texts over ``TEXT_BYTES`` are first cut down to that, evenly over their length. A table without labelled texts gives a network that knows no language.
+    Documents are ranked by a hash. Only hashes below a limit, which leaves about twice as many as
+    wanted, are shuffled with their texts; so what reaches one task does not grow with the input.
+    Repeated rows count as one.
     """
-    pick = F.xxhash64(F.lit(seed), F.col(key))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), pick.alias("pick")).where("length(text) > 0").where(
-        F.col("lang") != UNKNOWN).withColumn("text", _excerpt(F.col("text"), F.col("pick"))).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select(
-        "lang", "text", "rank").collect()
+    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.lit(seed), key, text).alias("pick")).where(
+        "length(text) > 0").where(F.col("lang") != UNKNOWN)
+    # The hash spreads evenly over all longs: its place in that range lies between 0 and 1.
+    place = F.col("pick") / F.lit(2.0**64) + 0.5
+    share = rows.groupBy("lang").agg((F.lit(2.0 * per_language + 50) / F.approx_count_distinct("pick")).alias("share"))
+    few = rows.join(share, "lang").where(place <= F.col("share")).select("lang", "pick", _excerpt(F.col("text"), F.col("pick"), longest).alias("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    return few.groupBy("lang", "pick").agg(F.min("text").alias("text")).select("lang", "text", rank.alias("rank")).where(F.col("rank") <= per_language)
+
+
+def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", seed: int = 0,
+                    per_language: int = SAMPLE_PER_LANGUAGE, longest: int = TEXT_BYTES) -> Network:
+    """Train on at most ``per_language`` documents of each language, picked by a hash.
+
+    Rows without a text or language, or labelled ``und``, are not used. Pieces drawn at random from each
+    sampled text teach the network; texts over ``longest`` bytes are first cut down to that, evenly over their
+    length. A table without labelled texts gives a network that knows no language. Repeated rows teach once.
+    """
+    rows = sample_languages(docs, per_language, longest, text, lang, key, seed).collect()
     rows.sort(key=lambda r: (r["lang"], r["rank"]))
     return train([bytes(r["text"]) for r in rows], [r["lang"] for r in rows], seed=seed)
 

@@ -144,3 +144,12 @@ def test_long_texts_are_pooled_over_every_byte():
     pieces = [text[i : i + language.SEGMENT] for i in range(0, len(text), language.SEGMENT)]
     each = [language.label_positions(net, np.frombuffer(p, np.uint8).astype(int)[:, None])[:, :, 0].sum(axis=1) for p in pieces]
     assert np.allclose(whole, np.sum(each, axis=0) / len(text), atol=1e-5)
+
+
+def test_language_samples_are_full_and_bounded(spark):
+    rows = spark.range(6000).selectExpr(
+        "id doc_id", "if(id % 3 = 0, 'same text', concat('text ', id, repeat(' more', 50))) text", "if(id % 10 = 0, 'de', 'en') lang")
+    rows = rows.union(rows.where("doc_id < 900")).union(spark.sql("SELECT NULL, 'one copy', 'fr' FROM range(500)"))
+    found = language.sample_languages(rows, 100, 60).collect()
+    assert {lang: sum(r.lang == lang for r in found) for lang in ("de", "en", "fr")} == {"de": 100, "en": 100, "fr": 1}
+    assert max(len(r.text) for r in found) <= 60

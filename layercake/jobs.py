@@ -21,9 +21,12 @@ from layercake.operators import profile as P
 from layercake.plans import analytics as A
 from layercake.plans import audits as AU
 from layercake.plans import checks as C
+from layercake.plans import demand as D
 from layercake.plans import gold as G
+from layercake.plans import history as H
 from layercake.plans import insights as I
 from layercake.plans import marketing as M
+from layercake.plans import orders as O
 from layercake.plans import pipeline as PL
 from layercake.plans import silver as SV
 from layercake.sources import landed as L
@@ -32,6 +35,8 @@ from layercake.sources.tables import read_bronze, read_table, source_id
 
 #: Load time of jobs that are given none; None stands for now.
 DEFAULT_AS_OF: dt.datetime | None = None
+#: First month that is forecast by jobs that are given none; None stands for the month of the load time.
+FORECAST_FROM: dt.date | None = None
 LANDED_LINES = "file_name string, landed_at timestamp, line_no bigint, line string"
 
 
@@ -185,6 +190,24 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.products_bought_together(read_table(spark, source_dir, "crm_sales_details"))
 
 
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten products for every customer that others buy together with theirs."""
+    products = SV.silver_products(read_table(spark, source_dir, "crm_prd_info"), load_time(spark))
+    return M.recommend_products(read_table(spark, source_dir, "crm_sales_details"), products)
+
+
+def repair_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed sales lines with dates and customers recovered from their orders."""
+    sales = SV.silver_sales(read_table(spark, source_dir, "crm_sales_details"), load_time(spark))
+    return O.repair_order_lines(sales, read_table(spark, source_dir, "crm_cust_info"))
+
+
+def forecast_product_demand(spark: SparkSession, source_dir: str, from_month: dt.date | None = None) -> DataFrame:
+    """Units of each product in three months, beginning with that of the load time unless told otherwise."""
+    sales = SV.silver_sales(read_table(spark, source_dir, "crm_sales_details"), load_time(spark))
+    return D.forecast_product_demand(sales, from_month or FORECAST_FROM or load_time(spark).date())
+
+
 def customer_rfm_scores(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     as_of = load_time(spark, as_of)
     return M.customer_rfm_scores(star(spark, source_dir, as_of), as_of)
@@ -371,6 +394,13 @@ def landed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(LANDED_LINES).parquet(f"{source_dir.rstrip('/')}/extract_lines.parquet")
 
 
+def customer_history(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Every version of every customer's attributes, stored as the table ``customer_history`` of the silver layer."""
+    delivered = L.typed_rows(L.classify_lines(landed_lines(spark, source_dir)), "crm_cust_info")
+    records = read_table(spark, source_dir, "crm_cust_info").unionByName(delivered)
+    return warehouse(spark).full_refresh("silver", "customer_history", H.customer_history(records, load_time(spark, as_of)))
+
+
 def csv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.rejected_lines(L.classify_lines(landed_lines(spark, source_dir)))
 

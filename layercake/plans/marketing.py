@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake import functions as fx
+from layercake.operators.dimensional import lookup_surrogate_keys
 from layercake.operators.ranking import rank_desc
 from layercake.plans.gold import STAR_CTES_SQL, Star
+from layercake.plans.silver import SILVER_PRODUCTS_SQL
 from layercake.session import materialize
 
 #: Products of one order that are paired up by one task.
 BASKET_PART = 256
 SCORES = 5
+#: Companions of a product, and products recommended to a customer.
+COMPANIONS = 10
+RECOMMENDED = 10
 
 
 def baskets(sales: DataFrame) -> DataFrame:
@@ -57,6 +62,31 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
         (F.col("orders").cast("double") * F.lit(float(everything)) / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
 
 
+def recommend_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """For every customer, up to ten products they never bought, best first.
+
+    Each product has up to ten companions: the products of ``products`` (cleansed, ``prd_key``) that share the
+    most orders with it. A companion of something the customer bought is a candidate, and its
+    ``score`` adds up the shared orders over everything bought. Ties go to the smaller product number.
+
+    Only the ten companions of a product travel to its buyers. A product that a large share of the
+    customers bought is dealt over many tasks.
+    """
+    best = lambda *keys: Window.partitionBy(*keys).orderBy(F.desc("score"), "product_number")
+    offered = products.select(fx.match_key("prd_key").alias("product_number")).dropna().distinct()
+    pairs = materialize(product_pairs(materialize(baskets(sales))))
+    both_ways = pairs.select(F.col("product_a").alias("bought"), F.col("product_b").alias("product_number"), F.col("orders").alias("score")).unionByName(
+        pairs.select(F.col("product_b").alias("bought"), F.col("product_a").alias("product_number"), F.col("orders").alias("score")))
+    closest = both_ways.join(offered, "product_number", "left_semi").withColumn("place", F.row_number().over(best("bought"))).where(F.col("place") <= COMPANIONS)
+    companions = closest.groupBy("bought").agg(F.collect_list(F.struct("product_number", "score")).alias("companions"))
+
+    owned = materialize(sales.select(F.col("sls_cust_id").cast("bigint").alias("customer_id"), fx.match_key("sls_prd_key").alias("product_number")).dropna().distinct())
+    met = lookup_surrogate_keys(owned, [(companions, F.col("product_number"), "bought", "companions")])
+    scores = met.select("customer_id", F.explode("companions").alias("c")).groupBy("customer_id", F.col("c.product_number").alias("product_number")).agg(F.sum("c.score").alias("score"))
+    return scores.join(owned, ["customer_id", "product_number"], "left_anti").withColumn("position", F.row_number().over(best("customer_id"))).where(
+        F.col("position") <= RECOMMENDED).select("customer_id", "position", "product_number", "score")
+
+
 def customer_rfm_scores(star: Star, as_of: dt.datetime) -> DataFrame:
     """Score buying customers from 1 to 5 on recency, frequency and spending.
 
@@ -98,6 +128,29 @@ FROM lines x JOIN lines y ON x.o = y.o AND x.p < y.p JOIN alone a ON a.p = x.p J
 GROUP BY x.p, y.p, a.n, b.n
 """
 
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT sls_ord_num AS o, upper(rtrim(sls_prd_key, ' ')) AS p
+  FROM crm_sales_details WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL
+), shared AS (
+  SELECT x.p AS bought, y.p AS product_number, count(*) AS n
+  FROM lines x JOIN lines y ON x.o = y.o AND x.p <> y.p
+  WHERE y.p IN (SELECT upper(rtrim(prd_key, ' ')) FROM ({SILVER_PRODUCTS_SQL}) WHERE prd_key IS NOT NULL)
+  GROUP BY x.p, y.p
+), companions AS (
+  SELECT * FROM shared QUALIFY row_number() OVER (PARTITION BY bought ORDER BY n DESC, product_number) <= 10
+), owned AS (
+  SELECT DISTINCT sls_cust_id AS customer_id, upper(rtrim(sls_prd_key, ' ')) AS p
+  FROM crm_sales_details WHERE sls_cust_id IS NOT NULL AND sls_prd_key IS NOT NULL
+), scores AS (
+  SELECT customer_id, product_number, sum(n)::BIGINT AS score
+  FROM owned JOIN companions ON bought = p GROUP BY customer_id, product_number
+)
+SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_number))::INTEGER AS position, product_number, score
+FROM scores s WHERE NOT EXISTS (SELECT 1 FROM owned b WHERE b.customer_id = s.customer_id AND b.p = s.product_number)
+QUALIFY position <= 10
+"""
+
 CUSTOMER_RFM_SCORES_SQL = f"""
 WITH {STAR_CTES_SQL},
 buyers AS (

@@ -22,12 +22,9 @@ CUSTOMER_TIEBREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_st
 VERSION_TIEBREAK = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
 
 
-def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One row per non-NULL ``cst_id``: its newest record, names trimmed, codes decoded."""
-    newest = latest_per_key(
-        raw.where(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date", CUSTOMER_TIEBREAK
-    )
-    return newest.select(
+def silver_customer_columns(as_of: dt.datetime) -> list:
+    """The cleansing projection of a customer record."""
+    return [
         F.col("cst_id").cast("bigint"),
         "cst_key",
         fx.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -36,7 +33,15 @@ def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
         fx.decode_codes("cst_gndr", S.CRM_GENDER_CODES).alias("cst_gndr"),
         "cst_create_date",
         fx.load_stamp(as_of).alias("dwh_create_date"),
+    ]
+
+
+def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One row per non-NULL ``cst_id``: its newest record, names trimmed, codes decoded."""
+    newest = latest_per_key(
+        raw.where(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date", CUSTOMER_TIEBREAK
     )
+    return newest.select(*silver_customer_columns(as_of))
 
 
 def silver_products(raw: DataFrame, as_of: dt.datetime) -> DataFrame:

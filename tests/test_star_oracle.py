@@ -9,7 +9,10 @@ import pytest
 from layercake import jobs
 from layercake.plans import analytics as A
 from layercake.plans import gold as G
+from layercake.plans import history as H
 from layercake.plans import insights as I
+from layercake.plans import marketing as M
+from layercake.plans import orders as O
 from layercake.plans import silver as SV
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -42,6 +45,9 @@ CASES = [
     (jobs.reconcile_sales_layers, I.RECONCILE_SALES_LAYERS_SQL),
     (jobs.customer_age_bands, I.CUSTOMER_AGE_BANDS_SQL),
     (jobs.repeat_purchase_rate, A.REPEAT_PURCHASE_RATE_SQL),
+    (jobs.customer_history, H.CUSTOMER_HISTORY_SQL),
+    (jobs.recommend_products, M.RECOMMEND_PRODUCTS_SQL),
+    (jobs.repair_order_lines, O.REPAIR_ORDER_LINES_SQL),
 ]
 
 

@@ -1,7 +1,8 @@
 """Find windows of fixed length that occur more than once in a corpus.
 
 The windows of a document are dealt out by their anchors. The anchor of a window is the smallest
-hash among its short runs of symbols, so equal windows have equal anchors wherever they stand.
+hash among its short runs of symbols, together with the symbols beside it that all windows on that side
+hold. So equal windows have equal anchors wherever they stand, and a common phrase alone makes no anchor.
 Neighbouring windows with one anchor travel together as a piece of text. Anchors that the corpus
 holds only once are dropped first; they cannot belong to a repeated window.
 
@@ -115,8 +116,22 @@ def anchored_pieces(codes: np.ndarray, sizes: np.ndarray, length: int, run: int)
     inside = starts + length <= ends[owner]
     change = np.flatnonzero(inside & np.concatenate([[True], (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])]))
     stop = np.flatnonzero(inside & np.concatenate([(place[1:] != place[:-1]) | (owner[1:] != owner[:-1]) | ~inside[1:], [True]]))
-    # Smallest hashes are small; the product spreads them over the whole range again.
-    return change, stop, grams[place[change]] * np.uint64(0x9E3779B97F4A7C15)
+    # A window has about half its length before its run or behind it. The symbols there are the same in all such
+    # windows of the piece, so they belong to the anchor.
+    at, half = place[change].astype(np.int64), (length - run + 1) // 2
+    before, behind = change <= at - half, stop > at - half
+    first = np.concatenate([change[before], np.maximum(change, at - half + 1)[behind]])
+    last = np.concatenate([np.minimum(stop, at - half)[before], stop[behind]])
+    anchor = [_stretch(grams, (at - half)[before], half + run, run), _stretch(grams, at[behind], length - half + 1, run)]
+    return first, last, np.concatenate(anchor)
+
+
+def _stretch(grams: np.ndarray, begin: np.ndarray, length: int, run: int) -> np.ndarray:
+    """A hash of the ``length`` symbols from each ``begin`` on, made of the hashes of runs that cover them."""
+    total = np.zeros(len(begin), np.uint64)
+    for step in [*range(0, length - run, run), length - run]:
+        total = (total ^ total >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + grams[begin + step]
+    return (total ^ total >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def _chunks(texts: pa.Array, unit) -> Iterator[tuple[slice, Symbols]]:

@@ -82,3 +82,11 @@ def test_nodes_stand_for_equal_beginnings():
         nodes = suffix_trees.tree_nodes(codes, depth)
         paths = [tuple(codes[i : i + depth]) for i in range(len(codes) - depth + 1)]
         assert len(nodes) == len(paths) and len(set(zip(nodes.tolist(), paths, strict=True))) == len(set(paths)) == len(set(nodes.tolist()))
+
+
+def test_a_short_common_phrase_makes_no_repeat():
+    # Made-up texts with nothing in common but a phrase that is much shorter than a window.
+    rng = np.random.default_rng(5)
+    texts = [np.concatenate([rng.integers(97, 123, 70), np.full(20, 32), rng.integers(97, 123, 70)]).astype(np.uint8) for _ in range(200)]
+    anchors = [repeats.anchored_pieces(t, np.array([len(t)]), 50, repeats.Bytes.run)[2] for t in texts]
+    assert all(len(a) for a in anchors) and len(np.unique(np.concatenate(anchors))) == sum(len(a) for a in anchors)

@@ -29,7 +29,7 @@ def _orders() -> Column:
 
 def sales_by_country_category(star: Star) -> DataFrame:
     """Sales, units, lines and orders by customer country and product category."""
-    return star.full_view().groupBy("country", "category").agg(
+    return star.lines(["country"], ["category"]).groupBy("country", "category").agg(
         _sum0("sales_amount").alias("total_sales"),
         _sum0("quantity").alias("quantity"),
         F.count(F.lit(1)).alias("order_lines"),
@@ -110,7 +110,7 @@ def customer_order_summary(star: Star, as_of: dt.datetime) -> DataFrame:
 
 def category_share_of_sales(star: Star) -> DataFrame:
     """Each category's sales and its share of all sales (NULL share when the total is 0)."""
-    per_category = star.full_view().groupBy("category").agg(_sum0("sales_amount").alias("total_sales"))
+    per_category = star.lines(product=["category"]).groupBy("category").agg(_sum0("sales_amount").alias("total_sales"))
     # The grand total is the sum of the per-category totals; the window spans one row per
     # category, a size bounded by the category lookup.
     grand = F.sum("total_sales").over(Window.partitionBy())
@@ -137,8 +137,7 @@ def yearly_product_growth(star: Star) -> DataFrame:
 
 def sales_by_product_line_year(star: Star) -> DataFrame:
     """Sales, units and lines by product line and order year (orphans as a NULL line)."""
-    products = star.dim_products.select("product_key", "product_line")
-    dated = star.fact_sales.where(F.col("order_date").isNotNull()).join(products, "product_key", "left")
+    dated = star.lines(product=["product_line"]).where(F.col("order_date").isNotNull())
     return dated.groupBy("product_line", F.year("order_date").cast("int").alias("order_year")).agg(
         _sum0("sales_amount").alias("total_sales"),
         _sum0("quantity").alias("quantity"),
@@ -182,9 +181,7 @@ def approx_order_value_quantiles(star: Star, accuracy: int = 10_000) -> DataFram
     Spark's mergeable quantile sketch; with ``accuracy`` 10,000 the rank error is at most
     0.01% of the country's orders.
     """
-    rows = star.fact_sales.where(F.col("order_number").isNotNull()).join(
-        star.dim_customers.select("customer_key", "country"), "customer_key", "left"
-    )
+    rows = star.lines(["country"]).where(F.col("order_number").isNotNull())
     orders = rows.groupBy("order_number", "country").agg(_sum0("sales_amount").alias("value"))
     q = F.percentile_approx(F.col("value").cast("double"), [0.5, 0.9], accuracy)
     return orders.groupBy("country").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(

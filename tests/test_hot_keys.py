@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layercake.operators.dimensional import hot_keys, lookup_surrogate_keys
+from layercake.plans.gold import Star
 
 
 @pytest.fixture
@@ -26,6 +27,11 @@ def _sales(spark):
     return spark.range(20_000).select("id", customer.cast("long").alias("cust"), F.concat(F.lit("P"), F.col("id") % 1000).alias("product"))
 
 
+def largest_share(df):
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_only_dominant_keys_are_hot(spark):
     assert hot_keys(_sales(spark), [F.col("cust"), F.col("product")]) == [[7], []]
     assert hot_keys(_sales(spark).limit(0), [F.col("cust")]) == [[]]
@@ -39,8 +45,12 @@ def test_no_task_holds_all_rows_of_a_dominant_key(spark, shuffled_joins):
     plain = sales.join(customers, F.col("cust") == F.col("customer_id"), "left").select("id", "cust", "product", "customer_key")
     assert found.columns == plain.columns and found.exceptAll(plain).count() == 0 and plain.exceptAll(found).count() == 0
 
-    def largest_share(df):
-        sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
-        return max(sizes) / sum(sizes)
+    assert largest_share(plain) > 0.9 and largest_share(found) < 0.4
 
+
+def test_lines_of_a_dominant_customer_meet_attributes_in_many_tasks(spark, shuffled_joins):
+    fact = _sales(spark).withColumnRenamed("cust", "customer_key")
+    customers = spark.range(0, 250).select(F.col("id").alias("customer_key"), F.concat(F.lit("C"), F.col("id") % 9).alias("country"))
+    found, plain = Star(customers, None, fact).lines(["country"]), fact.join(customers, "customer_key", "left").select(*fact.columns, "country")
+    assert found.columns == plain.columns and found.exceptAll(plain).count() == 0 and plain.exceptAll(found).count() == 0
     assert largest_share(plain) > 0.9 and largest_share(found) < 0.4

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layercake import functions as fx
+from layercake.operators.dimensional import lookup_surrogate_keys
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], flag_null: bool = True, name: str = "row_count") -> DataFrame:
@@ -54,14 +55,15 @@ def untrimmed_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def unmatched_keys(
     child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column
 ) -> DataFrame:
-    """Child rows whose key matches no parent key (a plain anti join).
+    """Child rows whose key matches no parent key.
 
     A NULL child key matches nothing and is reported; NULL parent keys hide nothing. Parent
     keys are deduplicated map-side first, so a key repeated on many parent rows (a product
-    sold everywhere) costs one row per task in the shuffle.
+    sold everywhere) costs one row per task in the shuffle. Child rows of a dominant key are
+    dealt over many tasks.
     """
-    keys = parent.select(parent_key.alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    return child.join(keys, child_key == F.col("_parent_key"), "left_anti")
+    keys = parent.select(parent_key.alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct().withColumn("_matched", F.lit(True))
+    return lookup_surrogate_keys(child, [(keys, child_key, "_parent_key", "_matched")]).where(F.col("_matched").isNull()).drop("_matched")
 
 
 def unmatched_keys_null_aware(child: DataFrame, child_key: Column, parent: DataFrame, parent_key: Column) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layercake.operators.dimensional import hot_keys, lookup_surrogate_keys
+from layercake.operators.quality import unmatched_keys
 from layercake.plans.gold import Star
 
 
@@ -54,3 +55,12 @@ def test_lines_of_a_dominant_customer_meet_attributes_in_many_tasks(spark, shuff
     found, plain = Star(customers, None, fact).lines(["country"]), fact.join(customers, "customer_key", "left").select(*fact.columns, "country")
     assert found.columns == plain.columns and found.exceptAll(plain).count() == 0 and plain.exceptAll(found).count() == 0
     assert largest_share(plain) > 0.9 and largest_share(found) < 0.4
+
+
+def test_rows_of_an_unknown_dominant_key_are_found_in_many_tasks(spark, shuffled_joins):
+    sales, customers = _sales(spark), spark.range(8, 250).select(F.when(F.col("id") != 9, F.col("id")).alias("known"))
+    found = unmatched_keys(sales, F.col("cust"), customers, F.col("known"))
+    unknown = {None, *range(8), 9, *range(250, 500)}
+    expected = sorted(r.id for r in sales.collect() if r.cust in unknown)
+    assert found.columns == sales.columns and sorted(r.id for r in found.collect()) == expected
+    assert largest_share(found) < 0.4

@@ -84,9 +84,8 @@ def customer_age_bands(star: Star, as_of: dt.datetime) -> DataFrame:
     day_of_year = lambda d: F.month(d) * 100 + F.day(d)
     age = F.year(today) - F.year(born) - F.when(day_of_year(born) > day_of_year(today), 1).otherwise(0)
     band = F.when(born.between(F.lit(OLDEST_BIRTHDATE), today), F.floor(age / 10) * 10).cast("int")
-    customers = star.dim_customers.select("customer_key", "customer_id", band.alias("age_from"))
-    people = customers.groupBy("age_from").agg(F.count_distinct("customer_id").alias("customers"))
-    sales = star.fact_sales.join(customers.drop("customer_id"), "customer_key", "left").groupBy("age_from").agg(
+    people = star.dim_customers.groupBy(band.alias("age_from")).agg(F.count_distinct("customer_id").alias("customers"))
+    sales = star.lines(["birthdate"]).groupBy(band.alias("age_from")).agg(
         F.count_distinct("order_number").alias("orders"), F.sum(F.col("sales_amount").cast("bigint")).alias("total_sales"))
     return people.unionByName(sales, allowMissingColumns=True).groupBy("age_from").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("customers", "orders", "total_sales")])

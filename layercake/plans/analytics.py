@@ -238,9 +238,7 @@ def gross_margin_by_category_year(star: Star, product_versions: DataFrame) -> Da
     (``versions_as_of``); lines without such a version count as uncosted and add no cost.
     Lines with a NULL order date are left out.
     """
-    lines = star.fact_sales.where(F.col("order_date").isNotNull()).join(
-        star.dim_products.select("product_key", "category_id", "product_number", "category"), "product_key", "left"
-    )
+    lines = star.lines(product=["category_id", "product_number", "category"]).where(F.col("order_date").isNotNull())
     costs = versions_as_of(lines.where(F.col("product_number").isNotNull()), product_versions)
     costed = lines.join(costs, ["category_id", "product_number", "order_date"], "left")
     line_cost = F.col("quantity").cast("bigint") * F.col("unit_cost")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake import functions as fx
-from layercake.operators.dimensional import lookup_surrogate_keys
+from layercake.operators.dimensional import assign_surrogate_keys, hot_keys, lookup_surrogate_keys
 from layercake.operators.ranking import rank_desc
 from layercake.plans.gold import STAR_CTES_SQL, Star
 from layercake.plans.silver import SILVER_PRODUCTS_SQL
@@ -22,27 +22,42 @@ COMPANIONS = 10
 RECOMMENDED = 10
 
 
+def ordered_products(sales: DataFrame) -> DataFrame:
+    """(order_number, product) of each line. Lines without either are left out."""
+    return sales.select(F.col("sls_ord_num").alias("order_number"), fx.match_key("sls_prd_key").alias("product")).dropna()
+
+
 def baskets(sales: DataFrame) -> DataFrame:
-    """Each order's distinct products: (order_number, product). Lines without either are left out."""
-    return sales.select(F.col("sls_ord_num").alias("order_number"), fx.match_key("sls_prd_key").alias("product")).dropna().distinct()
+    """Each order's distinct products: (order_number, product)."""
+    return ordered_products(sales).distinct()
 
 
 def product_pairs(lines: DataFrame, part: int = BASKET_PART) -> DataFrame:
-    """(product_a, product_b, orders): in how many orders two products stand together.
+    """(product_a, product_b, orders): in how many orders two products stand together. Repeated lines count once.
 
-    An order with more than ``part`` products is cut into parts by product hash, and every two
-    parts meet in a group of their own. So the pairs of one huge order are made by many tasks, and
-    an ordinary order stays one small group.
+    The products of an ordinary order travel together once, as one row, and are paired up there. An
+    order with more than ``part`` products is cut into parts by product hash, and every two parts meet
+    in a group of their own. So the pairs of one huge order are made by many tasks. An order that
+    holds a large share of all lines is never gathered in one row.
     """
+    hot = hot_keys(lines, [F.col("order_number")])[0]
+    dominant = F.col("order_number").isin(hot) if hot else F.lit(False)
+    orders = materialize(lines.where(~dominant).groupBy("order_number").agg(F.sort_array(F.collect_set("product")).alias("products")))
+    inside = orders.where(F.size("products").between(2, part)).select("products", F.posexplode("products").alias("place", "product_a")).select(
+        "product_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("product_b"))
+    huge = orders.where(F.size("products") > part).select("order_number", F.explode("products").alias("product")).unionByName(lines.where(dominant).distinct())
+    return inside.unionByName(_pairs_by_parts(huge, part)).groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
+
+
+def _pairs_by_parts(lines: DataFrame, part: int) -> DataFrame:
+    """(product_a, product_b) for each order and two of its products, every two parts of an order in their own group."""
     sizes = lines.groupBy("order_number").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
-    dealt = lines.join(sizes.where("parts > 1"), "order_number", "left").select(
-        "order_number", "product", F.coalesce("parts", F.lit(1)).alias("parts"),
-        F.pmod(F.xxhash64("product"), F.coalesce("parts", F.lit(1))).cast("int").alias("own"))
+    dealt = lines.join(sizes, "order_number").select("order_number", "product", "parts", F.pmod(F.xxhash64("product"), "parts").cast("int").alias("own"))
     # The first product comes from the lower part of the two, the second from the higher one.
     first = dealt.select("order_number", F.col("own").alias("low"), F.explode(F.sequence("own", F.col("parts") - 1)).alias("high"), F.col("product").alias("one"))
     second = dealt.select("order_number", F.explode(F.sequence(F.lit(0), "own")).alias("low"), F.col("own").alias("high"), F.col("product").alias("other"))
     together = first.join(second, ["order_number", "low", "high"]).where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
-    return together.groupBy(F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b")).agg(F.count("*").alias("orders"))
+    return together.select(F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b"))
 
 
 def products_bought_together(sales: DataFrame) -> DataFrame:
@@ -69,22 +84,29 @@ def recommend_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     most orders with it. A companion of something the customer bought is a candidate, and its
     ``score`` adds up the shared orders over everything bought. Ties go to the smaller product number.
 
-    Only the ten companions of a product travel to its buyers. A product that a large share of the
-    customers bought is dealt over many tasks.
+    Products on offer are numbered in the order of their product numbers. What a customer bought travels
+    to that customer once, with the numbers of its companions, and is scored there. A product that a
+    large share of the customers bought is dealt over many tasks.
     """
-    best = lambda *keys: Window.partitionBy(*keys).orderBy(F.desc("score"), "product_number")
-    offered = products.select(fx.match_key("prd_key").alias("product_number")).dropna().distinct()
-    pairs = materialize(product_pairs(materialize(baskets(sales))))
-    both_ways = pairs.select(F.col("product_a").alias("bought"), F.col("product_b").alias("product_number"), F.col("orders").alias("score")).unionByName(
-        pairs.select(F.col("product_b").alias("bought"), F.col("product_a").alias("product_number"), F.col("orders").alias("score")))
-    closest = both_ways.join(offered, "product_number", "left_semi").withColumn("place", F.row_number().over(best("bought"))).where(F.col("place") <= COMPANIONS)
-    companions = closest.groupBy("bought").agg(F.collect_list(F.struct("product_number", "score")).alias("companions"))
+    best = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "number")
+    offered = assign_surrogate_keys(products.select(fx.match_key("prd_key").alias("product_number")).dropna().distinct(), ["product_number"], "number").withColumn(
+        "number", F.col("number").cast("int"))
+    one_way = lambda bought, other: F.struct(F.col(bought).alias("bought"), F.col(other).alias("product_number"))
+    both_ways = product_pairs(ordered_products(sales)).select(
+        F.explode(F.array(one_way("product_a", "product_b"), one_way("product_b", "product_a"))).alias("way"), F.col("orders").alias("score")).select("way.*", "score")
+    closest = both_ways.join(offered, "product_number").withColumn("place", F.row_number().over(best("bought"))).where(F.col("place") <= COMPANIONS)
+    # A product also names itself, without a score: whoever bought it is not offered it again.
+    itself = offered.select(F.col("product_number").alias("bought"), "number", F.lit(None).cast("bigint").alias("score"))
+    companions = closest.select("bought", "number", "score").unionByName(itself).groupBy("bought").agg(
+        F.collect_list(F.struct("number", "score")).alias("c")).select("bought", F.col("c.number").alias("numbers"), F.col("c.score").alias("scores"))
 
     owned = materialize(sales.select(F.col("sls_cust_id").cast("bigint").alias("customer_id"), fx.match_key("sls_prd_key").alias("product_number")).dropna().distinct())
-    met = lookup_surrogate_keys(owned, [(companions, F.col("product_number"), "bought", "companions")])
-    scores = met.select("customer_id", F.explode("companions").alias("c")).groupBy("customer_id", F.col("c.product_number").alias("product_number")).agg(F.sum("c.score").alias("score"))
-    return scores.join(owned, ["customer_id", "product_number"], "left_anti").withColumn("position", F.row_number().over(best("customer_id"))).where(
-        F.col("position") <= RECOMMENDED).select("customer_id", "position", "product_number", "score")
+    met = lookup_surrogate_keys(owned, [(companions, F.col("product_number"), "bought", ["numbers", "scores"])]).where(F.col("numbers").isNotNull())
+    named = met.select("customer_id", "numbers", "scores").repartition("customer_id").select(
+        "customer_id", F.explode(F.arrays_zip("numbers", "scores")).alias("c")).select("customer_id", F.col("c.numbers").alias("number"), F.col("c.scores").alias("score"))
+    scores = named.groupBy("customer_id", "number").agg(F.sum("score").alias("score"), F.count_if(F.col("score").isNull()).alias("bought")).where("bought = 0")
+    top = scores.withColumn("position", F.row_number().over(best("customer_id"))).where(F.col("position") <= RECOMMENDED)
+    return top.join(offered, "number").select("customer_id", "position", "product_number", "score")
 
 
 def customer_rfm_scores(star: Star, as_of: dt.datetime) -> DataFrame:

@@ -17,19 +17,24 @@ def repair_order_lines(sales: DataFrame, customers: DataFrame) -> DataFrame:
     to ``customers`` (``cst_id``), all agree on it. Dates and known customers never change, so a second
     repair changes nothing. Lines without an order number stay as they are.
 
-    Orders are summarized in one row each before they meet the lines; an order or customer that
-    holds a large share of all lines is dealt over many tasks.
+    Only order, date and customer travel to find what the lines of an order agree on. Whole lines meet just the
+    orders that have something to repair, once. An order or customer that holds a large share of all
+    lines is dealt over many tasks.
     """
     known = customers.select(F.col("cst_id").cast("bigint").alias("_id")).dropna().distinct().withColumn("_known", F.lit(True))
-    lines = lookup_surrogate_keys(sales, [(known, F.col("sls_cust_id"), "_id", "_known")])
     order = F.when(F.trim("sls_ord_num") != "", fx.match_key("sls_ord_num"))
-    customer = F.when(F.col("_known"), F.col("sls_cust_id"))
+    slim = sales.select(order.alias("_order"), F.col("sls_order_dt").alias("date"), F.col("sls_cust_id").alias("customer")).where(F.col("_order").isNotNull())
+    lines = lookup_surrogate_keys(slim, [(known, F.col("customer"), "_id", "_known")])
     agreed = lambda c: F.when(F.min(c) == F.max(c), F.min(c))
-    orders = lines.where(order.isNotNull()).groupBy(order.alias("_order")).agg(
-        F.struct(agreed(F.col("sls_order_dt")).alias("date"), agreed(customer).alias("customer")).alias("_agreed"))
-    found = lookup_surrogate_keys(lines, [(orders, order, "_order", "_agreed")])
+    missing = lambda c: F.count(c) < F.count("*")
+    orders = lines.groupBy("_order").agg(
+        F.struct(agreed(F.col("date")).alias("date"), agreed(F.when(F.col("_known"), F.col("customer"))).alias("customer")).alias("_agreed"),
+        missing("date").alias("_undated"), (missing("customer") | (F.min("customer") != F.max("customer"))).alias("_mixed"))
+    repairs = orders.where((F.col("_undated") & F.col("_agreed.date").isNotNull()) | (F.col("_mixed") & F.col("_agreed.customer").isNotNull()))
+    found = lookup_surrogate_keys(sales, [(repairs, order, "_order", "_agreed")])
     takes_date = F.col("sls_order_dt").isNull() & F.col("_agreed.date").isNotNull()
-    takes_customer = F.col("_known").isNull() & F.col("_agreed.customer").isNotNull()
+    # The agreed customer is the only known one of its order, so any other customer there is unknown.
+    takes_customer = F.col("_agreed.customer").isNotNull() & ~F.col("sls_cust_id").eqNullSafe(F.col("_agreed.customer"))
     return found.select(
         F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
         F.when(takes_customer, F.col("_agreed.customer")).otherwise(F.col("sls_cust_id")).alias("customer_id"),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
 
 import pytest
 
-from layercake.plans import marketing
+from layercake.plans import marketing, orders
 from tests.plans import plan_text
 
 
@@ -21,6 +22,26 @@ def plain(spark):
     return session
 
 
+def test_whole_order_lines_are_shuffled_once(plain):
+    day, other = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    # (order, customer, date) -> (customer, date) after the repair; customers 1 to 3 are known.
+    lines = {
+        ("A", 1, day): (1, day), ("a ", None, None): (1, day), ("A", 99, day): (1, day),
+        ("B", 1, day): (1, day), ("B", 2, other): (2, other), ("B", 98, None): (98, None),
+        ("C", 97, None): (97, None), ("C", None, None): (None, None), ("C", 96, day): (96, day),
+        (" ", 3, day): (3, day), (" ", None, None): (None, None), (None, None, None): (None, None), (None, 3, day): (3, day),
+        ("D", 3, None): (3, None), ("D", 95, None): (3, None),
+    }
+    lines[("C", 97, None)], lines[("C", None, None)] = (97, day), (None, day)
+    rows = [(o, "P", c, d, day, day, i, 1, i) for i, (o, c, d) in enumerate(lines)]
+    sales = plain.createDataFrame(rows, "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    found = orders.repair_order_lines(sales, plain.createDataFrame([(1,), (2,), (3,), (3,), (None,)], "cst_id int"))
+    got = {r.price: (r.customer_id, r.order_date, r.customer_repaired, r.date_repaired) for r in found.collect()}
+    assert got == {i: (*now, c != now[0], d != now[1]) for i, ((_, c, d), now) in enumerate(lines.items())}
+    exchanges = re.findall(r"\) Exchange\nInput[^\n]*", plan_text(found))
+    assert sum("sls_price" in e for e in exchanges) == 1
+
+
 def test_candidates_of_a_customer_are_gathered_once(plain):
     rng = random.Random(5)
     lines = [(f"SO{i}", f"P{rng.randint(1, 30):02}", rng.randint(1, 40)) for i in range(400) for _ in range(rng.randint(1, 4))]

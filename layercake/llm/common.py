@@ -36,16 +36,20 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def in_order(df: DataFrame, *order: str) -> DataFrame:
+def in_order(df: DataFrame, *order: str, numbered: bool = False) -> DataFrame:
     """Range-partition ``df`` by ``order`` (NULL first) and fix the result in a checkpoint.
 
     Adds ``part``, the number of the partition (all of part 0 sorts before all of part 1), and
     ``tie``, which orders rows that are equal in ``order``, so that a large group of equal
-    rows is split across partitions as well.
+    rows is split across partitions as well. With ``numbered``, each part is sorted and ``nth``
+    counts its rows from 0.
     """
     keys = [F.asc_nulls_first(c) for c in (*order, "tie")]
-    spread = df.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*keys)
-    return materialize(spread.withColumn("part", F.spark_partition_id()))
+    rows = df.withColumn("tie", F.monotonically_increasing_id())
+    spread = rows.orderBy(*keys) if numbered else rows.repartitionByRange(*keys)
+    fixed = materialize(spread.withColumn("part", F.spark_partition_id()))
+    # The upper bits of the increasing id are the number of the partition, the lower 33 count its rows.
+    return fixed.withColumn("nth", F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))) if numbered else fixed
 
 
 def with_outputs(row: str, df: DataFrame, names: list[str], source: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from layercake.session import materialize
 
 BITS = 64
 HASH_SEED = 42
+#: Texts that are split into words at a time.
+TEXTS_AT_ONCE = 256
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -40,13 +42,19 @@ def fingerprint(text: bytes, shingle: int) -> int:
 def fingerprints(docs: DataFrame, shingle: int, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and ``fingerprint`` (64 bits as a signed long) of every document.
 
-    Texts are lower-cased in A-Z and split at ASCII white space; NULL counts as empty.
+    Texts are lower-cased in A-Z and split at ASCII white space; NULL counts as empty. Split texts take
+    several times their size in memory, so only a few are split at a time.
     """
+    def normalized(texts: pa.Array) -> Iterator[bytes]:
+        texts = texts.cast(pa.large_string())  # before it is sliced: Arrow misreads a slice that is cast
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            words = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(i, TEXTS_AT_ONCE)))
+            joined = pc.ascii_trim(pc.binary_join(words, pa.scalar(" ", pa.large_string())), " ").cast(pa.large_binary())
+            yield from (t.as_py() or b"" for t in joined)
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"].cast(pa.large_string())))
-            joined = pc.ascii_trim(pc.binary_join(words, pa.scalar(" ", pa.large_string())), " ").cast(pa.large_binary())
-            found = np.array([fingerprint(t.as_py() or b"", shingle) for t in joined], np.uint64)
+            found = np.fromiter((fingerprint(t, shingle) for t in normalized(batch["text"])), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(found.view(np.int64))], ["key", "fingerprint"])
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from layercake.llm import decontamination, sharding, url_filters
+from tests.plans import plan_text
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/x", "block"), ("a.b.c", "/", "block"),
          ("example.net", "/en/", "block"), ("com", "", "block"), ("c", "/p", "allow"), (None, "/", "block")]
@@ -94,3 +95,10 @@ def test_shards_are_contiguous_and_even(spark, corpus, no_rows):
         assert [r.slot for r in own] == list(range(len(own)))
         assert abs(sum(map(size, own)) - even) <= max(map(size, rows))
     assert sharding.shard_by_bytes(no_rows, 4).count() == 0
+
+
+def test_ordered_documents_are_not_shuffled_again(spark, corpus):
+    plan = plan_text(sharding.shard_by_bytes(corpus, 4))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved
+    assert not [columns for columns in moved if "row#" in columns]

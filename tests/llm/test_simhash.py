@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from layercake.llm import simhash
@@ -41,6 +42,25 @@ def test_near_duplicates_equal_brute_force(corpus, no_rows):
     assert simhash.near_duplicates(no_rows, 3, 2).count() == 0
 
 
+def test_fingerprints_split_few_texts_at_a_time(spark, monkeypatch):
+    """Made-up texts, more than are split at once: the memory for their words stays below the size of the batch."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["Ab", "c", "ddd", "É"], k=rng.randint(0, 900))) for _ in range(3000)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tasks = []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, compute, schema: tasks.append(compute))
+    simhash.fingerprints(docs, 3)
+    batch = pa.RecordBatch.from_pydict({"key": list(range(len(texts))), "text": texts})
+    pool, usual = pa.proxy_memory_pool(pa.default_memory_pool()), pa.default_memory_pool()
+    pa.set_memory_pool(pool)
+    try:
+        found = next(tasks[0](iter([batch])))["fingerprint"].to_pylist()
+    finally:
+        pa.set_memory_pool(usual)
+    assert [f % 2**64 for f in found[:300] + found[-2:]] == [fingerprint(t) for t in texts[:300] + texts[-2:]]
+    assert pool.max_memory() < batch.nbytes
+
+
 def test_rows_without_an_id_link_others(spark, monkeypatch):
     monkeypatch.setattr(simhash, "fingerprints", lambda docs, *_: docs)
     chain = [(9, 0b0), (None, 0b11), (None, 0b1111), (5, 0b111111), (None, -1), (None, -2), (7, 1 << 40 | 1 << 50 | 1 << 60)]

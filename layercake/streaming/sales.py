@@ -1,6 +1,6 @@
 """Continuous ingest of landed sales files.
 
-Landed files (rows of ``file_name, landed_at, line_no, line``, one Parquet file per landed
+Landed files (rows of ``file_name, landed_at, line_no, line``, one or more Parquet files per landed
 extract) arrive in a landing folder. The file stream source takes them in arrival order,
 and each line is judged and cleansed with exactly the batch rules:
 the bronze load's acceptance test and the silver sales projection. Two file sinks with

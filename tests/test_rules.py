@@ -12,6 +12,7 @@ from layercake import functions as fx
 from layercake import schemas as S
 from layercake.operators import cleanse, quality
 from layercake.operators.dimensional import derive_validity, latest_per_key
+from tests.plans import plan_text
 
 # (amount, quantity, price) -> repaired (amount, quantity, price)
 MEASURE_CASES = [
@@ -72,6 +73,14 @@ def test_int_dates(spark):
     assert flagged == [False, False, False, False, True, True, True, True]
 
 
+def test_int_dates_are_read_from_the_number(spark):
+    ends = [19000228, 19000229, 20000229, 20230430, 20230431, 20231231, 20231232, 20231301, 20230001, 20230100, 99991231, 100000101]
+    df = spark.createDataFrame([(v,) for v in ends], "v int").select(fx.parse_int_date("v").alias("d"))
+    day = dt.date
+    assert [r.d for r in df.collect()] == [day(1900, 2, 28), None, day(2000, 2, 29), day(2023, 4, 30), None, day(2023, 12, 31), None, None, None, None, day(9999, 12, 31), None]
+    assert "as string" not in plan_text(df)
+
+
 def test_strict_int_dates_fail(spark):
     df = spark.createDataFrame([(20230229,)], "v int")
     with pytest.raises(Exception):

@@ -7,8 +7,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from layercake.plans import marketing, orders
+from layercake.plans import gold, marketing, orders
 from tests.plans import plan_text
 
 
@@ -72,3 +73,18 @@ def test_candidates_of_a_customer_are_gathered_once(plain):
     found = marketing.recommend_products(sales, plain.createDataFrame([(p,) for p in on_offer], "prd_key string"))
     assert {tuple(r) for r in found.collect()} == expected
     assert len(re.findall(r"Arguments: hashpartitioning\(customer_id", plan_text(found))) == 1
+
+
+def test_sales_are_not_sorted_to_meet_large_dimensions(plain, monkeypatch):
+    day = dt.date(2024, 5, 1)
+    sales = plain.createDataFrame([("A", "p1 ", 1, day, day, day, 5, 1, 5), ("B", "P2", 9, day, day, day, 6, 1, 6), (None, None, None, None, None, None, 7, 1, 7)],
+        "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    text = {c: "string" for c in [*gold.CUSTOMER_COLUMNS, *gold.PRODUCT_COLUMNS]}
+    customers = plain.createDataFrame([(1, 1), (2, 1), (3, 2)], "customer_key bigint, customer_id bigint").select("*", *[F.lit(None).cast(text[c]).alias(c) for c in gold.CUSTOMER_COLUMNS[1:]])
+    products = plain.createDataFrame([(1, "P1"), (2, "P3")], "product_key bigint, product_number string").select("*", *[F.lit(None).cast(text[c]).alias(c) for c in gold.PRODUCT_COLUMNS if c != "product_number"])
+    expected = {(5, 1, 1), (5, 1, 2), (6, None, None), (7, None, None)}
+    for large, joins in ((2, 1), (1, 2)):
+        monkeypatch.setattr(gold, "LARGE_DIMENSION", large)
+        fact = gold.fact_sales(sales, customers, products)
+        assert {(r.sales_amount, r.product_key, r.customer_key) for r in fact.collect()} == expected and fact.count() == 4
+        assert len(re.findall(r"ShuffledHashJoin LeftOuter BuildRight \(", plan_text(fact))) == joins

@@ -152,15 +152,18 @@ def _repeated(df: DataFrame, key: Column) -> DataFrame:
     return df.groupBy(key.alias("_k")).count().where("count > 1")
 
 
+def _orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Number of fact rows whose key is NULL or absent from the dimension.
+
+    Fact rows are counted per key first, so a key travels once however many rows share it.
+    """
+    lines = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
+    return lines.join(dim.select(key), key, "left_anti").agg(F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("violations"))
+
+
 def audit_gold(star: Star) -> DataFrame:
     """Exactly six checks of the star, (check_name, violations); zero means pass."""
     dc, dp, fact = star.dim_customers, star.dim_products, star.fact_sales
-    orphans = fact.join(dc.select("customer_key", F.lit(True).alias("_c")), "customer_key", "left").join(
-        dp.select("product_key", F.lit(True).alias("_p")), "product_key", "left"
-    ).agg(
-        F.count_if(F.col("_c").isNull()).cast("bigint").alias("orphan_customer"),
-        F.count_if(F.col("_p").isNull()).cast("bigint").alias("orphan_product"),
-    )
     checks = [
         ("duplicate_customer_key", _repeated(dc, F.col("customer_key"))),
         ("duplicate_product_key", _repeated(dp, F.col("product_key"))),
@@ -169,10 +172,8 @@ def audit_gold(star: Star) -> DataFrame:
     ]
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
         F.lit(name).alias("check_name"), "violations") for name, df in checks]
-    parts.append(orphans.select(F.explode(F.array(
-        F.struct(F.lit("orphan_customer").alias("check_name"), F.col("orphan_customer").alias("violations")),
-        F.struct(F.lit("orphan_product").alias("check_name"), F.col("orphan_product").alias("violations")),
-    )).alias("_c")).select("_c.check_name", "_c.violations"))
+    parts += [_orphans(fact, dim, key).select(F.lit(name).alias("check_name"), "violations") for name, dim, key in (
+        ("orphan_customer", dc, "customer_key"), ("orphan_product", dp, "product_key"))]
     return _report(parts)
 
 

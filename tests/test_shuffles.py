@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from layercake.plans import gold, marketing, orders
+from layercake.plans import audits, gold, marketing, orders
 from tests.plans import plan_text
 
 
@@ -88,3 +88,16 @@ def test_sales_are_not_sorted_to_meet_large_dimensions(plain, monkeypatch):
         fact = gold.fact_sales(sales, customers, products)
         assert {(r.sales_amount, r.product_key, r.customer_key) for r in fact.collect()} == expected and fact.count() == 4
         assert len(re.findall(r"ShuffledHashJoin LeftOuter BuildRight \(", plan_text(fact))) == joins
+
+
+def test_orphans_are_counted_per_key_before_they_meet_the_dimensions(plain):
+    customers = plain.createDataFrame([(1, 10), (2, 20)], "customer_key bigint, customer_id bigint")
+    products = plain.createDataFrame([(1, "P1"), (2, "P2")], "product_key bigint, product_number string")
+    fact = plain.createDataFrame([(1, 1), (1, None), (7, None), (7, 9), (None, 2), (2, 9)], "customer_key bigint, product_key bigint")
+    report = audits.audit_gold(gold.Star(customers, products, fact))
+    found = {r.check_name: r.violations for r in report.collect()}
+    assert len(found) == 6 and (found["orphan_customer"], found["orphan_product"]) == (3, 4)
+    plan = plan_text(report)
+    assert "LeftAnti" in plan and "LeftOuter" not in plan
+    empty = audits.audit_gold(gold.Star(customers, products, fact.limit(0)))
+    assert {r.violations for r in empty.collect()} == {0}

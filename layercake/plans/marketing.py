@@ -22,9 +22,13 @@ COMPANIONS = 10
 RECOMMENDED = 10
 
 
-def ordered_products(sales: DataFrame) -> DataFrame:
-    """(order_number, product) of each line. Lines without either are left out."""
-    return sales.select(F.col("sls_ord_num").alias("order_number"), fx.match_key("sls_prd_key").alias("product")).dropna()
+def ordered_products(sales: DataFrame, product: Column | None = None) -> DataFrame:
+    """(order_number, product) of each line, with the cleansed product key unless another ``product`` is given.
+
+    Lines without either are left out.
+    """
+    product = fx.match_key("sls_prd_key") if product is None else product
+    return sales.select(F.col("sls_ord_num").alias("order_number"), product.alias("product")).dropna()
 
 
 def baskets(sales: DataFrame) -> DataFrame:
@@ -77,6 +81,18 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
         (F.col("orders").cast("double") * F.lit(float(everything)) / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
 
 
+def numbered_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """(product_number, number) of every product that is on offer or was sold.
+
+    Numbers follow the order of the product numbers. A product that is not among ``products`` has a negative one.
+    """
+    offered = products.select(fx.match_key("prd_key").alias("product_number"), F.lit(True).alias("on_offer"))
+    sold = sales.select(fx.match_key("sls_prd_key").alias("product_number"), F.lit(False).alias("on_offer"))
+    known = offered.unionByName(sold).dropna().groupBy("product_number").agg(F.max("on_offer").alias("on_offer"))
+    number = F.col("number").cast("int")
+    return assign_surrogate_keys(known, ["product_number"], "number").select("product_number", F.when(F.col("on_offer"), number).otherwise(-number).alias("number"))
+
+
 def recommend_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """For every customer, up to ten products they never bought, best first.
 
@@ -84,24 +100,26 @@ def recommend_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     most orders with it. A companion of something the customer bought is a candidate, and its
     ``score`` adds up the shared orders over everything bought. Ties go to the smaller product number.
 
-    Products on offer are numbered in the order of their product numbers. What a customer bought travels
+    Sales lines get short numbers for their products first, so that pairs and purchases travel without
+    text, and the number itself tells whether a product is on offer. What a customer bought travels
     to that customer once, with the numbers of its companions, and is scored there. A product that a
     large share of the customers bought is dealt over many tasks.
     """
     best = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "number")
-    offered = assign_surrogate_keys(products.select(fx.match_key("prd_key").alias("product_number")).dropna().distinct(), ["product_number"], "number").withColumn(
-        "number", F.col("number").cast("int"))
-    one_way = lambda bought, other: F.struct(F.col(bought).alias("bought"), F.col(other).alias("product_number"))
-    both_ways = product_pairs(ordered_products(sales)).select(
+    numbered = numbered_products(sales, products)
+    offered = numbered.where("number > 0")
+    lines = materialize(lookup_surrogate_keys(sales, [(numbered, fx.match_key("sls_prd_key"), "product_number", "number")]).select("sls_ord_num", "sls_cust_id", "number"))
+    one_way = lambda bought, other: F.struct(F.col(bought).alias("bought"), F.col(other).alias("number"))
+    both_ways = product_pairs(ordered_products(lines, F.col("number"))).select(
         F.explode(F.array(one_way("product_a", "product_b"), one_way("product_b", "product_a"))).alias("way"), F.col("orders").alias("score")).select("way.*", "score")
-    closest = both_ways.join(offered, "product_number").withColumn("place", F.row_number().over(best("bought"))).where(F.col("place") <= COMPANIONS)
+    closest = both_ways.where("number > 0").withColumn("place", F.row_number().over(best("bought"))).where(F.col("place") <= COMPANIONS)
     # A product also names itself, without a score: whoever bought it is not offered it again.
-    itself = offered.select(F.col("product_number").alias("bought"), "number", F.lit(None).cast("bigint").alias("score"))
+    itself = offered.select(F.col("number").alias("bought"), "number", F.lit(None).cast("bigint").alias("score"))
     companions = closest.select("bought", "number", "score").unionByName(itself).groupBy("bought").agg(
         F.collect_list(F.struct("number", "score")).alias("c")).select("bought", F.col("c.number").alias("numbers"), F.col("c.score").alias("scores"))
 
-    owned = materialize(sales.select(F.col("sls_cust_id").cast("bigint").alias("customer_id"), fx.match_key("sls_prd_key").alias("product_number")).dropna().distinct())
-    met = lookup_surrogate_keys(owned, [(companions, F.col("product_number"), "bought", ["numbers", "scores"])]).where(F.col("numbers").isNotNull())
+    owned = materialize(lines.select(F.col("sls_cust_id").cast("bigint").alias("customer_id"), F.col("number").alias("product")).dropna().distinct())
+    met = lookup_surrogate_keys(owned, [(companions, F.col("product"), "bought", ["numbers", "scores"])]).where(F.col("numbers").isNotNull())
     named = met.select("customer_id", "numbers", "scores").repartition("customer_id").select(
         "customer_id", F.explode(F.arrays_zip("numbers", "scores")).alias("c")).select("customer_id", F.col("c.numbers").alias("number"), F.col("c.scores").alias("score"))
     scores = named.groupBy("customer_id", "number").agg(F.sum("score").alias("score"), F.count_if(F.col("score").isNull()).alias("bought")).where("bought = 0")

@@ -75,6 +75,15 @@ def test_candidates_of_a_customer_are_gathered_once(plain):
     assert len(re.findall(r"Arguments: hashpartitioning\(customer_id", plan_text(found))) == 1
 
 
+def test_pairs_of_products_travel_without_text(plain):
+    lines = [("A", "p1", 1), ("A", "P2 ", 2), ("B", "P1", 3), ("B", "p2", 3), ("B", "gone", 4), ("B", "GONE", 4), (None, "P2", 5), ("C", None, 6), ("D", "P1", None)]
+    sales = plain.createDataFrame([*lines, *lines], "sls_ord_num string, sls_prd_key string, sls_cust_id bigint")
+    found = marketing.recommend_products(sales, plain.createDataFrame([("p1",), ("P2",), ("p2 ",), ("P3",), (None,)], "prd_key string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "P2", 2), (2, 1, "P1", 2), (4, 1, "P1", 1), (4, 2, "P2", 1), (5, 1, "P1", 2)]
+    exchanges = re.findall(r"\) Exchange\nInput[^\n]*", plan_text(found))
+    assert exchanges and not any("score" in e and "product_number" in e for e in exchanges)
+
+
 def test_sales_are_not_sorted_to_meet_large_dimensions(plain, monkeypatch):
     day = dt.date(2024, 5, 1)
     sales = plain.createDataFrame([("A", "p1 ", 1, day, day, day, 5, 1, 5), ("B", "P2", 9, day, day, day, 6, 1, 6), (None, None, None, None, None, None, 7, 1, 7)],

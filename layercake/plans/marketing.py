products_bought_together: gather sales lines by order once

Symptom: products_bought_together shuffled 441 MB to read 0.08 GB of sales.
Evidence: the lines were shuffled three times: to drop repeated ones (73 MB), to count the orders (34 MB) and to gather each order's products (100 MB).
Fix: baskets() gathers each order's distinct products in one row. Orders are counted from these rows, and so are the orders with each product and with each pair. An order with a large share of all lines is still never gathered. recommend_products pairs the same baskets as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1303 -> 831 s, shuffle 5.00 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.44 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 439 MB; at 6 GB of input CPU 5948 -> 3431 s, shuffle 33.85 -> 24.43 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.59 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 1020 -> 632 s, shuffle 4.31 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -31,25 +31,31 @@ def ordered_products(sales: DataFrame, product: Column | None = None) -> DataFra
     return sales.select(F.col("sls_ord_num").alias("order_number"), product.alias("product")).dropna()
 
 
-def baskets(sales: DataFrame) -> DataFrame:
-    """Each order's distinct products: (order_number, product)."""
-    return ordered_products(sales).distinct()
+def baskets(sales: DataFrame, product: Column | None = None) -> DataFrame:
+    """Each order's distinct products: (order_number, products, whole). Evaluated once.
 
-
-def product_pairs(lines: DataFrame, part: int = BASKET_PART) -> DataFrame:
-    """(product_a, product_b, orders): in how many orders two products stand together. Repeated lines count once.
-
-    The products of an ordinary order travel together once, as one row, and are paired up there. An
-    order with more than ``part`` products is cut into parts by product hash, and every two parts meet
-    in a group of their own. So the pairs of one huge order are made by many tasks. An order that
-    holds a large share of all lines is never gathered in one row.
+    An ordinary order is one row (``whole``), and its lines are shuffled once. An order that holds a large
+    share of all lines is never gathered: it has a row for each product.
     """
+    lines = ordered_products(sales, product)
     hot = hot_keys(lines, [F.col("order_number")])[0]
     dominant = F.col("order_number").isin(hot) if hot else F.lit(False)
-    orders = materialize(lines.where(~dominant).groupBy("order_number").agg(F.sort_array(F.collect_set("product")).alias("products")))
-    inside = orders.where(F.size("products").between(2, part)).select("products", F.posexplode("products").alias("place", "product_a")).select(
+    ordinary = lines.where(~dominant).groupBy("order_number").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    single = lines.where(dominant).distinct().select("order_number", F.array("product").alias("products"))
+    return materialize(ordinary.withColumn("whole", F.lit(True)).unionByName(single.withColumn("whole", F.lit(False))))
+
+
+def product_pairs(orders: DataFrame, part: int = BASKET_PART) -> DataFrame:
+    """(product_a, product_b, orders): in how many of the ``orders`` (see :func:`baskets`) two products stand together.
+
+    The products of an ordinary order are paired up inside their row. An order with more than ``part``
+    products is cut into parts by product hash, and every two parts meet in a group of their own. So
+    the pairs of one huge order are made by many tasks.
+    """
+    small = F.col("whole") & (F.size("products") <= part)
+    inside = orders.where(small & (F.size("products") > 1)).select("products", F.posexplode("products").alias("place", "product_a")).select(
         "product_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("product_b"))
-    huge = orders.where(F.size("products") > part).select("order_number", F.explode("products").alias("product")).unionByName(lines.where(dominant).distinct())
+    huge = orders.where(~small).select("order_number", F.explode("products").alias("product"))
     return inside.unionByName(_pairs_by_parts(huge, part)).groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
 
 
@@ -70,10 +76,10 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
     ``orders_a`` and ``orders_b`` count the orders with each product. A product counts once in an
     order, however many lines, units or spellings it has there.
     """
-    lines = materialize(baskets(sales))
-    alone = lines.groupBy("product").agg(F.count("*").alias("n"))
-    everything = lines.agg(F.count_distinct("order_number")).first()[0]
-    return product_pairs(lines).join(
+    orders = baskets(sales)
+    alone = orders.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    everything = orders.agg(F.count_if("whole") + F.count_distinct(F.when(~F.col("whole"), F.col("order_number")))).first()[0]
+    return product_pairs(orders).join(
         alone.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a").join(
         alone.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b").select(
         "product_a", "product_b", "orders", "orders_a", "orders_b",
@@ -110,7 +116,7 @@ def recommend_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     offered = numbered.where("number > 0")
     lines = materialize(lookup_surrogate_keys(sales, [(numbered, fx.match_key("sls_prd_key"), "product_number", "number")]).select("sls_ord_num", "sls_cust_id", "number"))
     one_way = lambda bought, other: F.struct(F.col(bought).alias("bought"), F.col(other).alias("number"))
-    both_ways = product_pairs(ordered_products(lines, F.col("number"))).select(
+    both_ways = product_pairs(baskets(lines, F.col("number"))).select(
         F.explode(F.array(one_way("product_a", "product_b"), one_way("product_b", "product_a"))).alias("way"), F.col("orders").alias("score")).select("way.*", "score")
     closest = both_ways.where("number > 0").withColumn("place", F.row_number().over(best("bought"))).where(F.col("place") <= COMPANIONS)
     # A product also names itself, without a score: whoever bought it is not offered it again.

@@ -84,6 +84,15 @@ def test_pairs_of_products_travel_without_text(plain):
     assert exchanges and not any("score" in e and "product_number" in e for e in exchanges)
 
 
+def test_lines_are_gathered_by_order_once(plain, monkeypatch):
+    evaluated, evaluate = [], marketing.materialize
+    monkeypatch.setattr(marketing, "materialize", lambda df: evaluated.append(plan_text(df)) or evaluate(df))
+    lines = [(f"SO{i}", p) for i in range(300) for p in ("p1", "P2", "P1 ")] + [(None, "P1"), ("SO1", None)]
+    found = marketing.products_bought_together(plain.createDataFrame(lines, "sls_ord_num string, sls_prd_key string"))
+    assert [tuple(r) for r in found.collect()] == [("P1", "P2", 300, 300, 300, 1.0)]
+    assert sum(len(re.findall(r"\) Exchange\nInput", plan)) for plan in evaluated) == 1
+
+
 def test_sales_are_not_sorted_to_meet_large_dimensions(plain, monkeypatch):
     day = dt.date(2024, 5, 1)
     sales = plain.createDataFrame([("A", "p1 ", 1, day, day, day, 5, 1, 5), ("B", "P2", 9, day, day, day, 6, 1, 6), (None, None, None, None, None, None, 7, 1, 7)],
